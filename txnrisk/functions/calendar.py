@@ -45,3 +45,9 @@ def utc_month(ts: Column | str) -> Column:
 def utc_day_of_week(ts: Column | str) -> Column:
     """1 for Sunday to 7 for Saturday, in UTC."""
     return F.dayofweek(utc_date(ts))
+
+
+def ntz_epoch_micros(ts_ntz: Column | str) -> Column:
+    """Microseconds since the epoch of a zone-free timestamp read as UTC."""
+    epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
+    return F.timestamp_diff("MICROSECOND", epoch, _col(ts_ntz))

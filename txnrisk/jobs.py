@@ -274,3 +274,114 @@ def zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.value_histogram(_silver(spark, data_dir))
+
+
+# ---------------------------------------------------------------- quality
+
+
+def required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the ten required ingestion columns the raw table has."""
+    from txnrisk.operators import quality
+
+    return quality.required_columns(_raw(spark, data_dir))
+
+
+def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULLs per raw column, in one pass."""
+    from txnrisk.operators import quality
+
+    return quality.null_counts(_raw(spark, data_dir))
+
+
+def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count, column count and schema of the raw table."""
+    from txnrisk.operators import quality
+
+    return quality.table_profile(_raw(spark, data_dir))
+
+
+# ---------------------------------------------------------------- profiles
+
+
+def account_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account master data beside each account's clean activity."""
+    from txnrisk.operators import profiles
+
+    return profiles.account_detail(_clean(spark, data_dir), tables.read_accounts(spark, data_dir))
+
+
+def merchant_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merchant: volume, fraud rate, amount, customers, registration."""
+    from txnrisk.operators import profiles
+
+    return profiles.merchant_risk_profile(
+        _clean(spark, data_dir), tables.read_merchants(spark, data_dir)
+    )
+
+
+def account_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account and day: rows, total and largest amount, merchants."""
+    from txnrisk.operators import profiles
+
+    return profiles.account_daily_activity(_clean(spark, data_dir))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows landing more than a day after their event time."""
+    from txnrisk.operators import profiles
+
+    return profiles.late_arrivals(_raw(spark, data_dir))
+
+
+# ---------------------------------------------------------------- sketches
+
+
+def approx_distinct_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct accounts per category and month."""
+    from txnrisk.operators import sketches
+
+    return sketches.approx_distinct_accounts(_clean(spark, data_dir))
+
+
+def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, p90 and p99 of amount per category."""
+    from txnrisk.operators import sketches
+
+    return sketches.approx_amount_quantiles(_clean(spark, data_dir))
+
+
+def approx_top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants with at least 1% of clean transactions."""
+    from txnrisk.operators import sketches
+
+    return sketches.approx_top_merchants(_clean(spark, data_dir))
+
+
+# ---------------------------------------------------------------- evaluation
+
+
+def rule_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of each rule and of the score above 0.5."""
+    from txnrisk.operators import evaluation
+
+    return evaluation.rule_precision_recall(_scored(spark, data_dir))
+
+
+def score_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall at every score value used as threshold."""
+    from txnrisk.operators import evaluation
+
+    return evaluation.score_threshold_curve(_scored(spark, data_dir))
+
+
+def gold_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold totals checked against Silver totals."""
+    from txnrisk.operators import evaluation
+
+    silver = _silver(spark, data_dir)
+    return evaluation.gold_silver_reconciliation(silver, layers.gold_rows(silver))
+
+
+def account_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows of the settlement account ACC_00000001."""
+    return reports.account_lookup(_silver(spark, data_dir))

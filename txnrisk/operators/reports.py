@@ -386,7 +386,7 @@ g AS (
   SELECT merchant_category, year, month, count(*) AS n,
     CAST(sum(is_fraud) AS BIGINT) AS total_fraud,
     sum(a6) AS s6, count(amount) AS na, sum(score_bp) AS sbp,
-    count_if(score_bp > 5000) AS high_risk_count,
+    count(*) FILTER (WHERE score_bp > 5000) AS high_risk_count,
     coalesce(sum(CASE WHEN is_fraud = 1 THEN a6 END), 0) AS f6
   FROM scored GROUP BY ALL)
 SELECT merchant_category, year, month, n AS total_transactions, total_fraud,
@@ -480,7 +480,7 @@ _SILVER = f"silver AS (SELECT *, CAST(round(amount * 1000000) AS HUGEINT) AS a6
 
 TOP_FRAUD_ACCOUNTS_SQL = f"""
 WITH {_SILVER},
-a AS (SELECT account_id, count(*) AS total_txns, count_if(is_fraud = 1) AS fraud_txns,
+a AS (SELECT account_id, count(*) AS total_txns, count(*) FILTER (WHERE is_fraud = 1) AS fraud_txns,
         coalesce(sum(CASE WHEN is_fraud = 1 THEN a6 END), 0) AS f6, sum(a6) AS s6,
         count(amount) AS na,
         sum(CAST(round(risk_score * 10000) AS HUGEINT)) AS r4, count(risk_score) AS nr

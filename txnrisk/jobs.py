@@ -385,3 +385,157 @@ def gold_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows of the settlement account ACC_00000001."""
     return reports.account_lookup(_silver(spark, data_dir))
+
+
+def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 1,000 raw rows in transaction-id order."""
+    return reports.preview_rows(_raw(spark, data_dir))
+
+
+# ---------------------------------------------------------------- files and layers
+
+
+def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table read with its declared schema."""
+    return tables.parquet_scan(spark, tables.table_path(data_dir, tables.TXN_RAW))
+
+
+def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw transactions and merchants written as Parquet; transactions read back."""
+    from txnrisk.sources import files, storage
+
+    out = storage.new_run_dir(spark, "parquet_sink")
+    files.parquet_sink(_raw(spark, data_dir), f"{out}/txn_raw")
+    files.parquet_sink(tables.read_merchants(spark, data_dir), f"{out}/merchants")
+    return tables.parquet_scan(spark, f"{out}/txn_raw")
+
+
+def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw transactions written as CSV and read back as text."""
+    from txnrisk.sources import files, storage
+
+    out = storage.new_run_dir(spark, "csv_sink")
+    files.csv_sink(_raw(spark, data_dir), out)
+    return files.read_raw_csv(spark, out)
+
+
+def bronze_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze stored partitioned by year and month, read back."""
+    from txnrisk.sources import layers as stored, storage
+
+    out = storage.new_run_dir(spark, "bronze")
+    stored.bronze_write(layers.bronze_rows(_raw(spark, data_dir)), out)
+    return stored.bronze_scan(spark, out)
+
+
+def _stored_silver(spark: SparkSession, data_dir: str, job: str) -> str:
+    from txnrisk.sources import layers as stored, storage
+
+    out = storage.new_run_dir(spark, job)
+    stored.silver_write(_silver(spark, data_dir), out)
+    return out
+
+
+def silver_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver stored partitioned by year, month and label, read back."""
+    from txnrisk.sources import layers as stored
+
+    return stored.layer_scan(spark, _stored_silver(spark, data_dir, "silver"))
+
+
+def layer_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored Silver read back with its declared schema."""
+    from txnrisk.sources import layers as stored
+
+    return stored.layer_scan(spark, _stored_silver(spark, data_dir, "silver"))
+
+
+def layer_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold written twice to one layer folder; only the last write remains."""
+    from txnrisk.sources import layers as stored, storage
+
+    out = storage.new_run_dir(spark, "gold_layer")
+    gold = _gold(spark, data_dir)
+    stored.layer_overwrite(gold.where(gold["year"].isNull()), out)
+    stored.layer_overwrite(gold, out)
+    return stored.gold_scan(spark, out)
+
+
+def sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver and Gold exposed as SQL views, with their row counts."""
+    from txnrisk.sources import layers as stored
+
+    silver = _silver(spark, data_dir)
+    return stored.register_views(silver, layers.gold_rows(silver))
+
+
+def silver_bucket_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver stored as a table in 64 account buckets, read back."""
+    import uuid
+
+    from txnrisk.sources import layers as stored, storage
+
+    out = storage.new_run_dir(spark, "silver_bucketed")
+    name = f"silver_by_account_{uuid.uuid4().hex[:8]}"
+    return stored.bucket_by_account(spark, _silver(spark, data_dir), name, out)
+
+
+def cluster_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored Silver rewritten with each account's rows together, read back."""
+    from txnrisk.sources import layers as stored, storage
+
+    silver_path = _stored_silver(spark, data_dir, "silver")
+    return stored.cluster_by_account(spark, silver_path, storage.new_run_dir(spark, "silver_clustered"))
+
+
+# ---------------------------------------------------------------- stored stages
+
+
+def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows landed as partitioned Bronze after the ingestion checks."""
+    from txnrisk.plans import stored
+    from txnrisk.sources import storage
+
+    bronze, _ = stored.bronze_ingest(spark, _raw(spark, data_dir), storage.new_run_dir(spark, "bronze"))
+    return bronze
+
+
+def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver built from stored Bronze, stored with its quarantine, read back."""
+    from txnrisk.plans import stored
+    from txnrisk.sources import storage
+
+    root = storage.new_run_dir(spark, "layers")
+    stored.bronze_ingest(spark, _raw(spark, data_dir), f"{root}/bronze")
+    return stored.silver_build(
+        spark,
+        f"{root}/bronze",
+        tables.read_merchants(spark, data_dir),
+        f"{root}/silver",
+        quarantine_path=f"{root}/quarantine",
+    )
+
+
+def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold scored from stored Silver and published as a new version."""
+    from txnrisk.plans import stored
+    from txnrisk.sources import storage
+
+    root = storage.new_run_dir(spark, "layers")
+    stored.bronze_ingest(spark, _raw(spark, data_dir), f"{root}/bronze")
+    stored.silver_build(spark, f"{root}/bronze", tables.read_merchants(spark, data_dir), f"{root}/silver")
+    _, gold = stored.gold_build(spark, f"{root}/silver", f"{root}/gold")
+    return gold
+
+
+def fraud_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole Bronze, Silver, Gold run; restartable from its stage markers."""
+    from txnrisk.plans import stored
+    from txnrisk.sources import storage
+
+    return stored.fraud_batch_run(
+        spark,
+        _raw(spark, data_dir),
+        tables.read_merchants(spark, data_dir),
+        storage.new_run_dir(spark, "batch"),
+    )

@@ -525,3 +525,26 @@ ZSCORE_OUTLIERS_SQL = f"""
 SELECT transaction_id, account_id, amount, amount_zscore
 FROM ({SILVER_SQL}) WHERE abs(amount_zscore) > 2
 """
+
+
+def preview_rows(
+    raw: DataFrame, n: int = 1000, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """The first ``n`` raw rows by transaction id (NULL last), then arrival time,
+    then the remaining columns as text.  Planned as a top-k: each task keeps
+    only its best ``n`` rows before anything is shuffled."""
+    rest = [c for c in raw.columns if c not in ("transaction_id", "received_at")]
+    order = [F.col("transaction_id").asc_nulls_last(), F.col("received_at").asc_nulls_last()]
+    order += [F.col(c).cast("string").asc_nulls_last() for c in rest]
+    chosen = list(columns) if columns is not None else raw.columns
+    return raw.orderBy(*order).limit(n).select(*chosen)
+
+
+PREVIEW_ROWS_SQL = """
+SELECT * FROM txn_raw
+ORDER BY transaction_id NULLS LAST, received_at NULLS LAST, account_id NULLS LAST,
+  merchant_id NULLS LAST, amount NULLS LAST, is_fraud NULLS LAST, risk_score NULLS LAST,
+  transaction_timestamp NULLS LAST, transaction_date NULLS LAST, merchant_category NULLS LAST,
+  transaction_type NULLS LAST, channel NULLS LAST, country NULLS LAST
+LIMIT 1000
+"""

@@ -539,3 +539,57 @@ def fraud_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.read_merchants(spark, data_dir),
         storage.new_run_dir(spark, "batch"),
     )
+
+
+def bronze_upsert_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows merged into Bronze one arrival date at a time."""
+    from txnrisk.plans import incremental
+    from txnrisk.sources import storage
+
+    return incremental.bronze_upsert_incremental(
+        spark, _raw(spark, data_dir), storage.new_run_dir(spark, "bronze_incremental")
+    )
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _raw_stream_source(spark: SparkSession, data_dir: str) -> tuple[str, str | None]:
+    """The raw table as a stream source: its folder, or the data folder
+    filtered to the table's single file."""
+    from txnrisk.sources import storage
+
+    path = tables.table_path(data_dir, tables.TXN_RAW)
+    if storage.is_directory(spark, path):
+        return path, None
+    return data_dir, path.rsplit("/", 1)[1]
+
+
+def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table streamed into a deduplicated Bronze table."""
+    from txnrisk.streaming import ingest
+
+    source, glob = _raw_stream_source(spark, data_dir)
+    return ingest.stream_bronze_ingest(spark, source, ingest.fresh_root(spark, "stream_bronze"), file_glob=glob)
+
+
+def stream_fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category-by-month fraud counts kept current from the raw stream."""
+    from txnrisk.streaming import ingest
+
+    source, glob = _raw_stream_source(spark, data_dir)
+    return ingest.stream_fraud_summary(spark, source, ingest.fresh_root(spark, "stream_summary"), file_glob=glob)
+
+
+def stream_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts from history-free rules over the raw stream."""
+    from txnrisk.streaming import ingest
+
+    source, glob = _raw_stream_source(spark, data_dir)
+    return ingest.stream_rule_alerts(
+        spark,
+        source,
+        tables.read_merchants(spark, data_dir),
+        ingest.fresh_root(spark, "stream_alerts"),
+        file_glob=glob,
+    )

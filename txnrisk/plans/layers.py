@@ -72,3 +72,44 @@ def gold_rows(
 def typed_view(df: DataFrame) -> DataFrame:
     """Drop helper columns a stored layer may carry."""
     return df.select(*[F.col(c) for c in df.columns if not c.startswith("_")])
+
+
+BRONZE_FIRST_ARRIVAL_SQL = r"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY transaction_id
+    ORDER BY received_at NULLS LAST, account_id NULLS LAST, merchant_id NULLS LAST,
+             amount NULLS LAST, is_fraud NULLS LAST, risk_score NULLS LAST,
+             transaction_timestamp NULLS LAST, transaction_date NULLS LAST,
+             merchant_category NULLS LAST, transaction_type NULLS LAST,
+             channel NULLS LAST, country NULLS LAST) AS rn
+  FROM txn_raw WHERE transaction_id IS NOT NULL),
+first AS (SELECT * EXCLUDE (rn),
+  CASE WHEN regexp_matches(transaction_timestamp,
+         '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+       THEN try_strptime(transaction_timestamp, '%Y-%m-%d %H:%M:%S') END AS ts
+  FROM ranked WHERE rn = 1)
+SELECT transaction_id, account_id, merchant_id, amount, is_fraud, risk_score,
+  transaction_timestamp, transaction_date, merchant_category, transaction_type, channel,
+  country, received_at, CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month,
+  CAST(hour(ts) AS INTEGER) AS hour, CAST(dayofweek(ts) + 1 AS INTEGER) AS day_of_week
+FROM first
+"""
+
+BRONZE_ROWS_SQL = r"""
+WITH t AS (SELECT *,
+  CASE WHEN regexp_matches(transaction_timestamp,
+         '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+       THEN try_strptime(transaction_timestamp, '%Y-%m-%d %H:%M:%S') END AS ts
+  FROM txn_raw)
+SELECT transaction_id, account_id, merchant_id, amount, is_fraud, risk_score,
+  transaction_timestamp, transaction_date, merchant_category, transaction_type, channel,
+  country, received_at, CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month,
+  CAST(hour(ts) AS INTEGER) AS hour, CAST(dayofweek(ts) + 1 AS INTEGER) AS day_of_week
+FROM t
+"""
+
+PARTITION_COUNTS_SQL = f"""
+SELECT year, month, count(*) AS count FROM ({BRONZE_ROWS_SQL})
+GROUP BY 1, 2 ORDER BY year NULLS FIRST, month NULLS FIRST
+"""

@@ -593,3 +593,46 @@ def stream_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         ingest.fresh_root(spark, "stream_alerts"),
         file_glob=glob,
     )
+
+
+# ---------------------------------------------------------------- generation, graphs, models
+
+
+def synth_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Synthetic Bronze rows sized like the landed tables (same row, account
+    and merchant counts), for load tests."""
+    from pyspark.sql import functions as F
+
+    from txnrisk.sources import synth
+
+    sizes = (
+        _raw(spark, data_dir)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .first()["n"]
+    )
+    accounts = tables.read_accounts(spark, data_dir).count()
+    merchants = tables.read_merchants(spark, data_dir).select("merchant_id").distinct().count()
+    return synth.generate_transactions(
+        spark, sizes, num_accounts=max(1, accounts), num_merchants=max(1, merchants)
+    )
+
+
+def fraud_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts and merchants grouped into networks linked by fraud."""
+    from txnrisk.operators import network
+
+    return network.fraud_network_components(_clean(spark, data_dir))
+
+
+def fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud probability of every Silver row from a trained classifier."""
+    from txnrisk.operators import models
+
+    return models.fraud_classifier(_silver(spark, data_dir))
+
+
+def rule_weight_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule weights fitted to the fraud labels."""
+    from txnrisk.operators import models
+
+    return models.rule_weight_fit(_scored(spark, data_dir))

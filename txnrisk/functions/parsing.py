@@ -12,8 +12,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted shapes.  A plain decimal number may be surrounded by white space.
-DECIMAL_TEXT = r"^\s*([+-]?[0-9]+(?:\.[0-9]+)?)\s*$"
+DECIMAL_TEXT = r"^\s*[+-]?[0-9]+(?:\.[0-9]+)?\s*$"
 NAN_TEXT = r"^\s*NaN\s*$"
+# White space trimmed around numbers (the characters of the regex class \s).
+SPACE_CHARS = " \t\n\r\f\u000b"
 TIMESTAMP_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -23,12 +25,16 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_amount_text(c: Column | str) -> Column:
-    """Text to double: a plain decimal number, or ``NaN``; anything else NULL."""
+    """Text to double: a plain decimal number, or ``NaN``; anything else NULL.
+
+    One pattern check per value; the conversion itself is Spark's cast of
+    the trimmed text.
+    """
     c = _col(c)
-    number = F.regexp_extract(c, DECIMAL_TEXT, 1)
+    trimmed = F.trim(c, F.lit(SPACE_CHARS))
     return (
-        F.when(number != "", number.try_cast("double"))
-        .when(c.rlike(NAN_TEXT), F.lit(float("nan")))
+        F.when(c.rlike(DECIMAL_TEXT), trimmed.try_cast("double"))
+        .when(trimmed == F.lit("NaN"), F.lit(float("nan")))
         .otherwise(F.lit(None).cast("double"))
     )
 
@@ -46,14 +52,20 @@ def parse_timestamp_text(c: Column | str) -> Column:
     """
     c = _col(c)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, TIMESTAMP_TEXT, i).try_cast("int")
+    def part(start: int, length: int) -> Column:
+        return F.substring(c, start, length).try_cast("int")
 
     matches = c.rlike(TIMESTAMP_TEXT)
     return F.when(
-        matches & (part(6) < 60),
+        matches & (part(18, 2) < 60),
         F.try_make_timestamp(
-            part(1), part(2), part(3), part(4), part(5), part(6), timezone=F.lit("UTC")
+            part(1, 4),
+            part(6, 2),
+            part(9, 2),
+            part(12, 2),
+            part(15, 2),
+            part(18, 2),
+            timezone=F.lit("UTC"),
         ),
     )
 

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.calendar import SECONDS_PER_DAY, epoch_seconds
 from txnrisk.functions.rounding import exact_decimal, half_up_ratio
 from txnrisk.operators.cleaning import CLEAN_TRANSACTIONS_SQL
+from txnrisk.sources.storage import cut_lineage
 
 DEFAULT_WINDOW_DAYS = 7
 # A dimension is broadcast only when its row count is at most this many rows
@@ -145,14 +146,19 @@ def _frame_sums(data: DataFrame, window_seconds: int, days: int) -> DataFrame:
         "day",
         "kind",
         "origin",
+        "n",
+        "s",
+        "q",
+        "mx",
         F.sum("n").over(upto).alias("cum_n"),
         F.sum("s").over(upto).alias("cum_s"),
         F.sum("q").over(upto).alias("cum_q"),
         F.max("mx").over(upto).alias("head_max"),
         F.max("mx").over(from_here).alias("tail_max"),
     )
+    scanned = cut_lineage(scanned)
 
-    per_day = events.groupBy("account_id", "day").agg(
+    per_day = scanned.groupBy("account_id", "day").agg(
         F.sum("n").alias("day_n"),
         F.sum("s").alias("day_s"),
         F.sum("q").alias("day_q"),
@@ -203,6 +209,9 @@ def account_time_features(
     """
     if window_days < 0:
         raise ValueError("window_days must not be negative")
+    # Clean rows feed the account statistics, the per-second table and the
+    # final row join: compute them once.
+    clean = cut_lineage(clean)
     accounts = account_amount_stats(clean).select(
         "account_id",
         F.col("account_avg_amount").alias("c"),
@@ -212,6 +221,7 @@ def account_time_features(
     # Square deviations from the account mean: shifting keeps the sums small,
     # so the frame variance loses no precision to cancellation.
     seconds = seconds.withColumn("q", F.col("m2") + F.col("n") * (F.col("m") - F.col("c")) ** 2)
+    seconds = cut_lineage(seconds)
 
     if with_rolling:
         window_seconds = window_days * SECONDS_PER_DAY

@@ -30,6 +30,7 @@ from txnrisk.operators.rules import (
 from txnrisk.sources.schemas import BRONZE_COLUMNS, GOLD_COLUMNS, SILVER_COLUMNS
 
 
+
 def bronze_rows(raw: DataFrame) -> DataFrame:
     """Raw rows unchanged plus ``year``, ``month``, ``hour`` and ``day_of_week``
     of the event time (NULL when the text does not parse)."""

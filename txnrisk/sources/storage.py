@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -33,6 +33,18 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and continue from it.
+
+    Used for intermediates that several branches of a plan read: they are
+    computed once instead of once per branch, the plan below them is cut (a
+    lost executor re-reads the checkpoint instead of recomputing), and the
+    data keeps its partitioning.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; never reused, never removed."""
     return f"{shared_root(spark)}/txnrisk/{job}-{uuid.uuid4().hex[:12]}"

@@ -141,3 +141,25 @@ def test_views_answer_sql(spark, small_dir):
     counts = {r["view_name"]: r["row_count"] for r in stored_layers.register_views(silver, gold).collect()}
     assert counts == {"transactions": silver.count(), "fraud_metrics": gold.count()}
     assert spark.sql("SELECT count(*) FROM fraud_metrics").first()[0] == gold.count()
+
+
+def test_bronze_ingest_reports_and_gates(spark, scratch_dir):
+    # made-up dirty rows for the test
+    raw = raw_frame(
+        spark,
+        [
+            {"transaction_id": None, "is_fraud": "1.0"},
+            {"transaction_id": "b", "amount": None, "transaction_timestamp": "15/03/2024 10:30:00"},
+            {"transaction_id": "c", "account_id": None, "is_fraud": None},
+        ],
+    )
+    bronze, report = stored.bronze_ingest(spark, raw, f"{scratch_dir}/bronze")
+    assert report.null_counts == {"transaction_id": 1, "account_id": 1, "amount": 1}
+    assert report.label_counts == {"1.0": 1, "0": 1, None: 1}
+    assert report.partition_counts == {(2024, 3): 2, (None, None): 1}
+    assert bronze.count() == 3
+    with pytest.raises(ValueError, match="merchant_category"):
+        stored.bronze_ingest(spark, raw.drop("merchant_category"), f"{scratch_dir}/never")
+    from txnrisk.sources.storage import path_exists
+
+    assert not path_exists(spark, f"{scratch_dir}/never")

@@ -5,8 +5,7 @@ across executors); only the fitted coefficients reach the Spark driver.
 Rows are split into training and held-out sets by a hash of the
 transaction id, so the split does not depend on partitioning or order.
 Fraud is rare, so each class is weighted by the inverse of its frequency.
-Inputs are checkpointed once into the shared checkpoint folder before the
-iterative fit, so each pass rereads stored features instead of
+Inputs are written once into the shared folder before the iterative fit, so each pass rereads stored features instead of
 recomputing the whole Silver plan.
 """
 
@@ -20,7 +19,7 @@ from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.sources.storage import shared_root
+from txnrisk.sources.storage import cut_lineage
 from txnrisk.operators.rules import (
     WEIGHT_HIGH_AMOUNT,
     WEIGHT_HIGH_FREQUENCY,
@@ -92,13 +91,12 @@ def fraud_classifier(silver: DataFrame, max_iter: int = 50) -> DataFrame:
     Output: transaction_id, account_id, is_fraud, split, fraud_probability,
     predicted (1 when the probability is above one half).
     """
-    shared_root(silver.sparkSession)
     featured, names = classifier_features(silver)
-    assembled = (
+    assembled = cut_lineage(
         VectorAssembler(inputCols=names, outputCol="features")
         .transform(featured.withColumn("split", holdout_split()))
-        .select("transaction_id", "account_id", "is_fraud", "split", "features")
-        .checkpoint()
+        .select("transaction_id", "account_id", "is_fraud", "split", "features"),
+        "model_features",
     )
     train = _class_weights(
         assembled.where((F.col("split") == "train") & F.col("is_fraud").isin(0, 1))
@@ -140,10 +138,10 @@ def rule_weight_fit(scored: DataFrame, max_iter: int = 100) -> DataFrame:
         F.col("is_fraud").cast("double").alias("label"),
         "is_fraud",
     )
-    shared_root(scored.sparkSession)
-    data = _class_weights(
-        VectorAssembler(inputCols=names, outputCol="features").transform(labelled)
-    ).checkpoint()
+    data = cut_lineage(
+        _class_weights(VectorAssembler(inputCols=names, outputCol="features").transform(labelled)),
+        "rule_flags",
+    )
     lr = LogisticRegression(
         featuresCol="features",
         labelCol="label",

@@ -5,8 +5,8 @@ both ids present is an edge.  Components are found by iterative minimum-
 label propagation: every node starts with its own id as label and repeatedly
 takes the smallest label among itself and its neighbours, until no label
 changes.  Each round is one join and one pre-aggregated group-by; labels
-are checkpointed into the shared checkpoint folder every round, so the
-lineage stays short and a lost executor only costs the current round.
+are written to the shared folder every round, so the lineage stays short
+and a lost executor only costs the current round.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.sources.storage import shared_root
+from txnrisk.sources.storage import cut_lineage
 
 
 def fraud_edges(clean: DataFrame) -> DataFrame:
@@ -31,23 +31,20 @@ def fraud_edges(clean: DataFrame) -> DataFrame:
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``node``, ``component`` (smallest node id of its component)."""
-    shared_root(edges.sparkSession)
     links = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint()
+    both = cut_lineage(both, "graph_edges")
     labels = both.groupBy(F.col("a").alias("node")).agg(
         F.least(F.col("a"), F.min("b")).alias("label")
     )
-    labels = labels.checkpoint()
+    labels = cut_lineage(labels, "graph_labels")
     while True:
         offered = both.join(labels, both["b"] == labels["node"]).select(
             both["a"].alias("node"), labels["label"].alias("label")
         )
-        updated = (
-            labels.unionByName(offered)
-            .groupBy("node")
-            .agg(F.min("label").alias("label"))
-            .checkpoint()
+        updated = cut_lineage(
+            labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")),
+            "graph_labels",
         )
         changed = (
             updated.alias("n")

@@ -34,15 +34,21 @@ from txnrisk.sources.schemas import BRONZE_COLUMNS, GOLD_COLUMNS, SILVER_COLUMNS
 def bronze_rows(raw: DataFrame) -> DataFrame:
     """Raw rows unchanged plus ``year``, ``month``, ``hour`` and ``day_of_week``
     of the event time (NULL when the text does not parse)."""
-    ts = parse_timestamp_text("transaction_timestamp")
-    with_ts = raw.withColumn("_ts", ts)
-    return with_ts.select(
-        *[c for c in raw.columns],
+    ts = (
+        parse_timestamp_text("transaction_timestamp")
+        if "transaction_timestamp" in raw.columns
+        else F.lit(None).cast("timestamp")
+    )
+    calendar = ["year", "month", "hour", "day_of_week"]
+    with_parts = raw.withColumn("_ts", ts).select(
+        *[c for c in raw.columns if c not in calendar],
         utc_year("_ts").alias("year"),
         utc_month("_ts").alias("month"),
         utc_hour("_ts").alias("hour"),
         utc_day_of_week("_ts").alias("day_of_week"),
-    ).select(*BRONZE_COLUMNS)
+    )
+    ordered = [c for c in BRONZE_COLUMNS if c in with_parts.columns]
+    return with_parts.select(*ordered, *[c for c in with_parts.columns if c not in ordered])
 
 
 def silver_rows(

@@ -33,16 +33,19 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and continue from it.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet into the shared folder and continue from it.
 
     Used for intermediates that several branches of a plan read: they are
-    computed once instead of once per branch, the plan below them is cut (a
-    lost executor re-reads the checkpoint instead of recomputing), and the
-    data keeps its partitioning.
+    computed once instead of once per branch, and the plan below them is
+    cut, so a lost executor re-reads the stored files instead of
+    recomputing.  (A reliable ``checkpoint()`` would compute the plan twice
+    unless it were also cached; a written table computes it once.)
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.parquet(path)
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:

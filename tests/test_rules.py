@@ -118,3 +118,22 @@ def test_extra_rules_join_the_score(spark):
     extra = rules.Rule("flag_label_check", F.col("is_fraud") == 1, 0.0)
     scored = rules.score_transactions(df, extra_rules=[extra])
     assert "flag_label_check" in scored.columns and scored.count() == 4
+
+
+def test_salted_join_back_equals_plain_join(spark, small_dir):
+    from txnrisk.plans import layers
+    from txnrisk.sources import tables
+
+    silver = layers.silver_rows(tables.read_txn_raw(spark, small_dir), tables.read_merchants(spark, small_dir))
+    every_key_hot = rules.with_daily_counts(silver, hot_share=0.0, min_hot_rows=0)
+    plain = silver.join(
+        silver.groupBy("account_id", "transaction_date").agg(F.count(F.lit(1)).alias("daily_txn_count")),
+        ["account_id", "transaction_date"],
+        "left",
+    ).withColumn(
+        "daily_txn_count", F.when(F.col("transaction_date").isNotNull(), F.col("daily_txn_count"))
+    )
+    cols = silver.columns + ["daily_txn_count"]
+    a, b = every_key_hot.select(*cols), plain.select(*cols)
+    assert every_key_hot.count() == silver.count()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

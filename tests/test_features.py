@@ -117,3 +117,19 @@ def test_merchant_join_is_broadcast_when_small(spark, small_dir):
     enriched = features.merchant_enrich(clean, tables.read_merchants(spark, small_dir))
     plan = enriched._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
+
+
+def test_salted_join_back_keeps_every_row_once(spark):
+    from txnrisk.operators.joins import join_counts_back
+
+    # made-up rows for the test: one key holding most rows, including a sentinel key
+    rows = spark.createDataFrame(
+        [(f"t{i}", "HOT" if i % 4 else f"A{i}", -1 if i % 3 == 0 else i % 5) for i in range(600)],
+        "transaction_id string, account_id string, k long",
+    )
+    per_key = rows.groupBy("account_id", "k").agg(F.count(F.lit(1)).alias("n"))
+    salted = join_counts_back(rows, per_key, ["account_id", "k"], "n", hot_share=0.0, min_hot_rows=0)
+    plain = rows.join(per_key, ["account_id", "k"], "left")
+    cols = ["transaction_id", "account_id", "k", "n"]
+    assert salted.count() == 600
+    assert salted.select(*cols).exceptAll(plain.select(*cols)).count() == 0

@@ -27,12 +27,12 @@ from pyspark.sql import functions as F
 from txnrisk.functions.calendar import SECONDS_PER_DAY, epoch_seconds
 from txnrisk.functions.rounding import exact_decimal, half_up_ratio
 from txnrisk.operators.cleaning import CLEAN_TRANSACTIONS_SQL
+from txnrisk.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, join_counts_back, join_dimension
 from txnrisk.sources.storage import cut_lineage
 
 DEFAULT_WINDOW_DAYS = 7
-# A dimension is broadcast only when its row count is at most this many rows
-# (merchant rows are well under 1 KB, so this bounds the broadcast to ~200 MB).
-DEFAULT_MAX_BROADCAST_ROWS = 200_000
+# Rows without an event time share this second (no real epoch second is this small).
+NO_SECOND = -(2**62)
 
 MERCHANT_ATTRIBUTES = ["merchant_name", "merchant_country", "merchant_risk_level"]
 
@@ -248,7 +248,7 @@ def account_time_features(
         frames = framed.unionByName(untimed).withColumnsRenamed(
             {"account_id": "_f_acct", "t": "_f_t"}
         )
-        keys = seconds.select("account_id", "t", "c", "sd")
+        keys = seconds.select("account_id", "t", "n", "c", "sd")
         seconds = keys.join(
             frames,
             (keys["account_id"] == frames["_f_acct"]) & keys["t"].eqNullSafe(frames["_f_t"]),
@@ -259,6 +259,7 @@ def account_time_features(
         seconds = seconds.select(
             "account_id",
             "t",
+            "n",
             "c",
             "sd",
             half_up_ratio("w_s", "w_n", 2).alias("rolling_avg_amount"),
@@ -269,14 +270,15 @@ def account_time_features(
             ).alias("rolling_std_amount"),
         )
     else:
-        seconds = seconds.select("account_id", "t", "c", "sd")
-
-    rows = clean.withColumn("_t", epoch_seconds("transaction_timestamp"))
-    joined = rows.join(
-        seconds.withColumnRenamed("account_id", "_acct"),
-        (rows["account_id"] == F.col("_acct")) & rows["_t"].eqNullSafe(seconds["t"]),
-        "left",
-    )
+        seconds = seconds.select("account_id", "t", "n", "c", "sd")
+
+    # Rows meet their second's features on (account, second); a second that
+    # holds very many rows (such as an account's rows without event time) is
+    # salted over several tasks.
+    no_second = F.lit(NO_SECOND).cast("long")
+    rows = clean.withColumn("_tk", F.coalesce(epoch_seconds("transaction_timestamp"), no_second))
+    per_second = seconds.withColumn("_tk", F.coalesce(F.col("t"), no_second)).drop("t")
+    joined = join_counts_back(rows, per_second, ["account_id", "_tk"], "n")
     extra = ["rolling_avg_amount", "rolling_count", "rolling_max_amount", "rolling_std_amount"]
     return joined.select(
         *clean.columns,
@@ -305,23 +307,6 @@ def rolling_account_stats(clean: DataFrame, window_days: int = DEFAULT_WINDOW_DA
 # --------------------------------------------------------------------------
 
 
-def join_dimension(
-    fact: DataFrame,
-    dim: DataFrame,
-    on: str | list[str],
-    how: str = "left",
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join a dimension, broadcasting it only after checking it is small.
-
-    The dimension's rows are counted first; above ``max_broadcast_rows`` the
-    join is left to a shuffle join (with adaptive skew handling).
-    """
-    if dim.count() <= max_broadcast_rows:
-        dim = F.broadcast(dim)
-    return fact.join(dim, on, how)
-
-
 def merchant_enrich(
     clean: DataFrame,
     merchants: DataFrame,

@@ -14,7 +14,7 @@ from txnrisk.functions.calendar import ntz_epoch_micros
 from txnrisk.functions.parsing import parse_timestamp_text
 from txnrisk.functions.rounding import exact_decimal, half_up_ratio, round_decimal_half_up
 from txnrisk.operators.cleaning import CLEAN_TRANSACTIONS_SQL
-from txnrisk.operators.features import join_dimension
+from txnrisk.operators.joins import join_dimension
 
 DEFAULT_LATE_SECONDS = 86_400
 

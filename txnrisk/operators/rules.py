@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.operators.cleaning import CLEAN_TRANSACTIONS_SQL
-from txnrisk.operators.features import SILVER_SQL, AMOUNT_ZSCORE_SQL, MERCHANT_ENRICH_SQL, join_dimension
+from txnrisk.operators.features import AMOUNT_ZSCORE_SQL, MERCHANT_ENRICH_SQL, SILVER_SQL
+from txnrisk.operators.joins import HOT_KEY_MIN_ROWS, HOT_KEY_SHARE, join_counts_back, join_dimension
 
 DEFAULT_AMOUNT_THRESHOLD = 5000.0
 DEFAULT_ZSCORE_THRESHOLD = 3.0
@@ -106,55 +107,6 @@ def apply_rules(df: DataFrame, rules: Sequence[Rule], score_column: str = "fraud
     return flagged.withColumn(score_column, score_expr(rules))
 
 
-# A key is "hot" when it holds more than this share of all rows; there can be
-# at most 1 / HOT_KEY_SHARE such keys, so their list is safe to broadcast.
-HOT_KEY_SHARE = 1e-4
-HOT_KEY_MIN_ROWS = 100_000
-HOT_KEY_SALTS = 64
-
-
-def join_counts_back(
-    rows: DataFrame,
-    counts: DataFrame,
-    keys: Sequence[str],
-    count_col: str,
-    salt_source: str = "transaction_id",
-    hot_share: float = HOT_KEY_SHARE,
-    min_hot_rows: int = HOT_KEY_MIN_ROWS,
-    salts: int = HOT_KEY_SALTS,
-) -> DataFrame:
-    """Left-join per-key counts back to the rows, splitting hot keys.
-
-    Keys whose count exceeds ``hot_share`` of all rows (and ``min_hot_rows``)
-    are salted: their rows spread over ``salts`` join partitions by a hash of
-    ``salt_source`` and their count row is copied once per salt.  The hot-key
-    list has at most ``1 / hot_share`` entries, so it is broadcast.  Other keys
-    join unchanged (salt 0).
-    """
-    keys = list(keys)
-    total = counts.agg(F.sum(count_col).alias("n")).first()["n"] or 0
-    threshold = max(total * hot_share, min_hot_rows)
-    hot = F.broadcast(
-        counts.where(F.col(count_col) > F.lit(threshold)).select(*keys, F.lit(True).alias("_hot"))
-    )
-    salted_rows = rows.join(hot, keys, "left").withColumn(
-        "_salt",
-        F.when(F.col("_hot"), F.pmod(F.xxhash64(F.col(salt_source)), F.lit(salts))).otherwise(
-            F.lit(0)
-        ),
-    )
-    salted_counts = counts.join(hot, keys, "left").withColumn(
-        "_salt",
-        F.explode(
-            F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(
-                F.array(F.lit(0))
-            )
-        ),
-    )
-    joined = salted_rows.drop("_hot").join(salted_counts.drop("_hot"), keys + ["_salt"], "left")
-    return joined.drop("_salt")
-
-
 def with_daily_counts(
     df: DataFrame,
     keys: Sequence[str] = ("account_id", "transaction_date"),

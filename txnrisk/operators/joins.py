@@ -82,3 +82,40 @@ def join_dimension(
     return fact.join(dim, on, how)
 
 
+# Rows of one key that a single task may read.  There are at most
+# (all rows / ROWS_PER_TASK) keys above it, so their list stays small.
+ROWS_PER_TASK = 200_000
+
+
+def join_per_key(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    count_col: str,
+    spread_by: str,
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """Left-join ``table`` (one row per key, ``count_col`` = rows of that key) to ``rows``.
+
+    A key with more than ``rows_per_task`` rows is dealt over as many parts as
+    it needs by a hash of ``spread_by``, and its table row is copied once per
+    part.  Null keys match each other.  ``count_col`` is not returned.
+    """
+    keys = list(keys)
+    parts = F.ceil(F.col(count_col) / F.lit(rows_per_task)).cast("int")
+    names = [f"_key{i}" for i in range(len(keys))]
+    same = [F.col(k).eqNullSafe(F.col(n)) for k, n in zip(keys, names)]
+    keyed = table.select(
+        *[F.col(k).alias(n) for k, n in zip(keys, names)],
+        *[c for c in table.columns if c not in {*keys, count_col}],
+        parts.alias("_parts"),
+    )
+    hot = F.broadcast(keyed.where(F.col("_parts") > 1).select(*names, "_parts"))
+    part = F.pmod(F.xxhash64(F.col(spread_by)), F.coalesce("_parts", F.lit(1)))
+    dealt = rows.join(hot, same, "left").withColumn("_part", part.cast("int"))
+    dealt = dealt.drop(*names, "_parts")
+    copies = keyed.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+    joined = dealt.join(
+        copies.drop("_parts"), [*same, F.col("_part") == F.col("_copy")], "left"
+    )
+    return joined.drop(*names, "_part", "_copy")

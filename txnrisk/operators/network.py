@@ -1,12 +1,9 @@
 """Connected networks of accounts and merchants linked by labelled fraud.
 
 Nodes are account ids and merchant ids; each clean fraud transaction with
-both ids present is an edge.  Components are found by iterative minimum-
-label propagation: every node starts with its own id as label and repeatedly
-takes the smallest label among itself and its neighbours, until no label
-changes.  Each round is one join and one pre-aggregated group-by; labels
-are written to the shared folder every round, so the lineage stays short
-and a lost executor only costs the current round.
+both ids present is an edge.  Links are written to the shared folder every
+round, so the lineage stays short and a lost executor only costs the current
+round.
 """
 
 from __future__ import annotations
@@ -30,32 +27,42 @@ def fraud_edges(clean: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """``node``, ``component`` (smallest node id of its component)."""
-    links = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = cut_lineage(both, "graph_edges")
-    labels = both.groupBy(F.col("a").alias("node")).agg(
-        F.least(F.col("a"), F.min("b")).alias("label")
-    )
-    labels = cut_lineage(labels, "graph_labels")
-    while True:
-        offered = both.join(labels, both["b"] == labels["node"]).select(
-            both["a"].alias("node"), labels["label"].alias("label")
-        )
-        updated = cut_lineage(
-            labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")),
-            "graph_labels",
+    """``node``, ``component`` (smallest node id of its component).
+
+    Works on one row per link, written as (larger id, smaller id).  Each round
+    first ties every larger neighbour of a node to the smallest id around it,
+    then every smaller one, which roughly halves all distances, so long chains
+    need few rounds.  At the end each node is tied straight to its component.
+    Self-links and links with a NULL end are ignored.
+    """
+    a, b = F.col(src), F.col(dst)
+    pairs = edges.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
+    pairs = cut_lineage(pairs.distinct(), "graph_pairs")
+    state = _pairs_state(pairs)
+    while state[0]:
+        both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy("a").agg(F.min("b").alias("low"))
+        lowest = lowest.select("a", F.least("a", "low").alias("low"))
+        outer = pairs.select(F.col("b").alias("a"), F.col("a").alias("larger")).join(lowest, "a")
+        outer = cut_lineage(
+            outer.select(F.col("larger").alias("a"), F.col("low").alias("b")).distinct(),
+            "graph_pairs",
         )
-        changed = (
-            updated.alias("n")
-            .join(labels.alias("o"), "node")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
+        lowest = outer.groupBy("a").agg(F.min("b").alias("low"))
+        inner = outer.join(lowest, "a").where("b != low").select(F.col("b").alias("a"), "low")
+        pairs = cut_lineage(
+            inner.unionByName(lowest).withColumnRenamed("low", "b").distinct(), "graph_pairs"
         )
-        labels = updated
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
+        last, state = state, _pairs_state(pairs)
+        if state == last:
+            break
+    roots = pairs.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return pairs.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+
+
+def _pairs_state(pairs: DataFrame) -> tuple:
+    """Number of pairs and a checksum; equal between rounds once nothing moves."""
+    return tuple(pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
 
 
 def fraud_network_components(clean: DataFrame) -> DataFrame:

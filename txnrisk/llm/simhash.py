@@ -246,3 +246,20 @@ def near_duplicate_groups(
         fingerprint_hex(F.col("fingerprint")).alias("fingerprint"),
         "component_id",
     )
+
+
+def first_of_groups(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """One document of each near-duplicate group, unchanged: the one with the smallest id.
+
+    Equal ids are told apart by their texts; of fully repeated rows one stays.
+    A row without an id counts as the smallest.
+    """
+    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    groups = near_duplicate_groups(docs.select(key.alias("key"), text_col), "key", text_col)
+    firsts = groups.where(F.col("key") == F.col("component_id"))
+    firsts = firsts.select(F.xxhash64("key").alias("hashed")).distinct()
+    keyed = docs.select(F.xxhash64(key).alias("hashed"), F.struct("*").alias("doc"))
+    kept = keyed.join(firsts, "hashed", "left_semi")
+    return kept.dropDuplicates(["hashed"]).select("doc.*")

@@ -16,8 +16,8 @@ DECIMAL_TEXT = r"^\s*[+-]?[0-9]+(?:\.[0-9]+)?\s*$"
 NAN_TEXT = r"^\s*NaN\s*$"
 # White space trimmed around numbers (the characters of the regex class \s).
 SPACE_CHARS = " \t\n\r\f\u000b"
-TIMESTAMP_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+TIMESTAMP_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:

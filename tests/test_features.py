@@ -1,3 +1,4 @@
+import pytest
 import datetime as dt
 import math
 import random
@@ -74,7 +75,7 @@ def test_rolling_matches_a_plain_range_window(spark):
         if r["n"] == 1:
             assert r["rolling_std_amount"] is None
         else:
-            assert abs(r["rolling_std_amount"] - round(r["sd"], 2)) <= 0.0100001
+            assert r["rolling_std_amount"] == pytest.approx(round(r["sd"], 2), abs=1e-9)
 
 
 def test_zscore_examples(spark):
@@ -119,17 +120,31 @@ def test_merchant_join_is_broadcast_when_small(spark, small_dir):
     assert "BroadcastHashJoin" in plan
 
 
-def test_salted_join_back_keeps_every_row_once(spark):
-    from txnrisk.operators.joins import join_counts_back
+def test_dealt_joins_keep_every_row_once(spark):
+    from txnrisk.operators.joins import join_dimension, join_per_key
 
-    # made-up rows for the test: one key holding most rows, including a sentinel key
+    # made-up rows for the test: one key holding most rows, and null keys
     rows = spark.createDataFrame(
-        [(f"t{i}", "HOT" if i % 4 else f"A{i}", -1 if i % 3 == 0 else i % 5) for i in range(600)],
+        [(f"t{i}", "HOT" if i % 4 else None, i % 3) for i in range(600)],
         "transaction_id string, account_id string, k long",
     )
-    per_key = rows.groupBy("account_id", "k").agg(F.count(F.lit(1)).alias("n"))
-    salted = join_counts_back(rows, per_key, ["account_id", "k"], "n", hot_share=0.0, min_hot_rows=0)
-    plain = rows.join(per_key, ["account_id", "k"], "left")
-    cols = ["transaction_id", "account_id", "k", "n"]
-    assert salted.count() == 600
-    assert salted.select(*cols).exceptAll(plain.select(*cols)).count() == 0
+    per_key = rows.groupBy("account_id", "k").agg(F.count("*").alias("n"), F.max("k").alias("m"))
+    dealt = join_per_key(rows, per_key, ["account_id", "k"], "n", "transaction_id", rows_per_task=7)
+    assert sorted(map(tuple, dealt.select("transaction_id", "m").collect())) == sorted(
+        (r.transaction_id, r.k) for r in rows.collect()
+    )
+    twice = spark.createDataFrame([("HOT", 1), ("HOT", 2), (None, 3)], "account_id string, v int")
+    joined = join_dimension(rows, twice, "account_id", "transaction_id", rows_per_task=7)
+    counts = {(r.account_id, r.v): r["count"] for r in joined.groupBy("account_id", "v").count().collect()}
+    assert counts == {("HOT", 1): 450, ("HOT", 2): 450, (None, None): 150}
+
+
+def test_equal_amounts_have_zscore_zero(spark):
+    # made-up: equal amounts whose partial variances merge to a hair above zero
+    rows = spark.range(3000).repartition(16).select(
+        F.col("id").cast("string").alias("transaction_id"),
+        (F.col("id") % 20).cast("string").alias("account_id"),
+        (F.col("id") % 20 * 7.13 + 0.1).alias("amount"),
+    )
+    assert features.amount_zscore(rows).where("amount_zscore != 0").count() == 0
+    assert features.account_amount_stats(rows).where("account_std_amount != 0").count() == 0

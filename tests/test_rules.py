@@ -120,12 +120,13 @@ def test_extra_rules_join_the_score(spark):
     assert "flag_label_check" in scored.columns and scored.count() == 4
 
 
-def test_salted_join_back_equals_plain_join(spark, small_dir):
+def test_dealt_daily_counts_equal_plain_join(spark, small_dir, monkeypatch):
     from txnrisk.plans import layers
     from txnrisk.sources import tables
 
     silver = layers.silver_rows(tables.read_txn_raw(spark, small_dir), tables.read_merchants(spark, small_dir))
-    every_key_hot = rules.with_daily_counts(silver, hot_share=0.0, min_hot_rows=0)
+    monkeypatch.setattr("txnrisk.operators.joins.ROWS_PER_TASK", 2)
+    every_key_hot = rules.with_daily_counts(silver)
     plain = silver.join(
         silver.groupBy("account_id", "transaction_date").agg(F.count(F.lit(1)).alias("daily_txn_count")),
         ["account_id", "transaction_date"],

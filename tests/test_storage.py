@@ -129,9 +129,13 @@ def test_bucketed_silver_records_its_layout(spark, scratch_dir, small_dir):
 def test_cluster_by_account_keeps_rows(spark, scratch_dir, small_dir):
     raw = tables.read_txn_raw(spark, small_dir)
     silver = layers.silver_rows(raw, tables.read_merchants(spark, small_dir))
-    stored_layers.silver_write(silver, f"{scratch_dir}/s")
-    clustered = stored_layers.cluster_by_account(spark, f"{scratch_dir}/s", f"{scratch_dir}/c")
+    stored_layers.silver_write(silver, f"{scratch_dir}/s/version=0")
+    clustered = stored_layers.cluster_by_account(spark, f"{scratch_dir}/s", rows_per_file=200)
     assert _same(clustered, silver)
+    assert snapshots.versions(spark, f"{scratch_dir}/s") == [0, 1]
+    # One account's rows of a partition lie in few files.
+    files = clustered.where("account_id = 'ACC_00000005' AND month = 3 AND is_fraud = 0")
+    assert files.select(F.input_file_name()).distinct().count() <= 2
 
 
 def test_views_answer_sql(spark, small_dir):
@@ -154,12 +158,39 @@ def test_bronze_ingest_reports_and_gates(spark, scratch_dir):
         ],
     )
     bronze, report = stored.bronze_ingest(spark, raw, f"{scratch_dir}/bronze")
-    assert report.null_counts == {"transaction_id": 1, "account_id": 1, "amount": 1}
-    assert report.label_counts == {"1.0": 1, "0": 1, None: 1}
-    assert report.partition_counts == {(2024, 3): 2, (None, None): 1}
+    found = {(r.is_fraud, r.year, r.month): (r.rows, r.null_amount) for r in report.collect()}
+    assert found == {("1.0", 2024, 3): (1, 0), ("0", None, None): (1, 1), (None, 2024, 3): (1, 0)}
     assert bronze.count() == 3
     with pytest.raises(ValueError, match="merchant_category"):
         stored.bronze_ingest(spark, raw.drop("merchant_category"), f"{scratch_dir}/never")
     from txnrisk.sources.storage import path_exists
 
     assert not path_exists(spark, f"{scratch_dir}/never")
+
+
+def test_gate_sees_the_columns_that_files_have(spark, scratch_dir, small_dir):
+    from txnrisk import jobs
+
+    lacking = tables.read_txn_raw(spark, small_dir).drop("merchant_category")
+    lacking.write.parquet(f"{scratch_dir}/txn_raw.parquet")
+    present = {r.column_name: r.present for r in jobs.required_columns(spark, scratch_dir).collect()}
+    assert not present["merchant_category"] and present["merchant_id"]
+    for job in (jobs.bronze_ingest, jobs.parquet_scan):
+        with pytest.raises(ValueError, match="merchant_category"):
+            job(spark, scratch_dir)
+
+
+def test_batch_run_adds_a_version_for_new_data(spark, scratch_dir, small_dir):
+    from txnrisk.sources.storage import list_children
+
+    raw, merchants = tables.read_txn_raw(spark, small_dir), tables.read_merchants(spark, small_dir)
+    root = f"{scratch_dir}/runs"
+    half = raw.where("received_at < '2024-04-01'")
+    first = stored.fraud_batch_run(spark, half, merchants, root).collect()
+    # made-up: a marker left empty by a stop
+    open(f"{root}/_state/run-1/gold.done", "w").close()
+    assert stored.fraud_batch_run(spark, half, merchants, root).collect() == first
+    second = stored.fraud_batch_run(spark, raw, merchants, root)
+    assert snapshots.versions(spark, f"{root}/gold") == [0, 1]
+    assert second.agg(F.sum("total_transactions")).first()[0] > sum(r.total_transactions for r in first)
+    assert sum(n.endswith("_quarantine") for n in list_children(spark, f"{root}/silver")) == 2

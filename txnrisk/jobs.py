@@ -27,12 +27,20 @@ def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.silver_rows(_raw(spark, data_dir), tables.read_merchants(spark, data_dir))
 
 
+def _with_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return layers.merchant_rows(_raw(spark, data_dir), tables.read_merchants(spark, data_dir))
+
+
+def _to_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    return layers.scoring_rows(_raw(spark, data_dir), tables.read_merchants(spark, data_dir))
+
+
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rules.score_transactions(_silver(spark, data_dir))
+    return rules.score_transactions(_to_score(spark, data_dir))
 
 
 def _gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    return layers.gold_rows(_silver(spark, data_dir))
+    return layers.gold_rows(_to_score(spark, data_dir))
 
 
 # ---------------------------------------------------------------- cleaning
@@ -79,8 +87,12 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rows that cleaning removes, each with its reason."""
-    return cleaning.rejected_rows(_raw(spark, data_dir))
+    """Raw rows that cleaning removes, each with its reason, from the stored quarantine."""
+    from txnrisk.plans import stored
+    from txnrisk.sources import storage
+
+    path = storage.new_run_dir(spark, "quarantine")
+    return stored.store_quarantine(_raw(spark, data_dir), _clean(spark, data_dir), path)
 
 
 def cleaning_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,15 +257,15 @@ def top_risk_category_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_fraud_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_fraud_accounts(_silver(spark, data_dir))
+    return reports.top_fraud_accounts(_with_merchants(spark, data_dir))
 
 
 def hourly_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.hourly_fraud(_silver(spark, data_dir))
+    return reports.hourly_fraud(_with_merchants(spark, data_dir))
 
 
 def channel_weekend_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.channel_weekend_fraud(_silver(spark, data_dir))
+    return reports.channel_weekend_fraud(_with_merchants(spark, data_dir))
 
 
 def risk_band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,11 +281,11 @@ def partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.zscore_outliers(_silver(spark, data_dir))
+    return reports.zscore_outliers(_to_score(spark, data_dir))
 
 
 def value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.value_histogram(_silver(spark, data_dir))
+    return reports.value_histogram(_with_merchants(spark, data_dir))
 
 
 # ---------------------------------------------------------------- quality
@@ -283,7 +295,7 @@ def required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the ten required ingestion columns the raw table has."""
     from txnrisk.operators import quality
 
-    return quality.required_columns(_raw(spark, data_dir))
+    return quality.required_columns(tables.read_landed(spark, data_dir))
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -378,13 +390,13 @@ def gold_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold totals checked against Silver totals."""
     from txnrisk.operators import evaluation
 
-    silver = _silver(spark, data_dir)
+    silver = _to_score(spark, data_dir)
     return evaluation.gold_silver_reconciliation(silver, layers.gold_rows(silver))
 
 
 def account_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows of the settlement account ACC_00000001."""
-    return reports.account_lookup(_silver(spark, data_dir))
+    return reports.account_lookup(_with_merchants(spark, data_dir))
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -481,11 +493,12 @@ def silver_bucket_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored Silver rewritten with each account's rows together, read back."""
+    """Stored Silver's next version, with each account's rows together."""
     from txnrisk.sources import layers as stored, storage
 
-    silver_path = _stored_silver(spark, data_dir, "silver")
-    return stored.cluster_by_account(spark, silver_path, storage.new_run_dir(spark, "silver_clustered"))
+    table = storage.new_run_dir(spark, "silver_versions")
+    stored.silver_write(_silver(spark, data_dir), f"{table}/version=0")
+    return stored.cluster_by_account(spark, table)
 
 
 # ---------------------------------------------------------------- stored stages
@@ -496,7 +509,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     from txnrisk.plans import stored
     from txnrisk.sources import storage
 
-    bronze, _ = stored.bronze_ingest(spark, _raw(spark, data_dir), storage.new_run_dir(spark, "bronze"))
+    bronze, _ = stored.bronze_ingest(spark, tables.read_landed(spark, data_dir), storage.new_run_dir(spark, "bronze"))
     return bronze
 
 
@@ -506,7 +519,7 @@ def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     from txnrisk.sources import storage
 
     root = storage.new_run_dir(spark, "layers")
-    stored.bronze_ingest(spark, _raw(spark, data_dir), f"{root}/bronze")
+    stored.bronze_ingest(spark, tables.read_landed(spark, data_dir), f"{root}/bronze")
     return stored.silver_build(
         spark,
         f"{root}/bronze",
@@ -522,7 +535,7 @@ def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     from txnrisk.sources import storage
 
     root = storage.new_run_dir(spark, "layers")
-    stored.bronze_ingest(spark, _raw(spark, data_dir), f"{root}/bronze")
+    stored.bronze_ingest(spark, tables.read_landed(spark, data_dir), f"{root}/bronze")
     stored.silver_build(spark, f"{root}/bronze", tables.read_merchants(spark, data_dir), f"{root}/silver")
     _, gold = stored.gold_build(spark, f"{root}/silver", f"{root}/gold")
     return gold

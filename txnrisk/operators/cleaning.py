@@ -30,6 +30,7 @@ from txnrisk.functions.parsing import (
     parse_timestamp_text,
 )
 from txnrisk.sources.schemas import CLEAN_COLUMNS, RAW_COLUMNS, RAW_TEXT_COLUMNS
+from txnrisk.sources.storage import cut_lineage
 
 DEFAULT_MIN_AMOUNT = 0.0
 DEFAULT_MAX_AMOUNT = 1_000_000.0
@@ -178,7 +179,8 @@ def rejected_rows(
     from one pre-aggregated ``min``; rows are then matched back on that unique
     id, so no copy group is ever gathered in one place.
     """
-    numbered = raw.withColumn("_row_id", F.monotonically_increasing_id())
+    # Stored, so that both uses below see the same numbers.
+    numbered = cut_lineage(raw.withColumn("_row_id", F.monotonically_increasing_id()), "numbered")
     chosen = (
         numbered.where(F.col("transaction_id").isNotNull())
         .groupBy("transaction_id")

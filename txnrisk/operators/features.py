@@ -3,20 +3,18 @@
 Scale notes
 -----------
 A single settlement account can hold a large share of all rows, so nothing
-here partitions a window by account alone:
+here partitions a window or joins rows by account alone:
 
 * Account-wide mean and deviation are plain aggregations (map-side
-  partial aggregation splits any hot account).
+  partial aggregation splits any hot account), joined back with the account's
+  rows dealt over several tasks.
 * Rolling statistics first collapse rows to one row per account and event
   second, so an account-day holds at most 86,400 rows however busy it is.
-  Trailing sums come from prefix sums within (account, day) partitions, with
-  an "expiry" row that subtracts each second again once it leaves the frame,
-  plus per-day offsets.  The trailing maximum is the largest of three parts:
-  the current day up to the row, whole days in between, and the first day
-  from the frame start on (looked up with a probe row).  Every window is
-  partitioned by (account, day) or runs over the small per-day table.
-* Results are attached back to transactions with one equi-join on
-  (account, second), a key that never concentrates many rows.
+  Trailing sums are differences of running sums: each second has a second
+  "probe" row where its frame starts, which carries the sum before it.  The
+  trailing maximum is the largest of three parts: the current day up to the
+  row, whole days in between, and the first day from the probe on.  Every
+  window is partitioned by (account, day) or runs over the small per-day table.
 """
 
 from __future__ import annotations
@@ -27,14 +25,17 @@ from pyspark.sql import functions as F
 from txnrisk.functions.calendar import SECONDS_PER_DAY, epoch_seconds
 from txnrisk.functions.rounding import exact_decimal, half_up_ratio
 from txnrisk.operators.cleaning import CLEAN_TRANSACTIONS_SQL
-from txnrisk.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, join_counts_back, join_dimension
+from txnrisk.operators.joins import join_dimension, join_per_key
 from txnrisk.sources.storage import cut_lineage
 
 DEFAULT_WINDOW_DAYS = 7
-# Rows without an event time share this second (no real epoch second is this small).
-NO_SECOND = -(2**62)
 
-MERCHANT_ATTRIBUTES = ["merchant_name", "merchant_country", "merchant_risk_level"]
+ROLLING_COLUMNS = [
+    "rolling_avg_amount",
+    "rolling_count",
+    "rolling_max_amount",
+    "rolling_std_amount",
+]
 
 
 # --------------------------------------------------------------------------
@@ -43,10 +44,15 @@ MERCHANT_ATTRIBUTES = ["merchant_name", "merchant_country", "merchant_risk_level
 
 
 def account_amount_stats(clean: DataFrame) -> DataFrame:
-    """Mean, sample standard deviation and row count of amount per account."""
+    """Mean, sample standard deviation and row count of amount per account.
+
+    The deviation is exactly 0 when all amounts are equal, and NULL for one row.
+    """
+    # Merged partial variances of equal amounts can end a hair above zero.
+    equal = (F.count("amount") > 1) & (F.min("amount") == F.max("amount"))
     return clean.groupBy("account_id").agg(
         F.avg("amount").alias("account_avg_amount"),
-        F.stddev_samp("amount").alias("account_std_amount"),
+        F.when(equal, 0.0).otherwise(F.stddev_samp("amount")).alias("account_std_amount"),
         F.count(F.lit(1)).alias("txn_count"),
     )
 
@@ -56,10 +62,20 @@ def zscore_expr(amount: Column, mean: Column, std: Column) -> Column:
     return F.when(std > 0, F.round((amount - mean) / std, 4)).otherwise(F.lit(0.0))
 
 
+def with_amount_zscore(clean: DataFrame) -> DataFrame:
+    """Add ``amount_zscore``, over the account's whole history."""
+    stats = cut_lineage(account_amount_stats(clean), "account_stats")
+    joined = join_per_key(clean, stats, ["account_id"], "txn_count", spread_by="transaction_id")
+    score = zscore_expr(
+        F.col("amount"), F.col("account_avg_amount"), F.col("account_std_amount")
+    )
+    return joined.select(*clean.columns, score.alias("amount_zscore"))
+
+
 def amount_zscore(clean: DataFrame) -> DataFrame:
     """Distance of each amount from its account's whole-history mean, in deviations."""
-    feats = account_time_features(clean, with_rolling=False)
-    return feats.select("transaction_id", "account_id", "amount", "amount_zscore")
+    scored = with_amount_zscore(clean)
+    return scored.select("transaction_id", "account_id", "amount", "amount_zscore")
 
 
 # --------------------------------------------------------------------------
@@ -68,237 +84,139 @@ def amount_zscore(clean: DataFrame) -> DataFrame:
 
 
 def _per_second(clean: DataFrame) -> DataFrame:
-    """One row per account and event second (NULL second is its own group)."""
+    """Row count, exact sums of amounts and of their squares, and maximum per
+    account and event second (NULL second is its own group)."""
+    exact = F.col("amount").try_cast("decimal(16,6)")
     return (
         clean.select(
-            "account_id",
-            epoch_seconds("transaction_timestamp").alias("t"),
-            "amount",
+            "account_id", epoch_seconds("transaction_timestamp").alias("t"), "amount"
         )
         .groupBy("account_id", "t")
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.sum(exact_decimal("amount")).alias("s"),
-            F.avg("amount").alias("m"),
-            (F.var_pop("amount") * F.count(F.lit(1))).alias("m2"),
+            F.sum(exact * exact).alias("q"),
             F.max("amount").alias("mx"),
         )
     )
 
 
-def _day(seconds: Column) -> Column:
-    return F.floor(seconds / F.lit(SECONDS_PER_DAY))
-
+def _frame_sums(seconds: DataFrame, window_seconds: int, days: int) -> DataFrame:
+    """Trailing-frame count, sums and maximum of every (account, second).
 
-def _frame_sums(data: DataFrame, window_seconds: int, days: int) -> DataFrame:
-    """Trailing-frame count, exact sum, shifted square sum and maximum.
-
-    ``data`` has one row per (account_id, t) with non-NULL ``t`` and columns
-    n, s, q, mx.  The frame of second t is [t - window_seconds, t].
+    The frame of second t is [t - window_seconds, t], closed at both ends.
     """
-    base = data.select(
-        "account_id",
-        "t",
-        _day(F.col("t")).alias("day"),
-        F.lit(0).alias("kind"),
-        F.col("t").alias("origin"),
-        "n",
-        "s",
-        "q",
-        "mx",
-    )
-    expiry_t = F.col("t") + F.lit(window_seconds + 1)
-    expiry = data.select(
-        "account_id",
-        expiry_t.alias("t"),
-        _day(expiry_t).alias("day"),
-        F.lit(1).alias("kind"),
-        F.lit(None).cast("long").alias("origin"),
-        (-F.col("n")).alias("n"),
-        (-F.col("s")).alias("s"),
-        (-F.col("q")).alias("q"),
-        F.lit(None).cast("double").alias("mx"),
-    )
-    probe_t = F.col("t") - F.lit(window_seconds)
-    probe = data.select(
-        "account_id",
-        probe_t.alias("t"),
-        _day(probe_t).alias("day"),
-        F.lit(2).alias("kind"),
-        F.col("t").alias("origin"),
-        F.lit(0).cast("long").alias("n"),
-        F.lit(0).cast(data.schema["s"].dataType).alias("s"),
-        F.lit(0.0).alias("q"),
-        F.lit(None).cast("double").alias("mx"),
+    start = F.col("t") - F.lit(window_seconds)
+    sums = ["n", "s", "q"]
+    events = seconds.select("account_id", "t", F.lit(False).alias("probe"), *sums, "mx").unionByName(
+        seconds.select(
+            "account_id",
+            start.alias("t"),
+            F.lit(True).alias("probe"),
+            *[F.lit(0).cast(seconds.schema[c].dataType).alias(c) for c in sums],
+            F.lit(None).cast("double").alias("mx"),
+        )
     )
-    events = base.unionByName(expiry).unionByName(probe)
-
-    in_day = Window.partitionBy("account_id", "day").orderBy("t")
-    upto = in_day.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    from_here = (
-        Window.partitionBy("account_id", "day")
-        .orderBy(F.col("t").desc())
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    events = events.withColumn("day", F.floor(F.col("t") / F.lit(SECONDS_PER_DAY)))
+    in_day = Window.partitionBy("account_id", "day")
+    upto = in_day.orderBy("t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    before = in_day.orderBy("t").rangeBetween(Window.unboundedPreceding, -1)
+    onward = in_day.orderBy(F.col("t").desc()).rangeBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
+    zero = F.lit(0)
     scanned = events.select(
         "account_id",
         "t",
         "day",
-        "kind",
-        "origin",
-        "n",
-        "s",
-        "q",
+        "probe",
+        *sums,
         "mx",
-        F.sum("n").over(upto).alias("cum_n"),
-        F.sum("s").over(upto).alias("cum_s"),
-        F.sum("q").over(upto).alias("cum_q"),
-        F.max("mx").over(upto).alias("head_max"),
-        F.max("mx").over(from_here).alias("tail_max"),
+        *[
+            F.when(F.col("probe"), F.coalesce(F.sum(c).over(before), zero))
+            .otherwise(F.sum(c).over(upto))
+            .alias(f"run_{c}")
+            for c in sums
+        ],
+        F.when(F.col("probe"), F.max("mx").over(onward))
+        .otherwise(F.max("mx").over(upto))
+        .alias("run_max"),
     )
-    scanned = cut_lineage(scanned)
+    scanned = cut_lineage(scanned, "account_seconds")
 
     per_day = scanned.groupBy("account_id", "day").agg(
-        F.sum("n").alias("day_n"),
-        F.sum("s").alias("day_s"),
-        F.sum("q").alias("day_q"),
-        F.max("mx").alias("day_max"),
+        *[F.sum(c).alias(c) for c in sums], F.max("mx").alias("mx")
     )
-    before = Window.partitionBy("account_id").orderBy("day").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    day_cols = [
+    days_before = Window.partitionBy("account_id").orderBy("day")
+    earlier = days_before.rowsBetween(Window.unboundedPreceding, -1)
+    between = days_before.rangeBetween(-(days - 1), -1) if days > 1 else None
+    offsets = per_day.select(
         "account_id",
         "day",
-        F.coalesce(F.sum("day_n").over(before), F.lit(0)).alias("off_n"),
-        F.coalesce(F.sum("day_s").over(before), F.lit(0)).alias("off_s"),
-        F.coalesce(F.sum("day_q").over(before), F.lit(0.0)).alias("off_q"),
-    ]
-    if days >= 2:
-        between = Window.partitionBy("account_id").orderBy("day").rangeBetween(-(days - 1), -1)
-        day_cols.append(F.max("day_max").over(between).alias("mid_max"))
-    else:
-        day_cols.append(F.lit(None).cast("double").alias("mid_max"))
-    offsets = per_day.select(*day_cols)
-
-    heads = scanned.where(F.col("kind") == 0).join(offsets, ["account_id", "day"], "left")
-    tails = scanned.where(F.col("kind") == 2).select(
-        "account_id", F.col("origin").alias("t"), F.col("tail_max").alias("first_day_max")
+        *[F.coalesce(F.sum(c).over(earlier), zero).alias(f"day_{c}") for c in sums],
+        (F.max("mx").over(between) if between else F.lit(None).cast("double")).alias("mid_max"),
+    )
+    placed = scanned.join(offsets, ["account_id", "day"]).select(
+        "account_id",
+        "t",
+        "probe",
+        "mid_max",
+        "run_max",
+        F.col("n").alias("rows"),
+        *[(F.col(f"day_{c}") + F.col(f"run_{c}")).alias(c) for c in sums],
     )
-    return heads.join(tails, ["account_id", "t"], "left").select(
+    starts = placed.where("probe").select(
+        "account_id",
+        (F.col("t") + F.lit(window_seconds)).alias("t"),
+        F.col("run_max").alias("first_max"),
+        *[F.col(c).alias(f"start_{c}") for c in sums],
+    )
+    return placed.where(~F.col("probe")).join(starts, ["account_id", "t"]).select(
         "account_id",
         "t",
-        (F.col("off_n") + F.col("cum_n")).alias("w_n"),
-        (F.col("off_s") + F.col("cum_s")).alias("w_s"),
-        (F.col("off_q") + F.col("cum_q")).alias("w_q"),
-        F.greatest("head_max", "mid_max", "first_day_max").alias("w_max"),
+        "rows",
+        *[(F.col(c) - F.col(f"start_{c}")).alias(c) for c in sums],
+        F.greatest("run_max", "mid_max", "first_max").alias("mx"),
     )
 
 
-def account_time_features(
-    clean: DataFrame, window_days: int = DEFAULT_WINDOW_DAYS, with_rolling: bool = True
-) -> DataFrame:
-    """Clean rows plus ``amount_zscore`` and, optionally, the rolling columns.
+def with_rolling_stats(clean: DataFrame, window_days: int = DEFAULT_WINDOW_DAYS) -> DataFrame:
+    """Add statistics of the account's amounts over the trailing ``window_days`` days.
 
-    Rolling columns (trailing ``window_days`` days, closed at both ends, in
-    whole seconds): ``rolling_avg_amount`` (exact mean, half up, 2 decimals),
-    ``rolling_count``, ``rolling_max_amount`` and ``rolling_std_amount``
-    (sample deviation, 2 decimals, NULL for one row).  Rows without an event
-    time form one frame per account.  The z-score uses the account's whole
-    history.
+    The frame is closed at both ends, in whole seconds: ``rolling_avg_amount``
+    (exact mean, half up, 2 decimals), ``rolling_count``, ``rolling_max_amount``
+    and ``rolling_std_amount`` (sample deviation, 2 decimals, NULL for one
+    row).  Rows without an event time form one frame per account.
     """
     if window_days < 0:
         raise ValueError("window_days must not be negative")
-    # Clean rows feed the account statistics, the per-second table and the
-    # final row join: compute them once.
-    clean = cut_lineage(clean)
-    accounts = account_amount_stats(clean).select(
-        "account_id",
-        F.col("account_avg_amount").alias("c"),
-        F.col("account_std_amount").alias("sd"),
-    )
-    seconds = _per_second(clean).join(accounts, "account_id", "left")
-    # Square deviations from the account mean: shifting keeps the sums small,
-    # so the frame variance loses no precision to cancellation.
-    seconds = seconds.withColumn("q", F.col("m2") + F.col("n") * (F.col("m") - F.col("c")) ** 2)
-    seconds = cut_lineage(seconds)
-
-    if with_rolling:
-        window_seconds = window_days * SECONDS_PER_DAY
+    seconds = cut_lineage(_per_second(clean), "amounts_per_second")
+    seconds = seconds.withColumn("rows", F.col("n"))
+    frames = seconds
+    if window_days:
         timed = seconds.where(F.col("t").isNotNull())
-        if window_days == 0:
-            framed = timed.select(
-                "account_id",
-                "t",
-                F.col("n").alias("w_n"),
-                F.col("s").alias("w_s"),
-                F.col("q").alias("w_q"),
-                F.col("mx").alias("w_max"),
-            )
-        else:
-            framed = _frame_sums(timed, window_seconds, window_days)
-        untimed = seconds.where(F.col("t").isNull()).select(
-            "account_id",
-            "t",
-            F.col("n").alias("w_n"),
-            F.col("s").alias("w_s"),
-            F.col("q").alias("w_q"),
-            F.col("mx").alias("w_max"),
-        )
-        frames = framed.unionByName(untimed).withColumnsRenamed(
-            {"account_id": "_f_acct", "t": "_f_t"}
-        )
-        keys = seconds.select("account_id", "t", "n", "c", "sd")
-        seconds = keys.join(
-            frames,
-            (keys["account_id"] == frames["_f_acct"]) & keys["t"].eqNullSafe(frames["_f_t"]),
-            "left",
-        )
-        mean_w = F.col("w_s").cast("double") / F.col("w_n")
-        var_w = (F.col("w_q") - F.col("w_n") * (mean_w - F.col("c")) ** 2) / (F.col("w_n") - 1)
-        seconds = seconds.select(
-            "account_id",
-            "t",
-            "n",
-            "c",
-            "sd",
-            half_up_ratio("w_s", "w_n", 2).alias("rolling_avg_amount"),
-            F.col("w_n").alias("rolling_count"),
-            F.col("w_max").alias("rolling_max_amount"),
-            F.when(
-                F.col("w_n") > 1, F.round(F.sqrt(F.greatest(var_w, F.lit(0.0))), 2)
-            ).alias("rolling_std_amount"),
-        )
-    else:
-        seconds = seconds.select("account_id", "t", "n", "c", "sd")
-
-    # Rows meet their second's features on (account, second); a second that
-    # holds very many rows (such as an account's rows without event time) is
-    # salted over several tasks.
-    no_second = F.lit(NO_SECOND).cast("long")
-    rows = clean.withColumn("_tk", F.coalesce(epoch_seconds("transaction_timestamp"), no_second))
-    per_second = seconds.withColumn("_tk", F.coalesce(F.col("t"), no_second)).drop("t")
-    joined = join_counts_back(rows, per_second, ["account_id", "_tk"], "n")
-    extra = ["rolling_avg_amount", "rolling_count", "rolling_max_amount", "rolling_std_amount"]
-    return joined.select(
-        *clean.columns,
-        *([F.col(c) for c in extra] if with_rolling else []),
-        zscore_expr(F.col("amount"), F.col("c"), F.col("sd")).alias("amount_zscore"),
+        framed = _frame_sums(timed, window_days * SECONDS_PER_DAY, window_days)
+        frames = framed.unionByName(seconds.where(F.col("t").isNull()))
+    n, s, q = F.col("n"), F.col("s").cast("double"), F.col("q").cast("double")
+    deviation = F.sqrt(F.greatest(q - s * s / n, F.lit(0.0)) / (n - 1))
+    stats = frames.select(
+        "account_id",
+        F.col("t").alias("_t"),
+        half_up_ratio("s", "n", 2).alias("rolling_avg_amount"),
+        n.alias("rolling_count"),
+        F.col("mx").alias("rolling_max_amount"),
+        F.when(n > 1, F.round(deviation, 2)).alias("rolling_std_amount"),
+        F.col("rows").alias("_rows"),
     )
+    rows = clean.withColumn("_t", epoch_seconds("transaction_timestamp"))
+    joined = join_per_key(rows, stats, ["account_id", "_t"], "_rows", spread_by="transaction_id")
+    return joined.select(*clean.columns, *ROLLING_COLUMNS)
 
 
 def rolling_account_stats(clean: DataFrame, window_days: int = DEFAULT_WINDOW_DAYS) -> DataFrame:
     """Trailing ``window_days`` statistics of each account's amounts, per transaction."""
-    feats = account_time_features(clean, window_days)
-    return feats.select(
-        "transaction_id",
-        "account_id",
-        "transaction_timestamp",
-        "amount",
-        "rolling_avg_amount",
-        "rolling_count",
-        "rolling_max_amount",
-        "rolling_std_amount",
+    return with_rolling_stats(clean, window_days).select(
+        "transaction_id", "account_id", "transaction_timestamp", "amount", *ROLLING_COLUMNS
     )
 
 
@@ -307,11 +225,7 @@ def rolling_account_stats(clean: DataFrame, window_days: int = DEFAULT_WINDOW_DA
 # --------------------------------------------------------------------------
 
 
-def merchant_enrich(
-    clean: DataFrame,
-    merchants: DataFrame,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-) -> DataFrame:
+def merchant_enrich(clean: DataFrame, merchants: DataFrame) -> DataFrame:
     """Attach merchant name, country and risk level on exact ``merchant_id``.
 
     A transaction matching k merchant rows appears k times; one without a
@@ -319,8 +233,7 @@ def merchant_enrich(
     has (such as ``merchant_category``) are kept from the transaction.
     """
     keep = [c for c in merchants.columns if c == "merchant_id" or c not in clean.columns]
-    dim = merchants.select(*keep).where(F.col("merchant_id").isNotNull())
-    return join_dimension(clean, dim, "merchant_id", "left", max_broadcast_rows)
+    return join_dimension(clean, merchants.select(*keep), "merchant_id", spread_by="transaction_id")
 
 
 # --------------------------------------------------------------------------

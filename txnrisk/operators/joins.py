@@ -1,90 +1,41 @@
-"""Joins that stay balanced when keys are hot or dimensions grow.
+"""Joins that stay balanced when a few keys hold many of the rows.
 
-* :func:`join_dimension` broadcasts a dimension only after counting its rows.
-* :func:`join_counts_back` attaches per-key aggregates to the rows they came
-  from, salting only the keys that hold a large share of the rows.
+A key with more rows than one task should read is dealt over several tasks: its
+rows by a hash of another column, its partners as one copy per part.  Whether a
+side is broadcast is Spark's decision, from the size it measures.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A dimension is broadcast only when its row count is at most this many rows
-# (merchant rows are well under 1 KB, so this bounds the broadcast to ~200 MB).
-DEFAULT_MAX_BROADCAST_ROWS = 200_000
-
-# A key is "hot" when it holds more than this share of all rows; there can be
-# at most 1 / HOT_KEY_SHARE such keys, so their list is safe to broadcast.
-HOT_KEY_SHARE = 1e-4
-HOT_KEY_MIN_ROWS = 100_000
-HOT_KEY_SALTS = 64
+# Rows of one key that a single task may read.  At most
+# (all rows / ROWS_PER_TASK) keys lie above it, so their list stays small.
+ROWS_PER_TASK = 200_000
 
 
-def join_counts_back(
-    rows: DataFrame,
-    counts: DataFrame,
-    keys: Sequence[str],
-    count_col: str,
-    salt_source: str = "transaction_id",
-    hot_share: float = HOT_KEY_SHARE,
-    min_hot_rows: int = HOT_KEY_MIN_ROWS,
-    salts: int = HOT_KEY_SALTS,
-) -> DataFrame:
-    """Left-join per-key counts back to the rows, splitting hot keys.
-
-    Keys whose count exceeds ``hot_share`` of all rows (and ``min_hot_rows``)
-    are salted: their rows spread over ``salts`` join partitions by a hash of
-    ``salt_source`` and their count row is copied once per salt.  The hot-key
-    list has at most ``1 / hot_share`` entries, so it is broadcast.  Other keys
-    join unchanged (salt 0).
-    """
-    keys = list(keys)
-    total = counts.agg(F.sum(count_col).alias("n")).first()["n"] or 0
-    threshold = max(total * hot_share, min_hot_rows)
-    hot = F.broadcast(
-        counts.where(F.col(count_col) > F.lit(threshold)).select(*keys, F.lit(True).alias("_hot"))
-    )
-    salted_rows = rows.join(hot, keys, "left").withColumn(
-        "_salt",
-        F.when(F.col("_hot"), F.pmod(F.xxhash64(F.col(salt_source)), F.lit(salts))).otherwise(
-            F.lit(0)
-        ),
-    )
-    salted_counts = counts.join(hot, keys, "left").withColumn(
-        "_salt",
-        F.explode(
-            F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(
-                F.array(F.lit(0))
-            )
-        ),
-    )
-    joined = salted_rows.drop("_hot").join(salted_counts.drop("_hot"), keys + ["_salt"], "left")
-    return joined.drop("_salt")
+def _parts(count: Column, rows_per_task: int) -> Column:
+    return F.ceil(count / F.lit(rows_per_task)).cast("int")
 
 
-def join_dimension(
-    fact: DataFrame,
-    dim: DataFrame,
-    on: str | list[str],
-    how: str = "left",
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+def _join_dealt(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: DataFrame, spread_by: str
 ) -> DataFrame:
-    """Join a dimension, broadcasting it only after checking it is small.
+    """Left-join ``table`` to ``rows``; ``hot`` has the keys in several ``_parts``.
 
-    The dimension's rows are counted first; above ``max_broadcast_rows`` the
-    join is left to a shuffle join (with adaptive skew handling).
+    In ``table`` and ``hot`` the keys are named ``_key0``, ``_key1`` and so on.
     """
-    if dim.count() <= max_broadcast_rows:
-        dim = F.broadcast(dim)
-    return fact.join(dim, on, how)
-
-
-# Rows of one key that a single task may read.  There are at most
-# (all rows / ROWS_PER_TASK) keys above it, so their list stays small.
-ROWS_PER_TASK = 200_000
+    names = [f"_key{i}" for i in range(len(keys))]
+    same = [F.col(k).eqNullSafe(F.col(n)) for k, n in zip(keys, names)]
+    part = F.pmod(F.xxhash64(F.col(spread_by)), F.coalesce("_parts", F.lit(1)))
+    dealt = rows.join(F.broadcast(hot), same, "left").withColumn("_part", part.cast("int"))
+    dealt = dealt.drop(*names, "_parts")
+    copies = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+    joined = dealt.join(copies.drop("_parts"), [*same, F.col("_part") == F.col("_copy")], "left")
+    return joined.drop(*names, "_part", "_copy")
 
 
 def join_per_key(
@@ -93,29 +44,36 @@ def join_per_key(
     keys: Sequence[str],
     count_col: str,
     spread_by: str,
-    rows_per_task: int = ROWS_PER_TASK,
+    rows_per_task: int | None = None,
 ) -> DataFrame:
-    """Left-join ``table`` (one row per key, ``count_col`` = rows of that key) to ``rows``.
+    """Left-join a table with one row per key, which says in ``count_col`` how many rows it has.
 
-    A key with more than ``rows_per_task`` rows is dealt over as many parts as
-    it needs by a hash of ``spread_by``, and its table row is copied once per
-    part.  Null keys match each other.  ``count_col`` is not returned.
+    Null keys match each other.  ``count_col`` is not returned.
     """
-    keys = list(keys)
-    parts = F.ceil(F.col(count_col) / F.lit(rows_per_task)).cast("int")
-    names = [f"_key{i}" for i in range(len(keys))]
-    same = [F.col(k).eqNullSafe(F.col(n)) for k, n in zip(keys, names)]
     keyed = table.select(
-        *[F.col(k).alias(n) for k, n in zip(keys, names)],
+        *[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)],
         *[c for c in table.columns if c not in {*keys, count_col}],
-        parts.alias("_parts"),
+        _parts(F.col(count_col), rows_per_task or ROWS_PER_TASK).alias("_parts"),
     )
-    hot = F.broadcast(keyed.where(F.col("_parts") > 1).select(*names, "_parts"))
-    part = F.pmod(F.xxhash64(F.col(spread_by)), F.coalesce("_parts", F.lit(1)))
-    dealt = rows.join(hot, same, "left").withColumn("_part", part.cast("int"))
-    dealt = dealt.drop(*names, "_parts")
-    copies = keyed.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
-    joined = dealt.join(
-        copies.drop("_parts"), [*same, F.col("_part") == F.col("_copy")], "left"
-    )
-    return joined.drop(*names, "_part", "_copy")
+    names = [f"_key{i}" for i in range(len(keys))]
+    return _join_dealt(rows, keyed, keys, keyed.where("_parts > 1").select(*names, "_parts"), spread_by)
+
+
+def join_dimension(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: str,
+    rows_per_task: int | None = None,
+) -> DataFrame:
+    """Left-join a dimension on ``key``; a key with several entries multiplies its rows.
+
+    Keys are counted first, as any may be hot, the null one included.  A null
+    key has no partner.
+    """
+    hot = rows.groupBy(F.col(key).alias("_key0")).agg(F.count("*").alias("_n"))
+    hot = hot.select("_key0", _parts(F.col("_n"), rows_per_task or ROWS_PER_TASK).alias("_parts"))
+    hot = hot.where("_parts > 1")
+    known = table.where(F.col(key).isNotNull()).withColumnRenamed(key, "_key0")
+    keyed = known.join(F.broadcast(hot), "_key0", "left").fillna(1, ["_parts"])
+    return _join_dealt(rows, keyed, [key], hot, spread_by)

@@ -16,7 +16,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Matrices
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.sources.storage import cut_lineage
@@ -133,15 +133,20 @@ def rule_weight_fit(scored: DataFrame, max_iter: int = 100) -> DataFrame:
     Output: rule, default_weight, coefficient, fitted_weight.
     """
     names = list(DEFAULT_WEIGHTS)
-    labelled = scored.where(F.col("is_fraud").isin(0, 1)).select(
-        *[F.col(n).cast("double").alias(n) for n in names],
-        F.col("is_fraud").cast("double").alias("label"),
-        "is_fraud",
-    )
-    data = cut_lineage(
-        _class_weights(VectorAssembler(inputCols=names, outputCol="features").transform(labelled)),
+    # Five flags and a label: at most 64 different rows, weighted by how often they occur.
+    labelled = cut_lineage(
+        scored.where(F.col("is_fraud").isin(0, 1))
+        .groupBy(*[F.col(n).cast("double").alias(n) for n in names], "is_fraud")
+        .agg(F.count(F.lit(1)).alias("n")),
         "rule_flags",
     )
+    of_class = F.sum("n").over(Window.partitionBy("is_fraud"))
+    data = (
+        VectorAssembler(inputCols=names, outputCol="features")
+        .transform(labelled)
+        .withColumn("label", F.col("is_fraud").cast("double"))
+        .withColumn("_w", F.col("n") / of_class)
+    )
     lr = LogisticRegression(
         featuresCol="features",
         labelCol="label",

@@ -14,7 +14,6 @@ from txnrisk.functions.calendar import ntz_epoch_micros
 from txnrisk.functions.parsing import parse_timestamp_text
 from txnrisk.functions.rounding import exact_decimal, half_up_ratio, round_decimal_half_up
 from txnrisk.operators.cleaning import CLEAN_TRANSACTIONS_SQL
-from txnrisk.operators.joins import join_dimension
 
 DEFAULT_LATE_SECONDS = 86_400
 
@@ -33,7 +32,7 @@ def account_detail(clean: DataFrame, accounts: DataFrame) -> DataFrame:
     master = accounts.select("account_id", "account_type", "home_country", "status").where(
         F.col("account_id").isNotNull()
     )
-    joined = join_dimension(activity, master, "account_id", "left")
+    joined = activity.join(master, "account_id", "left")
     return joined.select(
         "account_id",
         "account_type",
@@ -64,7 +63,7 @@ def merchant_risk_profile(clean: DataFrame, merchants: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("_registered", F.lit(True))
     )
-    joined = join_dimension(activity, registered, "merchant_id", "left")
+    joined = activity.join(registered, "merchant_id", "left")
     return joined.select(
         "merchant_id",
         "txn_count",

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from txnrisk.operators.cleaning import CLEAN_TRANSACTIONS_SQL
 from txnrisk.operators.features import AMOUNT_ZSCORE_SQL, MERCHANT_ENRICH_SQL, SILVER_SQL
-from txnrisk.operators.joins import HOT_KEY_MIN_ROWS, HOT_KEY_SHARE, join_counts_back, join_dimension
+from txnrisk.operators.joins import join_dimension, join_per_key
+from txnrisk.sources.storage import cut_lineage
 
 DEFAULT_AMOUNT_THRESHOLD = 5000.0
 DEFAULT_ZSCORE_THRESHOLD = 3.0
@@ -108,28 +109,17 @@ def apply_rules(df: DataFrame, rules: Sequence[Rule], score_column: str = "fraud
 
 
 def with_daily_counts(
-    df: DataFrame,
-    keys: Sequence[str] = ("account_id", "transaction_date"),
-    hot_share: float = HOT_KEY_SHARE,
-    min_hot_rows: int = HOT_KEY_MIN_ROWS,
+    df: DataFrame, keys: Sequence[str] = ("account_id", "transaction_date")
 ) -> DataFrame:
     """Add ``daily_txn_count``: rows sharing the account and calendar date.
 
-    Counted with a map-side-combined group-by and joined back with
-    :func:`join_counts_back`, so a very busy account-day is split over many
-    tasks instead of landing whole on one.  Rows with a NULL key get a NULL
-    count.
+    Rows with a NULL key get a NULL count.
     """
-    keys = list(keys)
-    counts = (
-        df.select(*keys)
-        .where(F.col(keys[0]).isNotNull() & F.col(keys[1]).isNotNull())
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("daily_txn_count"))
-    )
-    return join_counts_back(
-        df, counts, keys, "daily_txn_count", hot_share=hot_share, min_hot_rows=min_hot_rows
-    )
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    known = F.col(keys[0]).isNotNull() & F.col(keys[1]).isNotNull()
+    counts = counts.withColumn("daily_txn_count", F.when(known, F.col("_rows")))
+    counts = cut_lineage(counts, "daily_counts")
+    return join_per_key(df, counts, keys, "_rows", spread_by="transaction_id")
 
 
 def busy_account_days(clean: DataFrame, max_daily_txns: int = DEFAULT_MAX_DAILY_TXNS) -> DataFrame:
@@ -165,7 +155,7 @@ def score_transactions(
 def rule_foreign_country(clean: DataFrame, accounts: DataFrame) -> DataFrame:
     """Flag rows made outside the account's home country (trimmed, case-blind)."""
     homes = accounts.select("account_id", "home_country").where(F.col("account_id").isNotNull())
-    joined = join_dimension(clean, homes, "account_id", "left")
+    joined = join_dimension(clean, homes, "account_id", spread_by="transaction_id")
     differs = F.upper(F.trim(F.col("country"))) != F.upper(F.trim(F.col("home_country")))
     return joined.select(
         "transaction_id",
@@ -243,25 +233,19 @@ def rule_travel_velocity(
     flags = bounded.where(F.col("bucket") == F.col("home")).select(
         "account_id", "t", F.when(near, 1).otherwise(0).alias("_flag")
     )
-    rows = clean.select(
-        "transaction_id",
-        "account_id",
-        "transaction_timestamp",
-        "country",
-        F.when(part, epoch_seconds("transaction_timestamp")).alias("_t"),
-    )
-    joined = rows.join(
-        flags.withColumnRenamed("account_id", "_acct"),
-        (F.col("account_id") == F.col("_acct")) & (F.col("_t") == F.col("t")),
-        "left",
+    columns = ["transaction_id", "account_id", "transaction_timestamp", "country"]
+    # Only purchases can be flagged; the other rows need no join.
+    counts = taking.groupBy("account_id", "t").agg(F.count("*").alias("_rows"))
+    flags = cut_lineage(flags.join(counts, ["account_id", "t"]), "travel_flags")
+    rows = clean.where(part).withColumn("t", epoch_seconds("transaction_timestamp"))
+    rows = rows.select(*columns, "t")
+    joined = join_per_key(rows, flags, ["account_id", "t"], "_rows", spread_by="transaction_id")
+    others = clean.where(~F.coalesce(part, F.lit(False))).select(
+        *columns, F.lit(0).alias("flag_travel_velocity")
     )
     return joined.select(
-        "transaction_id",
-        "account_id",
-        "transaction_timestamp",
-        "country",
-        F.coalesce(F.col("_flag"), F.lit(0)).alias("flag_travel_velocity"),
-    )
+        *columns, F.coalesce("_flag", F.lit(0)).alias("flag_travel_velocity")
+    ).unionByName(others)
 
 
 # --------------------------------------------------------------------------

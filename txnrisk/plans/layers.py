@@ -15,10 +15,10 @@ from txnrisk.functions.calendar import utc_day_of_week, utc_hour, utc_month, utc
 from txnrisk.functions.parsing import parse_timestamp_text
 from txnrisk.operators.cleaning import clean_transactions
 from txnrisk.operators.features import (
-    DEFAULT_MAX_BROADCAST_ROWS,
     DEFAULT_WINDOW_DAYS,
-    account_time_features,
     merchant_enrich,
+    with_amount_zscore,
+    with_rolling_stats,
 )
 from txnrisk.operators.reports import fraud_summary
 from txnrisk.operators.rules import (
@@ -28,6 +28,7 @@ from txnrisk.operators.rules import (
     score_transactions,
 )
 from txnrisk.sources.schemas import BRONZE_COLUMNS, GOLD_COLUMNS, SILVER_COLUMNS
+from txnrisk.sources.storage import cut_lineage
 
 
 
@@ -51,18 +52,28 @@ def bronze_rows(raw: DataFrame) -> DataFrame:
     return with_parts.select(*ordered, *[c for c in with_parts.columns if c not in ordered])
 
 
+def _clean_rows(raw: DataFrame) -> DataFrame:
+    """Clean rows, stored once because several steps read them."""
+    raw_cols = [c for c in raw.columns if c not in ("year", "month", "hour", "day_of_week")]
+    return cut_lineage(clean_transactions(raw.select(*raw_cols)), "clean")
+
+
 def silver_rows(
-    raw: DataFrame,
-    merchants: DataFrame,
-    window_days: int = DEFAULT_WINDOW_DAYS,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    raw: DataFrame, merchants: DataFrame, window_days: int = DEFAULT_WINDOW_DAYS
 ) -> DataFrame:
     """Silver rows from raw (or Bronze) transactions and the merchant table."""
-    raw_cols = [c for c in raw.columns if c not in ("year", "month", "hour", "day_of_week")]
-    clean = clean_transactions(raw.select(*raw_cols))
-    featured = account_time_features(clean, window_days)
-    enriched = merchant_enrich(featured, merchants, max_broadcast_rows)
-    return enriched.select(*SILVER_COLUMNS)
+    featured = with_amount_zscore(with_rolling_stats(_clean_rows(raw), window_days))
+    return merchant_enrich(featured, merchants).select(*SILVER_COLUMNS)
+
+
+def merchant_rows(raw: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Silver without its account statistics, for reports that read none."""
+    return merchant_enrich(_clean_rows(raw), merchants)
+
+
+def scoring_rows(raw: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Silver without its rolling statistics: what the fraud rules read."""
+    return merchant_enrich(with_amount_zscore(_clean_rows(raw)), merchants)
 
 
 def gold_rows(
@@ -76,11 +87,6 @@ def gold_rows(
     return fraud_summary(scored).select(*GOLD_COLUMNS)
 
 
-def typed_view(df: DataFrame) -> DataFrame:
-    """Drop helper columns a stored layer may carry."""
-    return df.select(*[F.col(c) for c in df.columns if not c.startswith("_")])
-
-
 BRONZE_FIRST_ARRIVAL_SQL = r"""
 WITH ranked AS (
   SELECT *, row_number() OVER (

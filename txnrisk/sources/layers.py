@@ -10,6 +10,8 @@ instead of one task writing it alone.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +23,11 @@ from txnrisk.sources.schemas import (
     SILVER_PARTITION_COLUMNS,
     SILVER_SCHEMA,
 )
+from txnrisk.sources.snapshots import versions
+from txnrisk.sources.storage import rename_path
 
 DEFAULT_MAX_RECORDS_PER_FILE = 2_000_000
+DEFAULT_ROWS_PER_CLUSTER_FILE = 1_000_000
 
 
 def write_partitioned(
@@ -80,32 +85,36 @@ def gold_scan(spark: SparkSession, path: str) -> DataFrame:
 
 
 def cluster_by_account(
-    spark: SparkSession,
-    silver_path: str,
-    out_path: str,
-    files_per_partition: int = 4,
+    spark: SparkSession, table_path: str, rows_per_file: int = DEFAULT_ROWS_PER_CLUSTER_FILE
 ) -> DataFrame:
-    """Rewrite Silver so each account's rows sit together, contents unchanged.
-
-    Rows are range-partitioned on (partition columns, account_id,
-    transaction_id) and sorted within files, so within every year/month/label
-    folder the files cover consecutive account ranges and Parquet min/max
-    statistics let a one-account lookup skip most files.  Including the
-    transaction id in the range key lets a very large account span several
-    files instead of one task.
+    """Publish Silver's next version with each account's rows together, contents unchanged.
+
+    ``table_path`` holds Silver in folders ``version=0``, ``version=1`` and so
+    on; readers take the last (:func:`latest_layer`).  Rows are
+    range-partitioned on (partition columns, account_id, transaction_id) and
+    sorted within files, so within every year/month/label folder the files
+    cover consecutive account ranges and Parquet min/max statistics let a
+    one-account lookup skip most files.  Including the transaction id in the
+    range key lets a very large account span several files.
     """
-    silver = layer_scan(spark, silver_path)
-    groups = silver.select(*SILVER_PARTITION_COLUMNS).distinct().count()
+    silver = latest_layer(spark, table_path)
     keys = SILVER_PARTITION_COLUMNS + ["account_id", "transaction_id"]
-    clustered = silver.repartitionByRange(max(1, groups * files_per_partition), *keys)
+    files = max(1, -(-silver.count() // rows_per_file))
+    staged = f"{table_path}/_staging/{uuid.uuid4().hex}"
     (
-        clustered.sortWithinPartitions(*keys)
-        .write.mode("overwrite")
-        .option("compression", "zstd")
+        silver.repartitionByRange(files, *keys)
+        .sortWithinPartitions(*keys)
+        .write.option("compression", "zstd")
         .partitionBy(*SILVER_PARTITION_COLUMNS)
-        .parquet(out_path)
+        .parquet(staged)
     )
-    return layer_scan(spark, out_path)
+    rename_path(spark, staged, f"{table_path}/version={versions(spark, table_path)[-1] + 1}")
+    return latest_layer(spark, table_path)
+
+
+def latest_layer(spark: SparkSession, table_path: str) -> DataFrame:
+    """The last published version of a versioned Silver table."""
+    return layer_scan(spark, f"{table_path}/version={versions(spark, table_path)[-1]}")
 
 
 def bucket_by_account(
@@ -118,6 +127,8 @@ def bucket_by_account(
     """
     (
         silver.select(*SILVER_COLUMNS)
+        # One task per bucket, so that each bucket is one file.
+        .repartition(buckets, "account_id")
         .write.mode("overwrite")
         .option("path", path)
         .bucketBy(buckets, "account_id")

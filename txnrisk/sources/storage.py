@@ -94,7 +94,19 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small marker file (used to record finished stages)."""
+    """Create a small marker file (used to record finished stages).
+
+    It is written under another name first, so it never appears half-written.
+    """
+    if not path_exists(spark, path):
+        aside = f"{path}.{uuid.uuid4().hex}"
+        _write_text(spark, aside, text)
+        rename_path(spark, aside, path)
+    else:
+        _write_text(spark, path, text)
+
+
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, hpath = _fs_and_path(spark, path)
     out = fs.create(hpath, True)
     try:

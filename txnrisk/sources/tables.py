@@ -20,11 +20,10 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def check_stored_types(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Fail, naming the column, when stored files disagree with ``schema``.
+def stored_schema(spark: SparkSession, path: str, schema: T.StructType) -> T.StructType:
+    """The fields of ``schema`` that the files have, from their footers alone.
 
-    Only the file footer is read.  Columns absent from the files are allowed
-    (they read as NULL and are reported by the ingestion gate).
+    Fails, naming the column, when one is stored with another type.
     """
     stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
     for field in schema.fields:
@@ -34,17 +33,24 @@ def check_stored_types(spark: SparkSession, path: str, schema: T.StructType) ->
                 f"column {field.name!r} is stored as {found.simpleString()}, "
                 f"expected {field.dataType.simpleString()}"
             )
+    return T.StructType([f for f in schema.fields if f.name in stored])
 
 
-def read_declared(
-    spark: SparkSession, path: str, schema: T.StructType, check: bool = True
-) -> DataFrame:
-    """Read Parquet with a declared schema (no inference, no silent NULLs)."""
-    if check:
-        check_stored_types(spark, path, schema)
+def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read Parquet with a declared schema; a missing column is an error."""
+    found = stored_schema(spark, path, schema)
+    missing = [name for name in schema.fieldNames() if name not in found.fieldNames()]
+    if missing:
+        raise ValueError(f"missing columns in {path}: {', '.join(missing)}")
     return spark.read.schema(schema).parquet(path)
 
 
+def read_landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw transactions with just the columns that the files have, for the ingestion gate."""
+    path = table_path(data_dir, TXN_RAW)
+    return spark.read.schema(stored_schema(spark, path, RAW_SCHEMA)).parquet(path)
+
+
 def read_txn_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw landed transactions: twelve text columns and ``received_at``."""
     return read_declared(spark, table_path(data_dir, TXN_RAW), RAW_SCHEMA)

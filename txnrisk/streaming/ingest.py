@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.operators.cleaning import clean_transactions
-from txnrisk.operators.features import DEFAULT_MAX_BROADCAST_ROWS, merchant_enrich
+from txnrisk.operators.features import merchant_enrich
 from txnrisk.operators.rules import (
     DEFAULT_AMOUNT_THRESHOLD,
     DEFAULT_MAX_DAILY_TXNS,
@@ -258,7 +258,6 @@ def stream_rule_alerts(
     alert_score: float = 0.5,
     max_files_per_trigger: int | None = None,
     max_batches: int | None = None,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
     file_glob: str | None = None,
 ) -> DataFrame:
     """Fraud alerts from the rules that need no account history.
@@ -275,7 +274,7 @@ def stream_rule_alerts(
 
     def enriched(new_rows: DataFrame) -> DataFrame:
         clean = clean_transactions(new_rows.select(*RAW_COLUMNS))
-        return merchant_enrich(clean, merchants, max_broadcast_rows)
+        return merchant_enrich(clean, merchants)
 
     def candidates(new_rows: DataFrame) -> DataFrame:
         flagged = enriched(new_rows).withColumns({r.name: r.flag() for r in static_rules})

@@ -26,22 +26,30 @@ from txnrisk.sources.storage import cut_lineage
 LANGUAGES = ("en", "de", "fr", "es")
 OTHER = "other"
 BUCKETS = 4096
+BACKGROUND, UNSEEN = 0.1, 1e-12
 # Neighbouring trigrams repeat each other's evidence: a text counts as one
 # independent trigram in four, and as no more than this many.
 TRIGRAM_SHARE, MOST_TRIGRAMS = 0.25, 60
 # Pages' worth of trust in a parent's language shares, and in label counts.
 PRIOR_ROWS = 20.0
-MIN_PROBABILITY = 0.5
+# A text is refused only if it is this unlikely to be in any known language.
+MIN_KNOWN_PROBABILITY = 0.1
 
 
 def trigram_buckets(text: str | None) -> np.ndarray:
-    """Hashed byte trigrams of the lower-cased text; none if it has no letter."""
+    """Hashed trigrams of letters and blanks (as bytes) of the lower-cased text.
+
+    Numbers, addresses and symbols say nothing about the language.  A text
+    without letters has none.
+    """
     text = text or ""
     data = np.frombuffer(text.lower().encode("utf-8", "replace"), np.uint8).astype(np.uint32)
     if len(data) < 3 or not any(map(str.isalpha, text)):
         return np.zeros(0, np.int64)
+    letter = (data >= 97) & (data <= 122) | (data == 32) | (data >= 128)
     mixed = (data[:-2] << 16 | data[1:-1] << 8 | data[2:]) * np.uint32(2654435761)
-    return (mixed >> np.uint32(20)).astype(np.int64)
+    spoken = letter[:-2] & letter[1:-1] & letter[2:]
+    return (mixed[spoken] >> np.uint32(20)).astype(np.int64)
 
 
 def trigram_model(texts: DataFrame, languages: Sequence[str]) -> np.ndarray:
@@ -63,11 +71,16 @@ def trigram_model(texts: DataFrame, languages: Sequence[str]) -> np.ndarray:
     declared = texts.where(F.col("declared").isin(*languages)).select("declared", "text")
     counted = declared.mapInPandas(count, "language long, bucket long, n long")
     sums = counted.groupBy("language", "bucket").agg(F.sum("n").alias("n"))
-    counts = np.full((BUCKETS, len(languages) + 1), 0.5)
+    counts = np.zeros((BUCKETS, len(languages) + 1))
     for language, bucket, n in sums.collect():  # at most one row per language and bucket
         counts[bucket, language] += n
-    counts[:, -1] = 1.0
-    return np.log(counts / counts.sum(axis=0))
+    # A share of the background keeps single odd trigrams from deciding.  A
+    # language that no text is declared as is never found.
+    shares = counts / np.maximum(counts.sum(axis=0), 1)
+    mixed = (1 - BACKGROUND) * shares + BACKGROUND / BUCKETS
+    mixed[:, counts.sum(axis=0) == 0] = UNSEEN
+    mixed[:, -1] = 1 / BUCKETS
+    return np.log(mixed)
 
 
 def _text_evidence(model: np.ndarray, text: Column) -> Column:
@@ -97,13 +110,13 @@ def _probabilities(logs: Column) -> Column:
 def identify_languages(
     rows: DataFrame,
     languages: Sequence[str] = LANGUAGES,
-    min_probability: float = MIN_PROBABILITY,
+    min_known_probability: float = MIN_KNOWN_PROBABILITY,
 ) -> DataFrame:
     """Language of each row of ``key``, ``text``, ``declared``, ``suffix`` and ``host``.
 
     Returns all columns but ``text``, with ``language``, its ``probability``,
-    ``text_language`` (by the text alone) and ``accepted``: one of
-    ``languages`` holds at least ``min_probability``.  A null text or one
+    ``text_language`` (by the text alone) and ``accepted``: ``languages``
+    together hold at least ``min_known_probability``.  A null text or one
     without letters has no language and is not accepted.  Null labels,
     suffixes and hosts count as values of their own.
     """
@@ -174,7 +187,7 @@ def identify_languages(
         F.array_max("fused").alias("probability"),
         best("shares").alias("text_language"),
     )
-    sure = (F.col("language") != OTHER) & (F.col("probability") >= min_probability)
+    known = F.get("fused", F.lit(len(languages))) <= 1 - min_known_probability
     return found.select(
         "key",
         "declared",
@@ -183,7 +196,7 @@ def identify_languages(
         "language",
         "probability",
         "text_language",
-        F.coalesce(sure, F.lit(False)).alias("accepted"),
+        F.coalesce(known, F.lit(False)).alias("accepted"),
     )
 
 

@@ -113,3 +113,13 @@ def test_widespread_lines_go_and_copies_stay(spark):
     assert kept.columns == table.columns and kept.where("n_chars != length(text)").count() == 0
     assert lines.without_widespread_lines(table.where("false")).count() == 0
     assert lines.widespread_lines(table.where("doc_id < 10")).select(F.max("n_sites")).first()[0] == 10
+
+
+def test_a_notice_longer_than_the_text_around_it_goes_but_copied_bodies_stay(spark):
+    notice = "this notice is longer than all that the page itself has to say " * 3
+    body = "first line of a copied story\nits second line\nits third line"
+    texts = [f"page {i}\n{notice}" for i in range(12)] + [body + f"\nedit {i % 3}" for i in range(12)]
+    table = docs(spark, texts, [f"s{i % 12}" for i in range(24)])
+    cleaned = {r.doc_id: r.text for r in lines.line_dedup_report(table).collect()}
+    assert [cleaned[i] for i in range(12)] == [f"page {i}" for i in range(12)]
+    assert [cleaned[i] for i in range(12, 24)] == texts[12:]

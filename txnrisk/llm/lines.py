@@ -2,10 +2,10 @@
 
 A HyperLogLog sketch per line counts the sites it appears on; sketches of
 partial groups merge in the aggregation.  A line clearly over the limit is
-boilerplate, one clearly under it is kept, and lines near it get an exact
-count.  A document that consists mostly of such lines is a copy of another
-document rather than a page with boilerplate around it; it keeps its lines and
-is left to near-duplicate removal.
+widespread, one clearly under it is kept, and lines near it get an exact
+count.  Boilerplate stands beside different texts; a line that mostly comes with
+the same other lines is the body of a copied document, which is left to
+near-duplicate removal.
 
 Only built-in Spark expressions are used.
 """
@@ -15,13 +15,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.operators.joins import join_per_key
 from txnrisk.sources.storage import cut_lineage
 
 MIN_SITES = 10
 # A sketch of 2^12 buckets is off by under 5 % in nearly all cases.
 SKETCH_LG_SIZE = 12
 NEAR = 0.2
-MAX_REMOVED_SHARE = 0.5
+# Different companions over documents with the line.  Frames of pages lie near one,
+# bodies of copies near zero, those of edited copies below a half.
+MIN_VARIETY = 0.5
 
 
 def _line_hash(line: Column) -> Column:
@@ -30,25 +33,47 @@ def _line_hash(line: Column) -> Column:
     return F.when(trimmed != "", F.xxhash64(trimmed))
 
 
+def _document_lines(docs: DataFrame, site_col: str, text_col: str) -> DataFrame:
+    """Each different line of each document, with its site and ``companion``.
+
+    The companion is the longest other line; a document of one line has none.
+    """
+    lines = F.transform(
+        F.split(F.col(text_col), "\n"),
+        lambda x: F.struct(F.length(F.trim(x)).alias("size"), _line_hash(x).alias("line")),
+    )
+    lines = F.array_distinct(F.filter(lines, lambda x: x["line"].isNotNull()))
+    longest = F.slice(F.sort_array(lines, asc=False), 1, 2)["line"]
+    first, second = F.get("longest", F.lit(0)), F.get("longest", F.lit(1))
+    return (
+        docs.select(
+            F.coalesce(F.concat(F.lit("="), F.col(site_col)), F.lit("")).alias("site"),
+            lines["line"].alias("lines"),
+            longest.alias("longest"),
+        )
+        .select("site", "longest", F.explode("lines").alias("line"))
+        .select("site", "line", F.when(F.col("line") == first, second).otherwise(first).alias("companion"))
+    )
+
+
 def widespread_lines(
     docs: DataFrame,
     site_col: str = "source",
     text_col: str = "text",
     min_sites: int = MIN_SITES,
+    min_variety: float = MIN_VARIETY,
 ) -> DataFrame:
-    """``line`` (hash) and ``n_sites`` of each line found on at least ``min_sites`` sites.
+    """``line`` (hash), ``n_sites`` and ``n_docs`` of the boilerplate of ``docs``.
 
-    ``n_sites`` is exact near the limit and estimated above.  A null site
-    counts as one site of its own.
+    Such a line is found on at least ``min_sites`` sites and has at least
+    ``min_variety`` different companions per document.  ``n_sites`` is exact
+    near the limit and estimated above.  A null site counts as one site of its own.
     """
-    hashes = F.transform(F.split(F.col(text_col), "\n"), _line_hash)
-    lines = docs.select(
-        F.coalesce(F.concat(F.lit("="), F.col(site_col)), F.lit("")).alias("site"),
-        F.explode(F.array_distinct(hashes)).alias("line"),
-    ).where(F.col("line").isNotNull())
+    lines = _document_lines(docs, site_col, text_col)
+    estimate = lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(c, SKETCH_LG_SIZE))
     spread = (
         lines.groupBy("line")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_LG_SIZE)).alias("n_sites"))
+        .agg(estimate("site").alias("n_sites"), F.count("*").alias("n_docs"))
         .where(F.col("n_sites") >= min_sites * (1 - NEAR))
     )
     spread = cut_lineage(spread, "line_spread")
@@ -56,10 +81,20 @@ def widespread_lines(
     exact = (
         lines.join(spread.where(~sure).select("line"), "line", "left_semi")
         .groupBy("line")
-        .agg(F.countDistinct("site").alias("n_sites"))
+        .agg(F.countDistinct("site").alias("n_sites"), F.count("*").alias("n_docs"))
         .where(F.col("n_sites") >= min_sites)
     )
-    return spread.where(sure).unionByName(exact)
+    spread = cut_lineage(spread.where(sure).unionByName(exact), "widespread_lines")
+    varied = (
+        lines.join(spread.select("line"), "line", "left_semi")
+        .groupBy("line")
+        .agg(estimate("companion").alias("companions"))
+    )
+    return (
+        spread.join(varied, "line")
+        .where(F.col("companions") >= F.col("n_docs") * min_variety)
+        .drop("companions")
+    )
 
 
 def remove_widespread_lines(
@@ -68,22 +103,25 @@ def remove_widespread_lines(
     site_col: str = "source",
     text_col: str = "text",
     min_sites: int = MIN_SITES,
-    max_removed_share: float = MAX_REMOVED_SHARE,
+    min_variety: float = MIN_VARIETY,
 ) -> DataFrame:
     """Every row of ``docs`` as struct ``doc``, with ``text`` and ``n_removed``.
 
-    ``text`` is the document's text without its widespread lines; the other
-    lines stay as they are and in order.  ``n_removed`` counts removed lines.
-    A document whose widespread lines hold more than ``max_removed_share`` of
-    its characters keeps them all.  A null text stays null.
+    ``text`` is the document's text without its boilerplate lines (see
+    :func:`widespread_lines`); the other lines stay as they are and in order.
+    ``n_removed`` counts removed lines.  A document with no other line keeps
+    them all.  A null text stays null.
     """
-    spread = cut_lineage(widespread_lines(docs, site_col, text_col, min_sites), "spread_lines")
+    spread = cut_lineage(
+        widespread_lines(docs, site_col, text_col, min_sites, min_variety), "boilerplate_lines"
+    )
     key = F.coalesce(F.xxhash64(id_col), F.xxhash64(text_col))
     hashes = F.transform(F.split(F.col(text_col), "\n"), _line_hash)
     # Being widespread belongs to the line, so documents that share a key do no harm.
+    own = docs.select(key.alias("key"), F.explode(F.array_distinct(hashes)).alias("line"))
     found = (
-        docs.select(key.alias("key"), F.explode(F.array_distinct(hashes)).alias("line"))
-        .join(spread, "line")
+        join_per_key(own.where("line is not null"), spread, ["line"], "n_docs", spread_by="key")
+        .where("n_sites is not null")
         .groupBy("key")
         .agg(F.collect_set("line").alias("found"))
     )
@@ -91,16 +129,13 @@ def remove_widespread_lines(
     kept = F.filter(
         lines, lambda x: ~F.coalesce(F.array_contains("found", _line_hash(x)), F.lit(False))
     )
-    rest = F.array_join(kept, "\n")
-    ours = F.col("found").isNotNull() & (
-        F.length(rest) >= F.length("text") * (1 - max_removed_share)
-    )
+    ours = F.col("found").isNotNull() & F.exists(kept, lambda x: F.trim(x) != "")
     return (
         docs.select(key.alias("key"), F.struct("*").alias("doc"), F.col(text_col).alias("text"))
         .join(found, "key", "left")
         .select(
             "doc",
-            F.when(ours, rest).otherwise(F.col("text")).alias("text"),
+            F.when(ours, F.array_join(kept, "\n")).otherwise(F.col("text")).alias("text"),
             F.when(ours, F.size(lines) - F.size(kept)).otherwise(0).alias("n_removed"),
         )
     )

@@ -4,7 +4,16 @@ import pytest
 
 from compare import diff, duck_views
 from txnrisk import jobs
-from txnrisk.operators import cleaning, evaluation, features, profiles, quality, reports, rules
+from txnrisk.operators import (
+    cleaning,
+    evaluation,
+    features,
+    monitoring,
+    profiles,
+    quality,
+    reports,
+    rules,
+)
 from txnrisk.plans import layers
 from txnrisk.streaming import ingest
 
@@ -52,6 +61,11 @@ CASES = {
     "merchant_risk_profile": profiles.MERCHANT_RISK_PROFILE_SQL,
     "account_daily_activity": profiles.ACCOUNT_DAILY_ACTIVITY_SQL,
     "late_arrivals": profiles.LATE_ARRIVALS_SQL,
+    "merchant_daily_activity": monitoring.MERCHANT_DAILY_ACTIVITY_SQL,
+    "common_compromise_merchants": monitoring.COMMON_COMPROMISE_MERCHANTS_SQL,
+    "fraud_review_cases": monitoring.FRAUD_REVIEW_CASES_SQL,
+    "rolling_window_alerts": monitoring.ROLLING_WINDOW_ALERTS_SQL,
+    "bronze_load_report": monitoring.ARRIVAL_REPORT_SQL,
     "rule_precision_recall": evaluation.RULE_PRECISION_RECALL_SQL,
     "score_threshold_curve": evaluation.SCORE_THRESHOLD_CURVE_SQL,
     "gold_silver_reconciliation": evaluation.GOLD_SILVER_RECONCILIATION_SQL,
@@ -88,6 +102,11 @@ ODD_CASES = [
     "fraud_summary",
     "null_counts",
     "late_arrivals",
+    "merchant_daily_activity",
+    "common_compromise_merchants",
+    "fraud_review_cases",
+    "rolling_window_alerts",
+    "bronze_load_report",
     "stream_bronze_ingest",
 ]
 

@@ -345,6 +345,38 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.late_arrivals(_raw(spark, data_dir))
 
 
+# ---------------------------------------------------------------- monitoring
+
+
+def merchant_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merchant and day: rows, amount, labelled frauds and accounts."""
+    from txnrisk.operators import monitoring
+
+    return monitoring.merchant_daily_activity(_clean(spark, data_dir))
+
+
+def common_compromise_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each merchant's customers who were defrauded after buying there."""
+    from txnrisk.operators import monitoring
+    from txnrisk.sources.storage import cut_lineage
+
+    return monitoring.common_compromise_merchants(cut_lineage(_clean(spark, data_dir), "clean"))
+
+
+def fraud_review_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account-days with a suspicious transaction, for analysts to review."""
+    from txnrisk.operators import monitoring
+
+    return monitoring.fraud_review_cases(_scored(spark, data_dir), tables.read_accounts(spark, data_dir))
+
+
+def rolling_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions far above their account's seven-day average."""
+    from txnrisk.operators import monitoring
+
+    return monitoring.rolling_window_alerts(rules.score_transactions(_silver(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- sketches
 
 
@@ -513,6 +545,16 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze
 
 
+def bronze_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality figures of each day's arrivals, stored beside Bronze."""
+    from txnrisk.plans import stored
+    from txnrisk.sources import storage
+
+    root = storage.new_run_dir(spark, "layers")
+    stored.bronze_ingest(spark, tables.read_landed(spark, data_dir), f"{root}/bronze")
+    return stored.store_arrival_report(spark, f"{root}/bronze")
+
+
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver built from stored Bronze, stored with its quarantine, read back."""
     from txnrisk.plans import stored
@@ -554,6 +596,32 @@ def fraud_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def analysis_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud reports from stored Silver and Gold; Silver is then reorganised by account."""
+    from txnrisk.plans import analysis, stored
+    from txnrisk.sources import storage
+
+    root = storage.new_run_dir(spark, "layers")
+    stored.bronze_ingest(spark, tables.read_landed(spark, data_dir), f"{root}/bronze")
+    silver = f"{root}/silver/version=0"
+    stored.silver_build(spark, f"{root}/bronze", tables.read_merchants(spark, data_dir), silver)
+    stored.gold_build(spark, silver, f"{root}/gold")
+    return analysis.analysis_report_run(spark, f"{root}/silver", f"{root}/gold", f"{root}/reports")
+
+
+def arrival_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze, Silver and Gold brought up to date one month of arrivals at a time."""
+    from txnrisk.plans import refresh
+    from txnrisk.sources import storage
+
+    return refresh.arrival_month_refresh(
+        spark,
+        _raw(spark, data_dir),
+        tables.read_merchants(spark, data_dir),
+        storage.new_run_dir(spark, "monthly"),
+    )
+
+
 def bronze_upsert_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows merged into Bronze one arrival date at a time."""
     from txnrisk.plans import incremental

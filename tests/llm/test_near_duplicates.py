@@ -123,3 +123,11 @@ def test_a_notice_longer_than_the_text_around_it_goes_but_copied_bodies_stay(spa
     cleaned = {r.doc_id: r.text for r in lines.line_dedup_report(table).collect()}
     assert [cleaned[i] for i in range(12)] == [f"page {i}" for i in range(12)]
     assert [cleaned[i] for i in range(12, 24)] == texts[12:]
+
+
+def test_copies_of_one_page_do_not_shield_a_notice(spark):
+    texts = [f"what page {i} has to say\nShared notice" for i in range(12)]
+    texts += ["a page that many have copied\nShared notice"] * 30
+    table = docs(spark, texts, [f"s{i % 12}" for i in range(42)])
+    cleaned = lines.line_dedup_report(table).collect()
+    assert all(r.text == texts[r.doc_id].split("\n")[0] for r in cleaned)

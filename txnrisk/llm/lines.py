@@ -3,8 +3,8 @@
 A HyperLogLog sketch per line counts the sites it appears on; sketches of
 partial groups merge in the aggregation.  A line clearly over the limit is
 widespread, one clearly under it is kept, and lines near it get an exact
-count.  Boilerplate stands beside different texts; a line that mostly comes with
-the same other lines is the body of a copied document, which is left to
+count.  Boilerplate stands beside many different texts; a line that only comes
+with a few other ones is the body of a copied document, which is left to
 near-duplicate removal.
 
 Only built-in Spark expressions are used.
@@ -22,9 +22,6 @@ MIN_SITES = 10
 # A sketch of 2^12 buckets is off by under 5 % in nearly all cases.
 SKETCH_LG_SIZE = 12
 NEAR = 0.2
-# Different companions over documents with the line.  Frames of pages lie near one,
-# bodies of copies near zero, those of edited copies below a half.
-MIN_VARIETY = 0.5
 
 
 def _line_hash(line: Column) -> Column:
@@ -61,13 +58,13 @@ def widespread_lines(
     site_col: str = "source",
     text_col: str = "text",
     min_sites: int = MIN_SITES,
-    min_variety: float = MIN_VARIETY,
 ) -> DataFrame:
     """``line`` (hash), ``n_sites`` and ``n_docs`` of the boilerplate of ``docs``.
 
-    Such a line is found on at least ``min_sites`` sites and has at least
-    ``min_variety`` different companions per document.  ``n_sites`` is exact
-    near the limit and estimated above.  A null site counts as one site of its own.
+    Such a line is found on at least ``min_sites`` sites and beside at least as
+    many different companions, so more copies of a document never hide it.
+    ``n_sites`` is exact near the limit and estimated above.  A null site counts
+    as one site of its own.
     """
     lines = _document_lines(docs, site_col, text_col)
     estimate = lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(c, SKETCH_LG_SIZE))
@@ -92,7 +89,7 @@ def widespread_lines(
     )
     return (
         spread.join(varied, "line")
-        .where(F.col("companions") >= F.col("n_docs") * min_variety)
+        .where(F.round("companions") >= min_sites)
         .drop("companions")
     )
 
@@ -103,7 +100,6 @@ def remove_widespread_lines(
     site_col: str = "source",
     text_col: str = "text",
     min_sites: int = MIN_SITES,
-    min_variety: float = MIN_VARIETY,
 ) -> DataFrame:
     """Every row of ``docs`` as struct ``doc``, with ``text`` and ``n_removed``.
 
@@ -113,7 +109,7 @@ def remove_widespread_lines(
     them all.  A null text stays null.
     """
     spread = cut_lineage(
-        widespread_lines(docs, site_col, text_col, min_sites, min_variety), "boilerplate_lines"
+        widespread_lines(docs, site_col, text_col, min_sites), "boilerplate_lines"
     )
     key = F.coalesce(F.xxhash64(id_col), F.xxhash64(text_col))
     hashes = F.transform(F.split(F.col(text_col), "\n"), _line_hash)

@@ -131,3 +131,14 @@ def test_copies_of_one_page_do_not_shield_a_notice(spark):
     table = docs(spark, texts, [f"s{i % 12}" for i in range(42)])
     cleaned = lines.line_dedup_report(table).collect()
     assert all(r.text == texts[r.doc_id].split("\n")[0] for r in cleaned)
+
+
+def test_two_long_notices_go_but_a_story_with_a_line_of_each_site_stays(spark):
+    notices = ["all rights to this page are reserved " * 3, "we would like to hear from you " * 4]
+    texts = [f"{notices[0]}\npage {i}\n{notices[1]}" for i in range(12)]
+    story = "\n".join(f"part {k} of a story that many sites have printed" for k in range(4))
+    texts += [f"{story}\nprinted by site {i}" for i in range(12)]
+    table = docs(spark, texts, [f"s{i % 12}" for i in range(24)])
+    cleaned = {r.doc_id: r.text for r in lines.line_dedup_report(table).collect()}
+    assert [cleaned[i] for i in range(12)] == [f"page {i}" for i in range(12)]
+    assert [cleaned[i] for i in range(12, 24)] == texts[12:]

@@ -3,8 +3,8 @@
 A HyperLogLog sketch per line counts the sites it appears on; sketches of
 partial groups merge in the aggregation.  A line clearly over the limit is
 widespread, one clearly under it is kept, and lines near it get an exact
-count.  Boilerplate stands beside many different texts; a line that only comes
-with a few other ones is the body of a copied document, which is left to
+count.  Boilerplate stands beside many different texts; a line that always comes
+with the same text is the body of a copied document, which is left to
 near-duplicate removal.
 
 Only built-in Spark expressions are used.
@@ -22,6 +22,9 @@ MIN_SITES = 10
 # A sketch of 2^12 buckets is off by under 5 % in nearly all cases.
 SKETCH_LG_SIZE = 12
 NEAR = 0.2
+# Own lines per shared line from which a page counts as a text of its own with notices
+# around it, and not as a copy with an edit.
+MIN_OWN = 0.5
 
 
 def _line_hash(line: Column) -> Column:
@@ -31,26 +34,43 @@ def _line_hash(line: Column) -> Column:
 
 
 def _document_lines(docs: DataFrame, site_col: str, text_col: str) -> DataFrame:
-    """Each different line of each document, with its site and ``companion``.
+    """Each different line of each document, with its site and the document's ``page``.
 
-    The companion is the longest other line; a document of one line has none.
+    Copies of a text on one site are one page.
     """
-    lines = F.transform(
-        F.split(F.col(text_col), "\n"),
-        lambda x: F.struct(F.length(F.trim(x)).alias("size"), _line_hash(x).alias("line")),
-    )
-    lines = F.array_distinct(F.filter(lines, lambda x: x["line"].isNotNull()))
-    longest = F.slice(F.sort_array(lines, asc=False), 1, 2)["line"]
-    first, second = F.get("longest", F.lit(0)), F.get("longest", F.lit(1))
-    return (
-        docs.select(
-            F.coalesce(F.concat(F.lit("="), F.col(site_col)), F.lit("")).alias("site"),
-            lines["line"].alias("lines"),
-            longest.alias("longest"),
+    site = F.coalesce(F.concat(F.lit("="), F.col(site_col)), F.lit(""))
+    hashes = F.transform(F.split(F.col(text_col), "\n"), _line_hash)
+    return docs.select(
+        site.alias("site"),
+        F.xxhash64(site, F.col(text_col)).alias("page"),
+        F.explode(F.array_distinct(hashes)).alias("line"),
+    ).where("line is not null")
+
+
+def _line_contexts(lines: DataFrame, spread: DataFrame) -> DataFrame:
+    """``line`` and ``context`` for each line of ``spread`` on each page.
+
+    The context is one of the page's own lines, which are not in ``spread``.  A
+    page with few own lines may be an edited copy.  Its context is the rarest
+    line that it shares, which the other copies have too.
+    """
+    rarity = F.shiftleft("n_docs", 32).bitwiseOR(F.col("line").bitwiseAND(F.lit(0xFFFFFFFF)))
+    known = spread.select("line", "n_docs", rarity.alias("shared"))
+    pages = (
+        join_per_key(lines, known, ["line"], "n_docs", spread_by="page")
+        .groupBy("page")
+        .agg(
+            F.min(F.when(F.col("shared").isNull(), F.col("line"))).alias("own"),
+            F.min("shared").alias("rarest"),
+            F.count_if(F.col("shared").isNull()).alias("n_own"),
+            F.count("shared").alias("n_shared"),
+            F.collect_set(F.when(F.col("shared").isNotNull(), F.col("line"))).alias("lines"),
         )
-        .select("site", "longest", F.explode("lines").alias("line"))
-        .select("site", "line", F.when(F.col("line") == first, second).otherwise(first).alias("companion"))
+        .where("n_shared > 0")
     )
+    varied = F.col("n_own") >= F.col("n_shared") * MIN_OWN
+    context = F.when(varied, F.col("own")).otherwise(F.col("rarest"))
+    return pages.select(F.explode("lines").alias("line"), context.alias("context"))
 
 
 def widespread_lines(
@@ -62,11 +82,11 @@ def widespread_lines(
     """``line`` (hash), ``n_sites`` and ``n_docs`` of the boilerplate of ``docs``.
 
     Such a line is found on at least ``min_sites`` sites and beside at least as
-    many different companions, so more copies of a document never hide it.
+    many different contexts, so more copies of a document never hide it.
     ``n_sites`` is exact near the limit and estimated above.  A null site counts
     as one site of its own.
     """
-    lines = _document_lines(docs, site_col, text_col)
+    lines = cut_lineage(_document_lines(docs, site_col, text_col), "document_lines")
     estimate = lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(c, SKETCH_LG_SIZE))
     spread = (
         lines.groupBy("line")
@@ -82,16 +102,8 @@ def widespread_lines(
         .where(F.col("n_sites") >= min_sites)
     )
     spread = cut_lineage(spread.where(sure).unionByName(exact), "widespread_lines")
-    varied = (
-        lines.join(spread.select("line"), "line", "left_semi")
-        .groupBy("line")
-        .agg(estimate("companion").alias("companions"))
-    )
-    return (
-        spread.join(varied, "line")
-        .where(F.round("companions") >= min_sites)
-        .drop("companions")
-    )
+    varied = _line_contexts(lines, spread).groupBy("line").agg(estimate("context").alias("contexts"))
+    return spread.join(varied.where(F.round("contexts") >= min_sites), "line").drop("contexts")
 
 
 def remove_widespread_lines(

@@ -84,6 +84,20 @@ def test_votes_add_announced_data_only(spark):
     assert personal_data.personal_data_report(docs.where("false")).count() == 0
 
 
+# Made-up personal data for the test.
+@pytest.mark.parametrize(
+    "text,spans",
+    [
+        ("Mail: jane.doe (at) example (dot) org", "email:6:37"),
+        ("Please call 555-123-4567 today", "phone:12:24"),
+        ("ISBN 555-123-4567", ""),
+    ],
+)
+def test_loose_forms_need_no_sign_of_the_plain_ones(spark, text, spans):
+    docs = spark.createDataFrame([(i, text) for i in range(5)], "doc_id long, text string")
+    assert {r.spans for r in personal_data.personal_data_report(docs).collect()} == {spans}
+
+
 ENGLISH = "This is a plain text about the weather and what people think of it in the north."
 GERMAN = "Dies ist ein einfacher Text über das Wetter und was die Menschen im Norden denken."
 

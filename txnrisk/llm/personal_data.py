@@ -35,7 +35,7 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-# Without this text there is no match.
+# Without this text there is no match of the pattern.
 NEEDED = {"email": "@", "phone": "+"}
 # Looser proposals, by kind.
 PROPOSALS = {
@@ -72,8 +72,11 @@ RELIABILITY = {"form": (0.9, 0.6), "gazetteer": (0.8, 0.9), "announced": (0.6, 0
 PRIOR_PERSONAL = 0.2
 
 
-def _matches(text: Column, pattern: str, kind: str) -> Column:
-    """``start``, ``kind`` (place in KINDS), ``end``, ``value`` and ``before`` of each match."""
+def _matches(text: Column, pattern: str, kind: str, needed: str = "") -> Column:
+    """``start``, ``kind`` (place in KINDS), ``end``, ``value`` and ``before`` of each match.
+
+    A text without ``needed`` is not searched.
+    """
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.slice(F.split(text, pattern, -1), 1, F.size(values))
     pairs = F.arrays_zip(gaps.alias("gap"), values.alias("value"))
@@ -93,7 +96,7 @@ def _matches(text: Column, pattern: str, kind: str) -> Column:
     none = F.array().cast(f"array<{SPAN}>")
     start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
     found = F.aggregate(pairs, start, place, lambda seen: seen["spans"])
-    return F.when(text.contains(NEEDED.get(kind, "")), found).otherwise(none)
+    return F.when(text.contains(needed), found).otherwise(none)
 
 
 SPAN = "struct<start:int,kind:int,end:int,value:string,before:string>"
@@ -146,8 +149,8 @@ def _rated(spans: Column, kind: str, base: bool) -> Column:
     """Spans with their votes as bits and ``base``: reported whatever the votes say."""
 
     def rate(span: Column) -> Column:
-        # A name has no form of its own beyond its capitals.
-        formed = _well_formed(kind, span["value"]) if base else F.lit(kind != "name")
+        # The form of a looser proposal is its pattern.
+        formed = _well_formed(kind, span["value"]) if base else F.lit(True)
         bits = [F.when(v, 1 << i).otherwise(0) for i, v in enumerate(_votes(span, kind, formed))]
         return F.struct(
             span["start"].alias("start"),
@@ -163,7 +166,7 @@ def _rated(spans: Column, kind: str, base: bool) -> Column:
 def proposed_spans(text: Column) -> Column:
     """All matches of a text with their votes, by start and kind."""
     edge = r"(?<![A-Za-z0-9+-])(?:{})(?![A-Za-z0-9-])"
-    found = [_rated(_matches(text, p, k), k, True) for k, p in PATTERNS.items()]
+    found = [_rated(_matches(text, p, k, NEEDED.get(k, "")), k, True) for k, p in PATTERNS.items()]
     found += [_rated(_matches(text, edge.format(p), k), k, False) for k, p in PROPOSALS.items()]
     return F.array_sort(F.concat(*found))
 
@@ -265,8 +268,8 @@ def find_personal_data(
 
     def added(span: Column) -> Column:
         free = ~F.exists(base, lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
-        # A number that fails its own check stays out; only names have no form to check.
-        sound = (span["votes"] % 2 == 1) | (span["kind"] == KINDS.index("name"))
+        # A number that fails its own check stays out.
+        sound = span["votes"] % 2 == 1
         return (span["kind"] * 16 + span["votes"]).isin(*accepted) & sound & free
 
     kept = F.filter("spans", lambda s: s["base"] | added(s)) if accepted else base

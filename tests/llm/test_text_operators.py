@@ -91,9 +91,11 @@ def test_votes_add_announced_data_only(spark):
         ("Mail: jane.doe (at) example (dot) org", "email:6:37"),
         ("Please call 555-123-4567 today", "phone:12:24"),
         ("ISBN 555-123-4567", ""),
+        ("Contact John Smith", "name:8:18"),
+        ("We met Mr John Smith. New York is large.", "name:10:20"),
     ],
 )
-def test_loose_forms_need_no_sign_of_the_plain_ones(spark, text, spans):
+def test_loose_forms_are_found_in_any_text(spark, text, spans):
     docs = spark.createDataFrame([(i, text) for i in range(5)], "doc_id long, text string")
     assert {r.spans for r in personal_data.personal_data_report(docs).collect()} == {spans}
 

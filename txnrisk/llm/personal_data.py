@@ -43,7 +43,8 @@ PROPOSALS = {
     "phone": r"\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}",
     "identity": r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
     "account": r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?",
-    "name": r"[A-Z][a-z]{1,14} [A-Z][a-z]{1,19}",
+    # The second word is looked at but not used up, as it may begin the name itself.
+    "name": r"[A-Z][a-z]{1,14}(?=( [A-Z][a-z]{1,19})(?![A-Za-z0-9-]))",
 }
 KINDS = ("email", "ip", "card", "phone", "identity", "account", "name")
 FIRST_NAMES = (
@@ -75,26 +76,39 @@ PRIOR_PERSONAL = 0.2
 def _matches(text: Column, pattern: str, kind: str, needed: str = "") -> Column:
     """``start``, ``kind`` (place in KINDS), ``end``, ``value`` and ``before`` of each match.
 
-    A text without ``needed`` is not searched.
+    A text without ``needed`` is not searched.  Names may overlap.
     """
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.slice(F.split(text, pattern, -1), 1, F.size(values))
-    pairs = F.arrays_zip(gaps.alias("gap"), values.alias("value"))
+    pairs = [gaps.alias("gap"), values.alias("value")]
+    overlap = kind == "name"
+    if overlap:
+        pairs.append(F.regexp_extract_all(text, F.lit(pattern), F.lit(1)).alias("rest"))
 
     def place(seen: Column, pair: Column) -> Column:
         start = seen["at"] + F.length(pair["gap"])
         end = start + F.length(pair["value"])
+        value = F.concat(pair["value"], pair["rest"]) if overlap else pair["value"]
+        before = pair["gap"]
+        if overlap:  # the words of one run of capitals share what announces them
+            before = F.when(before == " ", F.concat(seen["before"], before)).otherwise(before)
         span = F.struct(
             start.alias("start"),
             F.lit(KINDS.index(kind)).alias("kind"),
-            end.alias("end"),
-            pair["value"].alias("value"),
-            F.substring(pair["gap"], -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"),
+            (start + F.length(value)).alias("end"),
+            value.alias("value"),
+            F.substring(before, -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"),
+        )
+        passed = F.substring(F.concat(before, pair["value"]), -CONTEXT_CHARS, CONTEXT_CHARS)
+        return F.struct(
+            end.alias("at"),
+            (passed if overlap else F.lit("")).alias("before"),
+            F.concat(seen["spans"], F.array(span)).alias("spans"),
         )
-        return F.struct(end.alias("at"), F.concat(seen["spans"], F.array(span)).alias("spans"))
 
     none = F.array().cast(f"array<{SPAN}>")
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+    pairs = F.arrays_zip(*pairs)
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), none.alias("spans"))
     found = F.aggregate(pairs, start, place, lambda seen: seen["spans"])
     return F.when(text.contains(needed), found).otherwise(none)
 

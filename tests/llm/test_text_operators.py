@@ -179,6 +179,16 @@ def test_main_text_of_pages(spark):
     assert all(r.n_chars == len(r.text) for r in found)
 
 
+@pytest.mark.parametrize("frame", ["layout with-sidebar", "layout sidebar-right", "page comments-open"])
+@pytest.mark.parametrize("tag", ["div", "article"])
+def test_a_frame_named_after_what_it_holds_is_not_hidden(frame, tag):
+    page = f"""<div class="{frame}"><{tag} class="post has-comments"><p>A story, told at some length.</p>
+    <p>It goes on for a while, and then it ends.</p><div class="comments"><p>Nice.</p></div></{tag}>
+    <div class="sidebar"><p>Other things.</p></div></div><div>Imprint</div>"""
+    story = "A story, told at some length.\nIt goes on for a while, and then it ends."
+    assert html_content.main_text(page) == story
+
+
 def test_url_rules_and_model(spark):
     urls = {
         "https://A.Example.ORG/es/1?x": ("a.example.org", "/es/1", "example.org/es/", "block"),

@@ -4,7 +4,8 @@ Text length, punctuation and linked text are summed per root-to-leaf tag path
 of a page.  Long, punctuated text marks content; the ratios are smoothed over
 neighbouring paths and fused into one score, and the paths above a threshold
 show where the article is.  Elements that pages name as menus, footers, notices,
-adverts, forms or comments never count.
+adverts, forms or comments do not count, unless nearly all text of the page is in
+one: then the name belongs to a frame around the article.
 """
 
 from __future__ import annotations
@@ -53,34 +54,53 @@ ARTICLE = {"article", "main"}
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
 WHITE = re.compile(r"\s+")
 WORDS = re.compile(r"[a-z]+")
+# Names that say what an element has or lacks, not what it is.
+HAS = re.compile(r"\b(?:has|with|no|without)[-_]+[a-z]+")
 # Share of the best path's score that marks content outside the article element.
 THRESHOLD = 0.25
+Block = tuple[tuple[str, ...], str, int]
+
+
+def _words(named: str) -> set[str]:
+    """The words that say what an element is."""
+    return set(WORDS.findall(HAS.sub(" ", named.lower())))
 
 
 class _Blocks(HTMLParser):
-    """Collects ``(path, text, linked characters)`` of the blocks that may be content."""
+    """Collects ``(path, text, linked characters)`` of the blocks that may be content.
+
+    ``beside`` has for each block the elements around it, outermost first, that are
+    named as something beside the article.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # tag, name in the path, hidden
-        self.blocks: list[tuple[tuple[str, ...], str, int]] = []
+        # Tag, name in the path, hidden, numbers of the elements named as beside the article.
+        self.open: list[tuple[str, str, bool, tuple[int, ...]]] = []
+        self.blocks: list[Block] = []
+        self.beside: list[tuple[int, ...]] = []
+        self.n_beside = 0
         self.parts: list[str] = []
         self.links = self.linked = 0
 
     def end_block(self) -> None:
         text = WHITE.sub(" ", "".join(self.parts)).strip()
         if text:
-            self.blocks.append((tuple(name for _, name, _ in self.open), text, self.linked))
+            self.blocks.append((tuple(name for _, name, *_ in self.open), text, self.linked))
+            self.beside.append(self.open[-1][3] if self.open else ())
         self.parts, self.linked = [], 0
 
-    def is_hidden(self, tag: str, named: str) -> bool:
-        words = set(WORDS.findall(named.lower()))
-        in_article = tag in ARTICLE or any(t in ARTICLE for t, _, _ in self.open)
+    def in_article(self, tag: str) -> bool:
+        return tag in ARTICLE or any(t in ARTICLE for t, *_ in self.open)
+
+    def is_hidden(self, tag: str) -> bool:
+        return tag in HIDDEN or tag == "header" and not self.in_article(tag)
+
+    def is_beside(self, tag: str, named: str) -> bool:
         if tag in ("html", "body", "main"):
             return False
-        if tag in HIDDEN or words & BESIDE:
-            return True
-        return not in_article and (tag == "header" or bool(words & SITE_HEADER))
+        words = _words(named)
+        return bool(words & BESIDE or words & SITE_HEADER and not self.in_article(tag))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in INLINE or tag in VOID:
@@ -88,7 +108,7 @@ class _Blocks(HTMLParser):
             if tag in ("br", "hr", "img"):
                 self.parts.append(" ")
             named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-            if tag in VOID or tag == "a" or not set(WORDS.findall(named.lower())) & BESIDE:
+            if tag in VOID or tag == "a" or not _words(named) & BESIDE:
                 return
         self.end_block()
         self.links = 0
@@ -99,8 +119,12 @@ class _Blocks(HTMLParser):
             elif self.open[k][0] in LISTS or not ends:
                 break
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        hidden = bool(self.open) and self.open[-1][2] or self.is_hidden(tag, named)
-        self.open.append((tag, f"{tag}.{named}" if named else tag, hidden))
+        hidden, beside = self.open[-1][2:] if self.open else (False, ())
+        hidden = hidden or self.is_hidden(tag)
+        if not hidden and self.is_beside(tag, named):
+            self.n_beside += 1
+            beside = (*beside, self.n_beside)
+        self.open.append((tag, f"{tag}.{named}" if named else tag, hidden, beside))
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -117,7 +141,33 @@ class _Blocks(HTMLParser):
             self.linked += len(data.strip()) if self.links else 0
 
 
-def path_scores(blocks: list[tuple[tuple[str, ...], str, int]]) -> dict[tuple[str, ...], float]:
+def _without_beside(blocks: list[Block], beside: list[tuple[int, ...]]) -> list[Block]:
+    """The blocks outside elements that are named as beside the article.
+
+    A name is overruled where its element has nearly all unlinked text of the page and
+    no article element is left outside.
+    """
+    frames: set[int] = set()
+    while True:
+        kept, left = [], 0
+        inside: dict[int, int] = defaultdict(int)
+        for block, around in zip(blocks, beside):
+            size = max(0, len(block[1]) - 2 * block[2])
+            outermost = next((k for k in around if k not in frames), None)
+            if outermost is None:
+                kept.append(block)
+                left += size
+            else:
+                inside[outermost] += size
+        if not inside or any(n.split(".")[0] in ARTICLE for path, *_ in kept for n in path):
+            return kept
+        largest = max(inside, key=inside.__getitem__)
+        if left >= THRESHOLD * inside[largest]:
+            return kept
+        frames.add(largest)
+
+
+def path_scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:
     """Fused ratio of each path: smoothed text length times smoothed punctuation, per block."""
     sums: dict[tuple[str, ...], list[float]] = defaultdict(lambda: [0.0, 0.0, 0.0])
     for path, text, linked in blocks:
@@ -141,7 +191,7 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    blocks = parser.blocks
+    blocks = _without_beside(parser.blocks, parser.beside)
     if not blocks:
         return ""
     scores = path_scores(blocks)

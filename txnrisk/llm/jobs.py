@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from txnrisk.llm import (
     decontamination,
     html_content,
+    importance,
+    infilling,
     language,
     lines,
     mixing,
     personal_data,
     piecewise_hash,
     quality,
+    quality_rules,
     simhash,
     url_filter,
 )
@@ -82,3 +85,20 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data found in every document."""
     return personal_data.personal_data_report(_table(spark, data_dir, "documents"))
+
+
+def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of every document, and whether fixed rules and its language's usual make-up keep it."""
+    return quality_rules.judge_quality(_table(spark, data_dir, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of every document for a corpus like the benchmark, and the rank of those drawn."""
+    return importance.importance_sample(
+        _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")
+    )
+
+
+def infilling_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill-in-the-middle example of every document, as form, part lengths and digests."""
+    return infilling.infilling_report(_table(spark, data_dir, "documents"))

@@ -129,9 +129,9 @@ def common_words(docs: DataFrame, lang_col: str, text_col: str) -> DataFrame:
     return (
         texts.groupBy("language", "word")
         .agg(F.count("*").alias("texts"))
-        .withColumn("place", F.row_number().over(by_spread) - 1)
-        .where(F.col("place") < COMMON_WORDS)
-        .select("language", "word", "place")
+        .withColumn("place", F.row_number().over(by_spread))
+        .where(F.col("place") <= COMMON_WORDS)
+        .select("language", "word", (F.col("place") - 1).alias("place"))
     )
 
 

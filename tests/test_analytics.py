@@ -2,7 +2,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from txnrisk.operators import cleaning, models, network, sketches
+from txnrisk.operators import cleaning, models, network, quality, reports, sketches
 from txnrisk.plans import layers
 from txnrisk.operators.rules import score_transactions
 from txnrisk.sources import synth, tables
@@ -85,3 +85,24 @@ def test_generator_is_deterministic_and_seeded(spark):
     rate = clean.where("is_fraud = 1").count() / 5000
     assert 0.001 < rate < 0.1
     assert clean.agg(F.min("amount")).first()[0] > 0
+
+
+def test_histogram_profile_and_lookup_equal_plain_counts(spark):
+    values = [0.1 * k for k in range(101)] + [10.0, 3.3, None, float("nan")]
+    rows = [(f"A{i % 3}", "x" if i % 2 else None, v) for i, v in enumerate(values)]
+    table = spark.createDataFrame(rows, "account_id string, kind string, amount double")
+    low, width = 0.0, 1.0
+    want = {}
+    for _, kind, v in rows:
+        if v is not None and v == v:
+            place = max(b for b in range(1, 11) if b == 1 or v >= low + (b - 1) * width)
+            want[kind, place] = want.get((kind, place), 0) + 1
+    found = reports.value_histogram(table, nbins=10, group_col="kind").collect()
+    assert {(r.grp, r.bin): r["count"] for r in found} == want
+    assert [tuple(r) for r in quality.table_profile(table).orderBy("position").collect()] == [
+        (1, "account_id", "string", len(rows), 3),
+        (2, "kind", "string", len(rows), 3),
+        (3, "amount", "double", len(rows), 3),
+    ]
+    assert reports.account_lookup(table, "A1").first().txn_count == sum(r[0] == "A1" for r in rows)
+    assert reports.account_lookup(table, "none").first().txn_count == 0

@@ -148,3 +148,14 @@ def test_equal_amounts_have_zscore_zero(spark):
     )
     assert features.amount_zscore(rows).where("amount_zscore != 0").count() == 0
     assert features.account_amount_stats(rows).where("account_std_amount != 0").count() == 0
+
+
+def test_equal_amounts_have_rolling_deviation_zero(spark):
+    # made-up: large equal amounts, and large amounts that differ by a cent
+    rows = [{"transaction_id": f"e{i}", "account_id": "E", "amount": "999999.99"} for i in range(700)]
+    rows += [
+        {"transaction_id": f"c{i}", "account_id": "C", "amount": ["999999.98", "999999.99"][i % 2]}
+        for i in range(4)
+    ]
+    out = features.rolling_account_stats(_clean(spark, rows)).select("account_id", "rolling_std_amount")
+    assert sorted(map(tuple, out.distinct().collect())) == [("C", 0.01), ("E", 0.0)]

@@ -5,6 +5,7 @@ import pytest
 from compare import diff, duck_views
 from txnrisk import jobs
 from txnrisk.operators import (
+    arrival,
     cleaning,
     evaluation,
     features,
@@ -14,7 +15,7 @@ from txnrisk.operators import (
     reports,
     rules,
 )
-from txnrisk.plans import layers
+from txnrisk.plans import dashboard, layers
 from txnrisk.streaming import ingest
 
 CASES = {
@@ -66,6 +67,10 @@ CASES = {
     "fraud_review_cases": monitoring.FRAUD_REVIEW_CASES_SQL,
     "rolling_window_alerts": monitoring.ROLLING_WINDOW_ALERTS_SQL,
     "bronze_load_report": monitoring.ARRIVAL_REPORT_SQL,
+    "merchant_master_audit": monitoring.MERCHANT_MASTER_AUDIT_SQL,
+    "features_at_arrival": arrival.FEATURES_AT_ARRIVAL_SQL,
+    "rule_threshold_backtest": evaluation.RULE_THRESHOLD_BACKTEST_SQL,
+    "dashboard_refresh": dashboard.FIGURES_SQL,
     "rule_precision_recall": evaluation.RULE_PRECISION_RECALL_SQL,
     "score_threshold_curve": evaluation.SCORE_THRESHOLD_CURVE_SQL,
     "gold_silver_reconciliation": evaluation.GOLD_SILVER_RECONCILIATION_SQL,
@@ -91,6 +96,9 @@ ORDERED = {"gold_detail_ranked", "preview_rows", "top_risk_category_months", "to
 # Jobs whose results depend most on NULLs, repeated rows and repeated keys;
 # they are also compared on the table copy that is full of them.
 ODD_CASES = [
+    "merchant_master_audit",
+    "features_at_arrival",
+    "rule_threshold_backtest",
     "dedup_transactions",
     "normalize_types",
     "clean_transactions",

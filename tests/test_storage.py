@@ -194,3 +194,38 @@ def test_batch_run_adds_a_version_for_new_data(spark, scratch_dir, small_dir):
     assert snapshots.versions(spark, f"{root}/gold") == [0, 1]
     assert second.agg(F.sum("total_transactions")).first()[0] > sum(r.total_transactions for r in first)
     assert sum(n.endswith("_quarantine") for n in list_children(spark, f"{root}/silver")) == 2
+
+
+def test_a_large_month_is_spread_over_files(spark, scratch_dir):
+    rows = raw_frame(spark, [{"transaction_id": f"t{i}"} for i in range(100)])
+    bronze = layers.bronze_rows(rows)
+    stored_layers.bronze_write(bronze, f"{scratch_dir}/bronze", max_records_per_file=30)
+    back = stored_layers.bronze_scan(spark, f"{scratch_dir}/bronze", row_id="place")
+    assert len(back.inputFiles()) >= 4 and all("year=2024/month=3" in f for f in back.inputFiles())
+    assert _same(back.drop("place"), bronze) and back.select("place").distinct().count() == 100
+
+
+def test_silver_and_quarantine_share_one_deduplication(spark, scratch_dir, small_dir):
+    raw = tables.read_txn_raw(spark, small_dir)
+    stored.bronze_ingest(spark, raw, f"{scratch_dir}/bronze")
+    silver = stored.silver_build(
+        spark, f"{scratch_dir}/bronze", tables.read_merchants(spark, small_dir), f"{scratch_dir}/silver", f"{scratch_dir}/q"
+    )
+    kept = silver.select("transaction_id").distinct().count()
+    quarantine = spark.read.parquet(f"{scratch_dir}/q")
+    assert kept + quarantine.count() == raw.count()
+    assert {r.reason for r in quarantine.select("reason").distinct().collect()} > {"duplicate", "bad_amount"}
+
+
+def test_changes_between_versions(spark, scratch_dir):
+    versions = [[("a", 1), (None, 2), ("b", None)], [("a", 1), (None, 3), ("b", 0)], [(None, 3), ("c", 5)]]
+    for rows in versions:
+        snapshots.publish(spark.createDataFrame(rows, "k string, v int"), f"{scratch_dir}/t")
+    found = snapshots.changes(spark, f"{scratch_dir}/t", ["k"], ["v"])
+    assert set(map(tuple, found.collect())) == {
+        (1, None, "changed", 2, 3),
+        (1, "b", "changed", None, 0),
+        (2, "a", "removed", 1, None),
+        (2, "b", "removed", 0, None),
+        (2, "c", "added", None, 5),
+    }

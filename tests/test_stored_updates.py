@@ -1,7 +1,10 @@
 """Reports from stored layers, and layers brought up to date month by month."""
 
 from compare import diff, duck_views
+from rows import raw_frame
 from txnrisk.operators import features, reports
+from txnrisk.operators.cleaning import clean_transactions
+from txnrisk.operators.monitoring import arrival_report
 from txnrisk.plans import analysis, refresh, stored
 from txnrisk.sources import layers, snapshots, tables
 
@@ -35,3 +38,20 @@ def test_reports_stay_equal_when_silver_is_reorganised(spark, small_dir, scratch
     hours = runs[1].where("report = 'hourly_fraud'").select("hour", "total_txns", "fraud_txns", "fraud_rate_pct")
     assert diff(hours, duck_views(small_dir), reports.HOURLY_FRAUD_SQL) is None
     assert layers.latest_layer(spark, silver).count() == layers.layer_scan(spark, f"{silver}/version=0").count()
+
+
+def test_rows_without_an_arrival_time_are_applied_last(spark, scratch_dir):
+    raw = raw_frame(spark, [{"transaction_id": "a"}, {"transaction_id": "a", "received_at": None, "amount": "7"}])
+    raw = raw.unionByName(raw_frame(spark, [{"transaction_id": "b", "received_at": None}]))
+    merchants = spark.createDataFrame(
+        [], "merchant_id string, merchant_name string, merchant_country string, merchant_risk_level string"
+    )
+    empty = refresh.arrival_month_refresh(spark, raw.where("false"), merchants, f"{scratch_dir}/none")
+    assert empty.count() == 0
+    gold = refresh.arrival_month_refresh(spark, raw, merchants, f"{scratch_dir}/layers")
+    assert [(r.total_transactions, r.avg_amount) for r in gold.collect()] == [(2, 10.0)]
+    report = arrival_report(raw, clean_transactions(raw)).collect()
+    assert sorted((str(r.arrival_date), r.row_count, r.kept_rows) for r in report) == [
+        ("2024-03-15", 1, 1),
+        ("None", 2, 1),
+    ]

@@ -23,6 +23,11 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_transactions(_raw(spark, data_dir))
 
 
+def _stored_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows stored once, for jobs that read them several times."""
+    return layers.clean_rows(_raw(spark, data_dir))
+
+
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.silver_rows(_raw(spark, data_dir), tables.read_merchants(spark, data_dir))
 
@@ -91,8 +96,10 @@ def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     from txnrisk.plans import stored
     from txnrisk.sources import storage
 
+    raw = _raw(spark, data_dir)
+    clean, rejected = cleaning.sort_out(raw)
     path = storage.new_run_dir(spark, "quarantine")
-    return stored.store_quarantine(_raw(spark, data_dir), _clean(spark, data_dir), path)
+    return stored.store_quarantine(rejected, raw.count(), clean.count(), path)
 
 
 def cleaning_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,17 +118,17 @@ def account_amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-transaction z-score of amount within its account."""
-    return features.amount_zscore(_clean(spark, data_dir))
+    return features.amount_zscore(_stored_clean(spark, data_dir))
 
 
 def rolling_account_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing seven-day statistics of each account's amounts."""
-    return features.rolling_account_stats(_clean(spark, data_dir))
+    return features.rolling_account_stats(_stored_clean(spark, data_dir))
 
 
 def merchant_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows with merchant name, country and risk level attached."""
-    enriched = features.merchant_enrich(_clean(spark, data_dir), tables.read_merchants(spark, data_dir))
+    enriched = features.merchant_enrich(_stored_clean(spark, data_dir), tables.read_merchants(spark, data_dir))
     return enriched.select(
         "transaction_id",
         "merchant_id",
@@ -144,14 +151,14 @@ def rule_high_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_high_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account z-score beyond 3 in either direction."""
     rule = rules.high_zscore_rule()
-    z = features.amount_zscore(_clean(spark, data_dir))
+    z = features.amount_zscore(_stored_clean(spark, data_dir))
     return z.select("transaction_id", "amount_zscore", rule.flag().alias(rule.name))
 
 
 def rule_high_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of an account-day with more than 20 rows."""
     rule = rules.high_frequency_rule()
-    counted = rules.with_daily_counts(_clean(spark, data_dir))
+    counted = rules.with_daily_counts(_stored_clean(spark, data_dir))
     return counted.select(
         "transaction_id",
         "account_id",
@@ -170,7 +177,7 @@ def rule_night(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_risky_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchants whose risk level is exactly 'high'."""
     rule = rules.risky_merchant_rule()
-    enriched = features.merchant_enrich(_clean(spark, data_dir), tables.read_merchants(spark, data_dir))
+    enriched = features.merchant_enrich(_stored_clean(spark, data_dir), tables.read_merchants(spark, data_dir))
     return enriched.select(
         "transaction_id", "merchant_id", "merchant_risk_level", rule.flag().alias(rule.name)
     )
@@ -204,12 +211,12 @@ def busy_account_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_foreign_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions outside the account's home country."""
-    return rules.rule_foreign_country(_clean(spark, data_dir), tables.read_accounts(spark, data_dir))
+    return rules.rule_foreign_country(_stored_clean(spark, data_dir), tables.read_accounts(spark, data_dir))
 
 
 def rule_travel_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases in two countries less than an hour apart."""
-    return rules.rule_travel_velocity(_clean(spark, data_dir))
+    return rules.rule_travel_velocity(_stored_clean(spark, data_dir))
 
 
 # ---------------------------------------------------------------- Gold and reports
@@ -358,9 +365,8 @@ def merchant_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def common_compromise_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each merchant's customers who were defrauded after buying there."""
     from txnrisk.operators import monitoring
-    from txnrisk.sources.storage import cut_lineage
 
-    return monitoring.common_compromise_merchants(cut_lineage(_clean(spark, data_dir), "clean"))
+    return monitoring.common_compromise_merchants(_stored_clean(spark, data_dir))
 
 
 def fraud_review_cases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -377,6 +383,20 @@ def rolling_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.rolling_window_alerts(rules.score_transactions(_silver(spark, data_dir)))
 
 
+def merchant_master_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchant ids registered several times or not at all, and their effect on Silver."""
+    from txnrisk.operators import monitoring
+
+    return monitoring.merchant_master_audit(_clean(spark, data_dir), tables.read_merchants(spark, data_dir))
+
+
+def features_at_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction beside what was known of its account when it arrived."""
+    from txnrisk.operators import arrival
+
+    return arrival.features_at_arrival(_clean(spark, data_dir))
+
+
 # ---------------------------------------------------------------- sketches
 
 
@@ -398,7 +418,7 @@ def approx_top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchants with at least 1% of clean transactions."""
     from txnrisk.operators import sketches
 
-    return sketches.approx_top_merchants(_clean(spark, data_dir))
+    return sketches.approx_top_merchants(_stored_clean(spark, data_dir))
 
 
 # ---------------------------------------------------------------- evaluation
@@ -411,6 +431,13 @@ def rule_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.rule_precision_recall(_scored(spark, data_dir))
 
 
+def rule_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts and caught frauds for every combination of rule thresholds."""
+    from txnrisk.operators import evaluation
+
+    return evaluation.rule_threshold_backtest(_to_score(spark, data_dir))
+
+
 def score_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall at every score value used as threshold."""
     from txnrisk.operators import evaluation
@@ -499,7 +526,7 @@ def layer_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     from txnrisk.sources import layers as stored, storage
 
     out = storage.new_run_dir(spark, "gold_layer")
-    gold = _gold(spark, data_dir)
+    gold = storage.cut_lineage(_gold(spark, data_dir), "gold_rows")
     stored.layer_overwrite(gold.where(gold["year"].isNull()), out)
     stored.layer_overwrite(gold, out)
     return stored.gold_scan(spark, out)
@@ -507,9 +534,9 @@ def layer_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver and Gold exposed as SQL views, with their row counts."""
-    from txnrisk.sources import layers as stored
+    from txnrisk.sources import layers as stored, storage
 
-    silver = _silver(spark, data_dir)
+    silver = storage.cut_lineage(_silver(spark, data_dir), "silver_rows")
     return stored.register_views(silver, layers.gold_rows(silver))
 
 
@@ -609,6 +636,16 @@ def analysis_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.analysis_report_run(spark, f"{root}/silver", f"{root}/gold", f"{root}/reports")
 
 
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All dashboard figures computed from stored Gold, stored, and read back."""
+    from txnrisk.plans import dashboard
+    from txnrisk.sources import snapshots, storage
+
+    root = storage.new_run_dir(spark, "dashboard")
+    snapshots.publish(_gold(spark, data_dir), f"{root}/gold", allow_empty=True)
+    return dashboard.dashboard_refresh(spark, f"{root}/gold", f"{root}/figures")
+
+
 def arrival_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze, Silver and Gold brought up to date one month of arrivals at a time."""
     from txnrisk.plans import refresh
@@ -702,7 +739,7 @@ def fraud_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts and merchants grouped into networks linked by fraud."""
     from txnrisk.operators import network
 
-    return network.fraud_network_components(_clean(spark, data_dir))
+    return network.fraud_network_components(_stored_clean(spark, data_dir))
 
 
 def fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

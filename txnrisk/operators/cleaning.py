@@ -155,52 +155,62 @@ def clean_transactions(
     columns: the typed raw columns, ``year``/``month`` of the event time,
     ``hour``, ``day_of_week``, ``is_weekend`` and ``is_night``.
     """
-    typed = valid_transactions(normalize_types(dedup_transactions(raw)), lower, upper)
-    dated = typed.withColumns(
-        {
-            "year": utc_year("transaction_timestamp"),
-            "month": utc_month("transaction_timestamp"),
-        }
-    )
-    return time_features(dated).select(*CLEAN_COLUMNS)
+    return _dated(valid_transactions(normalize_types(dedup_transactions(raw)), lower, upper))
 
 
-def rejected_rows(
-    raw: DataFrame, lower: float = DEFAULT_MIN_AMOUNT, upper: float = DEFAULT_MAX_AMOUNT
-) -> DataFrame:
-    """Every landed row that cleaning leaves out, with the first reason that applies.
+def _dated(typed: DataFrame) -> DataFrame:
+    parts = {"year": utc_year("transaction_timestamp"), "month": utc_month("transaction_timestamp")}
+    return time_features(typed.withColumns(parts)).select(*CLEAN_COLUMNS)
+
+
+def sort_out(
+    raw: DataFrame,
+    row_id: str | None = None,
+    lower: float = DEFAULT_MIN_AMOUNT,
+    upper: float = DEFAULT_MAX_AMOUNT,
+) -> tuple[DataFrame, DataFrame]:
+    """Clean rows, and every other landed row with the first reason that applies.
 
     Reasons, in order: ``null_transaction_id``, ``duplicate`` (not the
-    surviving copy of its id), ``null_account_id``, ``bad_amount``.  Kept
-    plus rejected rows equal the input rows.
+    surviving copy of its id), ``null_account_id``, ``bad_amount``.  Kept plus
+    rejected rows equal the input rows, which are deduplicated once for both.
 
-    Identical copies are told apart by a per-row id, and the survivor of each
-    transaction id (with the smallest such id among identical copies) comes
-    from one pre-aggregated ``min``; rows are then matched back on that unique
-    id, so no copy group is ever gathered in one place.
+    ``row_id`` names a column that tells identical copies apart and stays the
+    same whenever ``raw`` is read; without one, a numbered copy is stored.  The
+    survivor of each transaction id comes from one pre-aggregated ``min``; rows
+    are matched back on their own id, so no group of copies is ever gathered.
     """
-    # Stored, so that both uses below see the same numbers.
-    numbered = cut_lineage(raw.withColumn("_row_id", F.monotonically_increasing_id()), "numbered")
-    chosen = (
-        numbered.where(F.col("transaction_id").isNotNull())
+    if row_id is None:
+        row_id = "_row_id"
+        raw = cut_lineage(raw.withColumn(row_id, F.monotonically_increasing_id()), "numbered")
+    best = (
+        raw.where(F.col("transaction_id").isNotNull())
         .groupBy("transaction_id")
-        .agg(F.min(_survivor_order("_row_id")).alias("best"))
-        .select(F.col("best._row_id").alias("_row_id"), F.lit(True).alias("_survivor"))
+        .agg(F.min(_survivor_order(row_id)).alias("best"))
+        .select("transaction_id", "best.*")
+        .withColumnRenamed(row_id, "_survivor")
     )
-    amount = parse_amount_text("amount")
-    flagged = numbered.join(chosen, "_row_id", "left")
-    reason = (
-        F.when(F.col("transaction_id").isNull(), F.lit("null_transaction_id"))
-        .when(F.col("_survivor").isNull(), F.lit("duplicate"))
-        .when(F.col("account_id").isNull(), F.lit("null_account_id"))
-        .when(~valid_amount(amount, lower, upper), F.lit("bad_amount"))
+    reason = F.when(F.col("account_id").isNull(), "null_account_id").when(
+        ~valid_amount(parse_amount_text("amount"), lower, upper), "bad_amount"
     )
-    return (
-        flagged.select(
-            "transaction_id", "account_id", "amount", "received_at", reason.alias("reason")
-        )
-        .where(F.col("reason").isNotNull())
+    survivors = cut_lineage(best.withColumn("_reason", reason), "survivors")
+    clean = _dated(normalize_types(survivors.where("_reason IS NULL")))
+
+    known = survivors.select("_survivor", "_reason")
+    rejected = raw.join(known, F.col(row_id) == F.col("_survivor"), "left").where(
+        "_survivor IS NULL OR _reason IS NOT NULL"
     )
+    lost = F.when(F.col("transaction_id").isNull(), "null_transaction_id").otherwise("duplicate")
+    return clean, rejected.select(
+        "transaction_id", "account_id", "amount", "received_at", F.coalesce("_reason", lost).alias("reason")
+    )
+
+
+def rejected_rows(
+    raw: DataFrame, lower: float = DEFAULT_MIN_AMOUNT, upper: float = DEFAULT_MAX_AMOUNT
+) -> DataFrame:
+    """Every landed row that cleaning leaves out, with its reason (see :func:`sort_out`)."""
+    return sort_out(raw, None, lower, upper)[1]
 
 
 def cleaning_reconciliation(raw: DataFrame, clean: DataFrame) -> DataFrame:

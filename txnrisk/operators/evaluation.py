@@ -6,12 +6,25 @@ per-rule or per-score tables are reshaped afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.rounding import exact_decimal, round_decimal_half_up
 from txnrisk.operators.reports import FRAUD_SUMMARY_SQL
-from txnrisk.operators.rules import SCORED_SQL
+from txnrisk.operators.rules import (
+    SCORED_SQL,
+    high_amount_rule,
+    high_frequency_rule,
+    high_zscore_rule,
+    night_rule,
+    risky_merchant_rule,
+    score_expr,
+    with_daily_counts,
+)
 from txnrisk.operators.features import SILVER_SQL
 
 RULE_FLAGS = [
@@ -64,6 +77,77 @@ def rule_precision_recall(scored: DataFrame, alert_score: float = 0.5) -> DataFr
     )
 
 
+def _crossed(value: Column, limits: Sequence[float]) -> Column:
+    """How many of the ascending ``limits`` a value exceeds; none for a null."""
+    return reduce(add, [F.when(value > limit, 1).otherwise(0) for limit in limits], F.lit(0))
+
+
+def rule_threshold_backtest(
+    silver: DataFrame,
+    amount_thresholds: Sequence[float] = (500.0, 1000.0, 2000.0, 5000.0),
+    zscore_thresholds: Sequence[float] = (2.0, 2.5, 3.0, 4.0),
+    daily_limits: Sequence[int] = (5, 10, 20, 50),
+    alert_score: float = 0.5,
+) -> DataFrame:
+    """Alerts and caught frauds under every combination of the three thresholds.
+
+    Rows are read once: they are first counted by how many thresholds of each
+    list they exceed, and the combinations are scored on that small table.
+    """
+    limits = {
+        "amount": sorted({float(t) for t in amount_thresholds}),
+        "zscore": sorted({float(t) for t in zscore_thresholds}),
+        "daily": sorted({int(t) for t in daily_limits}),
+    }
+    measures = {
+        "amount": F.col("amount"),
+        "zscore": F.abs(F.col("amount_zscore")),
+        "daily": F.col("daily_txn_count"),
+    }
+    fraud = F.col("is_fraud") == 1
+    others = [night_rule(), risky_merchant_rule()]
+    cells = (
+        _labelled(with_daily_counts(silver))
+        .groupBy(
+            *[_crossed(measures[k], limits[k]).alias(k) for k in limits],
+            *[rule.flag().alias(rule.name) for rule in others],
+        )
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if(fraud).alias("frauds"),
+            F.sum(F.when(fraud, exact_decimal("amount"))).alias("fraud_amount"),
+        )
+    )
+    weighed = [high_amount_rule(), high_zscore_rule(), high_frequency_rule()]
+    for name, rule in zip(limits, weighed):
+        tried = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(t).alias("t")) for i, t in enumerate(limits[name])])
+        cells = cells.withColumn("_try", F.explode(tried)).withColumns(
+            {f"{name}_limit": F.col("_try.t"), rule.name: F.when(F.col(name) > F.col("_try.i"), 1).otherwise(0)}
+        )
+    alert = score_expr([*weighed, *others]) > alert_score
+    none = F.lit(0).cast("long")
+    found = cells.groupBy(
+        F.col("amount_limit").alias("amount_threshold"),
+        F.col("zscore_limit").alias("zscore_threshold"),
+        F.col("daily_limit").cast("int").alias("max_daily_txns"),
+    ).agg(
+        F.coalesce(F.sum(F.when(alert, F.col("rows"))), none).alias("alerts"),
+        F.coalesce(F.sum(F.when(alert, F.col("frauds"))), none).alias("caught"),
+        F.coalesce(F.sum(F.when(alert, F.col("fraud_amount"))), F.lit(0)).alias("_amount"),
+        F.sum("frauds").alias("_frauds"),
+    )
+    return found.select(
+        "amount_threshold",
+        "zscore_threshold",
+        "max_daily_txns",
+        "alerts",
+        "caught",
+        round_decimal_half_up("_amount", 2).alias("caught_amount"),
+        F.try_divide(F.col("caught").cast("double"), F.col("alerts")).alias("precision"),
+        F.try_divide(F.col("caught").cast("double"), F.col("_frauds")).alias("recall"),
+    )
+
+
 def score_threshold_curve(scored: DataFrame) -> DataFrame:
     """Precision and recall when alerting at each distinct score value.
 
@@ -197,3 +281,22 @@ SELECT silver_rows, gold_transactions, silver_fraud, gold_fraud,
   silver_rows = gold_transactions AND silver_fraud = gold_fraud AND abs(sc - gc) <= gr AS matches
 FROM a, b
 """
+
+_SCORE_SQL = """round((2500 * (CASE WHEN amount > a THEN 1 ELSE 0 END)
+  + 3000 * (CASE WHEN abs(amount_zscore) > z THEN 1 ELSE 0 END)
+  + 1500 * (CASE WHEN n > d THEN 1 ELSE 0 END) + 1000 * is_night
+  + 2000 * (CASE WHEN merchant_risk_level = 'high' THEN 1 ELSE 0 END)) / 10000.0, 4)"""
+RULE_THRESHOLD_BACKTEST_SQL = f"""
+WITH s AS (SELECT *, CASE WHEN transaction_date IS NOT NULL THEN
+    count(*) OVER (PARTITION BY account_id, transaction_date) END AS n FROM ({SILVER_SQL})),
+tried AS (SELECT * FROM unnest([500.0, 1000.0, 2000.0, 5000.0]) a(a), unnest([2.0, 2.5, 3.0, 4.0]) z(z),
+  unnest([5, 10, 20, 50]) d(d)),
+scored AS (SELECT a, z, d, is_fraud, amount, {_SCORE_SQL} > 0.5 AS alert FROM s, tried WHERE is_fraud IN (0, 1))
+SELECT CAST(a AS DOUBLE) AS amount_threshold, CAST(z AS DOUBLE) AS zscore_threshold, d AS max_daily_txns,
+  count(*) FILTER (alert) AS alerts, count(*) FILTER (alert AND is_fraud = 1) AS caught,
+  CAST(round(coalesce(sum(CAST(amount AS DECIMAL(18, 6))) FILTER (alert AND is_fraud = 1), 0), 2) AS DOUBLE)
+    AS caught_amount,
+  count(*) FILTER (alert AND is_fraud = 1) / nullif(count(*) FILTER (alert), 0) AS precision,
+  count(*) FILTER (alert AND is_fraud = 1) / nullif(count(*) FILTER (is_fraud = 1), 0) AS recall
+FROM scored GROUP BY a, z, d
+"""

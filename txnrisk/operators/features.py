@@ -83,10 +83,28 @@ def amount_zscore(clean: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
+def millionths(amount: Column, digits: int) -> Column:
+    """An exact amount as a whole number of millionths."""
+    return (amount.cast(f"decimal({digits + 1},6)") * F.lit(1_000_000)).cast(f"decimal({digits},0)")
+
+
+def sample_deviation(n: Column, s: Column, q: Column) -> Column:
+    """Sample deviation from a count, a sum and a sum of squares in millionths.
+
+    Squares are taken about the whole number next to the mean before anything
+    is rounded, so equal amounts of any size give exactly 0.
+    """
+    total, count = millionths(s, 25), n.cast("decimal(14,0)")
+    middle = F.call_function("div", total, count).cast("decimal(13,0)")
+    rest = (total - middle * count).cast("double")
+    about = (q - (total + total - middle * count) * middle).cast("double")
+    return F.sqrt(F.greatest(about - rest * rest / n, F.lit(0.0)) / (n - 1)) / F.lit(1e6)
+
+
 def _per_second(clean: DataFrame) -> DataFrame:
-    """Row count, exact sums of amounts and of their squares, and maximum per
-    account and event second (NULL second is its own group)."""
-    exact = F.col("amount").try_cast("decimal(16,6)")
+    """Row count, exact sum of amounts, exact sum of their squares in millionths, and
+    maximum per account and event second (NULL second is its own group)."""
+    units = millionths(exact_decimal("amount"), 13)
     return (
         clean.select(
             "account_id", epoch_seconds("transaction_timestamp").alias("t"), "amount"
@@ -95,7 +113,7 @@ def _per_second(clean: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.sum(exact_decimal("amount")).alias("s"),
-            F.sum(exact * exact).alias("q"),
+            F.sum(units * units).alias("q"),
             F.max("amount").alias("mx"),
         )
     )
@@ -197,8 +215,8 @@ def with_rolling_stats(clean: DataFrame, window_days: int = DEFAULT_WINDOW_DAYS)
         timed = seconds.where(F.col("t").isNotNull())
         framed = _frame_sums(timed, window_days * SECONDS_PER_DAY, window_days)
         frames = framed.unionByName(seconds.where(F.col("t").isNull()))
-    n, s, q = F.col("n"), F.col("s").cast("double"), F.col("q").cast("double")
-    deviation = F.sqrt(F.greatest(q - s * s / n, F.lit(0.0)) / (n - 1))
+    n = F.col("n")
+    deviation = sample_deviation(n, F.col("s"), F.col("q"))
     stats = frames.select(
         "account_id",
         F.col("t").alias("_t"),

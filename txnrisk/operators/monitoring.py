@@ -142,8 +142,52 @@ def arrival_report(raw: DataFrame, clean: DataFrame) -> DataFrame:
         "other_label_rows": ~F.coalesce(label.isin(0, 1), F.lit(False)),
     }
     landed = raw.groupBy(day).agg(*[F.count_if(c).alias(name) for name, c in counts.items()])
-    kept = clean.groupBy(day).agg(F.count(F.lit(1)).alias("kept_rows"))
-    return landed.join(kept, "arrival_date", "left").fillna(0, ["kept_rows"])
+    kept = clean.groupBy(day.alias("_kept_date")).agg(F.count(F.lit(1)).alias("kept_rows"))
+    same_day = F.col("arrival_date").eqNullSafe(F.col("_kept_date"))
+    return landed.join(kept, same_day, "left").drop("_kept_date").fillna(0, ["kept_rows"])
+
+
+def merchant_master_audit(clean: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Merchant ids that are registered several times or not at all, and what that does to Silver.
+
+    An id with k entries turns each of its transactions into k Silver rows.
+    Both tables are first reduced to one row per id.
+    """
+    entry, risk = F.struct(*sorted(merchants.columns)), F.struct("merchant_risk_level")
+    master = (
+        merchants.where(F.col("merchant_id").isNotNull())
+        .groupBy("merchant_id")
+        .agg(
+            F.count("*").alias("master_rows"),
+            (F.min(entry) != F.max(entry)).alias("_conflict"),
+            (F.min(risk) != F.max(risk)).alias("risk_differs"),
+        )
+    )
+    fraud_amount = F.when(F.col("is_fraud") == 1, exact_decimal("amount"))
+    bought = (
+        clean.where(F.col("merchant_id").isNotNull())
+        .groupBy("merchant_id")
+        .agg(F.count("*").alias("txn_count"), F.sum(fraud_amount).alias("_fraud_amount"))
+    )
+    zero = F.lit(0).cast("long")
+    rows = F.coalesce("master_rows", zero)
+    extra = F.greatest(rows - 1, zero)
+    problem = F.when(rows == 0, "unknown").when(F.col("_conflict"), "conflicting").otherwise("repeated")
+    return (
+        master.join(bought, "merchant_id", "full")
+        .where(rows != 1)
+        .select(
+            "merchant_id",
+            problem.alias("problem"),
+            rows.alias("master_rows"),
+            F.coalesce("risk_differs", F.lit(False)).alias("risk_differs"),
+            F.coalesce("txn_count", zero).alias("txn_count"),
+            (F.coalesce("txn_count", zero) * extra).alias("extra_rows"),
+            round_decimal_half_up(
+                F.coalesce("_fraud_amount", F.lit(0)) * extra.cast("decimal(10,0)"), 2
+            ).alias("extra_fraud_amount"),
+        )
+    )
 
 
 # Reference SQL (DuckDB, over views txn_raw, merchants and accounts).
@@ -216,3 +260,18 @@ kept AS (
 SELECT raw.*, fraud_rows, legit_rows, other_label_rows, coalesce(kept_rows, 0) AS kept_rows
 FROM raw JOIN labels USING (arrival_date) LEFT JOIN kept USING (arrival_date)
 """
+
+MERCHANT_MASTER_AUDIT_SQL = f"""
+WITH m AS (SELECT merchant_id, count(*) AS master_rows, count(DISTINCT merchants) AS entries,
+    count(DISTINCT coalesce('=' || merchant_risk_level, '')) > 1 AS risk_differs
+  FROM merchants WHERE merchant_id IS NOT NULL GROUP BY 1),
+t AS (SELECT merchant_id, count(*) AS n, coalesce(sum(a6) FILTER (WHERE is_fraud = 1), 0) AS f6
+  FROM ({_CLEAN_EXACT_SQL}) WHERE merchant_id IS NOT NULL GROUP BY 1),
+j AS (SELECT merchant_id, coalesce(master_rows, 0) AS k, entries, coalesce(risk_differs, false) AS differs,
+    coalesce(n, 0) AS n, coalesce(f6, 0) AS f6 FROM m FULL JOIN t USING (merchant_id))
+SELECT merchant_id,
+  CASE WHEN k = 0 THEN 'unknown' WHEN entries = 1 THEN 'repeated' ELSE 'conflicting' END AS problem,
+  k AS master_rows, differs AS risk_differs, n AS txn_count, n * greatest(k - 1, 0) AS extra_rows,
+  CAST((f6 * greatest(k - 1, 0) + 5000) // 10000 AS DOUBLE) / 100 AS extra_fraud_amount
+FROM j WHERE k != 1
+"""

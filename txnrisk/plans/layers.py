@@ -52,7 +52,7 @@ def bronze_rows(raw: DataFrame) -> DataFrame:
     return with_parts.select(*ordered, *[c for c in with_parts.columns if c not in ordered])
 
 
-def _clean_rows(raw: DataFrame) -> DataFrame:
+def clean_rows(raw: DataFrame) -> DataFrame:
     """Clean rows, stored once because several steps read them."""
     raw_cols = [c for c in raw.columns if c not in ("year", "month", "hour", "day_of_week")]
     return cut_lineage(clean_transactions(raw.select(*raw_cols)), "clean")
@@ -62,18 +62,25 @@ def silver_rows(
     raw: DataFrame, merchants: DataFrame, window_days: int = DEFAULT_WINDOW_DAYS
 ) -> DataFrame:
     """Silver rows from raw (or Bronze) transactions and the merchant table."""
-    featured = with_amount_zscore(with_rolling_stats(_clean_rows(raw), window_days))
+    return featured_rows(clean_rows(raw), merchants, window_days)
+
+
+def featured_rows(
+    clean: DataFrame, merchants: DataFrame, window_days: int = DEFAULT_WINDOW_DAYS
+) -> DataFrame:
+    """Silver rows from stored clean rows, which several steps read."""
+    featured = with_amount_zscore(with_rolling_stats(clean, window_days))
     return merchant_enrich(featured, merchants).select(*SILVER_COLUMNS)
 
 
 def merchant_rows(raw: DataFrame, merchants: DataFrame) -> DataFrame:
     """Silver without its account statistics, for reports that read none."""
-    return merchant_enrich(_clean_rows(raw), merchants)
+    return merchant_enrich(clean_rows(raw), merchants)
 
 
 def scoring_rows(raw: DataFrame, merchants: DataFrame) -> DataFrame:
     """Silver without its rolling statistics: what the fraud rules read."""
-    return merchant_enrich(with_amount_zscore(_clean_rows(raw)), merchants)
+    return merchant_enrich(with_amount_zscore(clean_rows(raw)), merchants)
 
 
 def gold_rows(

@@ -48,14 +48,22 @@ def write_partitioned(
     )
 
 
-def bronze_write(df: DataFrame, path: str) -> None:
+def bronze_write(
+    df: DataFrame, path: str, max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE
+) -> None:
     """Store Bronze rows partitioned by ``year`` and ``month``."""
-    write_partitioned(df, path, BRONZE_PARTITION_COLUMNS)
+    write_partitioned(df, path, BRONZE_PARTITION_COLUMNS, max_records_per_file)
+
 
+def bronze_scan(spark: SparkSession, path: str, row_id: str | None = None) -> DataFrame:
+    """Stored Bronze with the declared schema (partition columns as int).
 
-def bronze_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Stored Bronze with the declared schema (partition columns as int)."""
-    return spark.read.schema(BRONZE_SCHEMA).parquet(path).select(*BRONZE_SCHEMA.fieldNames())
+    ``row_id`` names an extra column with each row's place in the stored files,
+    which is the same at every read.
+    """
+    place = F.struct(F.xxhash64("_metadata.file_path"), "_metadata.row_index")
+    extra = [] if row_id is None else [place.alias(row_id)]
+    return spark.read.schema(BRONZE_SCHEMA).parquet(path).select(*BRONZE_SCHEMA.fieldNames(), *extra)
 
 
 def silver_write(df: DataFrame, path: str) -> None:

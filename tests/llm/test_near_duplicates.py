@@ -142,3 +142,38 @@ def test_two_long_notices_go_but_a_story_with_a_line_of_each_site_stays(spark):
     cleaned = {r.doc_id: r.text for r in lines.line_dedup_report(table).collect()}
     assert [cleaned[i] for i in range(12)] == [f"page {i}" for i in range(12)]
     assert [cleaned[i] for i in range(12, 24)] == texts[12:]
+
+
+def test_menus_go_from_pages_with_few_lines_of_their_own(spark):
+    """Menus of 8 to 30 lines around two own ones, against a plain count of sites and pages."""
+    rng = np.random.default_rng(5)
+    menus = {size: [f"entry {k} of {size}" for k in range(size)] for size in (8, 30)}
+    story = [f"part {k} of a story that many sites have printed, at some length" for k in range(10)]
+    texts, sites = [], []
+    for i in range(144):
+        site = i % 12
+        texts.append("\r\n".join([*menus[8 if site % 2 else 30], f"page {i}", f"what page {i} says"]))
+        sites.append(f"s{site}")
+        edited = list(story)
+        for k in rng.choice(10, 2, replace=False):
+            edited[k] += f" edit {i}"
+        texts.append("\n".join(edited))
+        sites.append(f"s{site}")
+    for i in range(120):  # the small menu on more sites
+        texts.append("\n".join([*menus[8], f"more {i}", f"yet more {i}"]))
+        sites.append(f"t{i % 12}")
+    texts += ["\n".join([*menus[30], f"last {i}", f"very last {i}"]) for i in range(120)]
+    sites += [f"u{i % 12}" for i in range(120)]
+    places = {}
+    for text, site in zip(texts, sites):
+        for line in text.splitlines():
+            places.setdefault(line, {}).setdefault(site, set()).add(text)
+    want = {
+        line
+        for line, found in places.items()
+        if "entry" in line and sum(len(pages) >= 3 for pages in found.values()) >= 10
+    }
+    assert len(want) == 38
+    for row in lines.line_dedup_report(docs(spark, texts, sites)).collect():
+        left = [line for line in texts[row.doc_id].splitlines() if line not in want]
+        assert row.text.splitlines() == left

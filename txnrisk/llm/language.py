@@ -200,15 +200,24 @@ def identify_languages(
     )
 
 
+# Scripts, styles, comments and tags.  What is never closed runs to the end of the page, so
+# that no part of it is searched twice.
+MARKUP = r"(?is)<(script|style)\b(?:.*?</\1\s*>|.*+)|<!--(?:.*?-->|.*+)|<[^<>]*+>"
+
+
 def page_languages(pages: DataFrame) -> DataFrame:
-    """Language of each web page from its text, ``lang`` attribute and address."""
+    """Language of each web page from its text, ``lang`` attribute and address.
+
+    A null page has no text and is judged by its address alone.  Repeated rows
+    stay repeated; other columns are ignored.
+    """
     html = F.col("html")
-    text = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", " ")
+    text = F.regexp_replace(html, MARKUP, " ")
     host = F.lower(F.regexp_extract("url", r"^[^:]*://([^/?#:]*)", 1))
     rows = pages.select(
         F.struct("page_id", "url").alias("key"),
         text.alias("text"),
-        F.lower(F.regexp_extract(html, r"(?i)<html\b[^>]*?\blang=[\"']?([a-z]{2})", 1)).alias(
+        F.lower(F.regexp_extract(html, r"(?i)<html\b[^<>]*?\blang=[\"']?([a-z]{2})", 1)).alias(
             "declared"
         ),
         F.substring_index(host, ".", -1).alias("suffix"),

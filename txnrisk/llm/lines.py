@@ -3,9 +3,9 @@
 A HyperLogLog sketch per line counts the sites it appears on; sketches of
 partial groups merge in the aggregation.  A line clearly over the limit is
 widespread, one clearly under it is kept, and lines near it get an exact
-count.  Boilerplate stands beside many different texts; a line that always comes
-with the same text is the body of a copied document, which is left to
-near-duplicate removal.
+count.  Boilerplate stands beside many different texts, or returns on page after
+page of each site, as menus do; a line that always comes with the same text is the
+body of a copied document, which is left to near-duplicate removal.
 
 Only built-in Spark expressions are used.
 """
@@ -25,11 +25,15 @@ NEAR = 0.2
 # Own lines per shared line from which a page counts as a text of its own with notices
 # around it, and not as a copy with an edit.
 MIN_OWN = 0.5
+# Pages of a site that must share a whole menu, and own lines that each must have beside
+# it.  Edited copies of a document share no such set, as each lacks the lines edited.
+MENU_PAGES, MENU_OWN = 3, 2
+BLANKS = " \t\r\f\v"
 
 
 def _line_hash(line: Column) -> Column:
     """Hash of a line without outer blanks; null for a blank line, which is never removed."""
-    trimmed = F.trim(line)
+    trimmed = F.btrim(line, F.lit(BLANKS))
     return F.when(trimmed != "", F.xxhash64(trimmed))
 
 
@@ -47,30 +51,52 @@ def _document_lines(docs: DataFrame, site_col: str, text_col: str) -> DataFrame:
     ).where("line is not null")
 
 
-def _line_contexts(lines: DataFrame, spread: DataFrame) -> DataFrame:
-    """``line`` and ``context`` for each line of ``spread`` on each page.
+def _sharing_pages(lines: DataFrame, spread: DataFrame) -> DataFrame:
+    """Pages with lines of ``spread``: those ``lines``, and what else the page has.
 
-    The context is one of the page's own lines, which are not in ``spread``.  A
-    page with few own lines may be an edited copy.  Its context is the rarest
-    line that it shares, which the other copies have too.
+    ``own`` is one of the page's other lines and ``n_own`` their number;
+    ``rarest`` is the shared line that the fewest documents have.
     """
     rarity = F.shiftleft("n_docs", 32).bitwiseOR(F.col("line").bitwiseAND(F.lit(0xFFFFFFFF)))
     known = spread.select("line", "n_docs", rarity.alias("shared"))
-    pages = (
+    is_shared = F.col("shared").isNotNull()
+    return (
         join_per_key(lines, known, ["line"], "n_docs", spread_by="page")
-        .groupBy("page")
+        .groupBy("site", "page")
         .agg(
-            F.min(F.when(F.col("shared").isNull(), F.col("line"))).alias("own"),
+            F.min(F.when(~is_shared, F.col("line"))).alias("own"),
             F.min("shared").alias("rarest"),
-            F.count_if(F.col("shared").isNull()).alias("n_own"),
-            F.count("shared").alias("n_shared"),
-            F.collect_set(F.when(F.col("shared").isNotNull(), F.col("line"))).alias("lines"),
+            (F.count_if(~is_shared) / F.count_if(is_shared)).alias("own_share"),
+            F.array_sort(F.collect_set(F.when(is_shared, F.col("line")))).alias("lines"),
+            F.size(F.collect_set(F.when(~is_shared, F.col("line")))).alias("n_own"),
         )
-        .where("n_shared > 0")
+        .where(F.size("lines") > 0)
+    )
+
+
+def _in_many_contexts(pages: DataFrame, min_sites: int) -> DataFrame:
+    """Lines that stand beside at least ``min_sites`` different contexts.
+
+    The context is one of the page's own lines.  A page with few own lines may be
+    an edited copy.  Its context is the rarest line that it shares, which the
+    other copies have too.
+    """
+    context = F.when(F.col("own_share") >= MIN_OWN, F.col("own")).otherwise(F.col("rarest"))
+    contexts = F.round(F.hll_sketch_estimate(F.hll_sketch_agg("context", SKETCH_LG_SIZE)))
+    found = pages.select(F.explode("lines").alias("line"), context.alias("context")).groupBy("line")
+    return found.agg(contexts.alias("contexts")).where(F.col("contexts") >= min_sites).select("line")
+
+
+def _in_menus(pages: DataFrame, min_sites: int) -> DataFrame:
+    """Lines in a set that whole pages of at least ``min_sites`` sites share beside different texts."""
+    menus = (
+        pages.where(F.col("n_own") >= MENU_OWN)
+        .groupBy("site", "lines")
+        .agg(F.countDistinct("own").alias("n_pages"))
+        .where(F.col("n_pages") >= MENU_PAGES)
     )
-    varied = F.col("n_own") >= F.col("n_shared") * MIN_OWN
-    context = F.when(varied, F.col("own")).otherwise(F.col("rarest"))
-    return pages.select(F.explode("lines").alias("line"), context.alias("context"))
+    found = menus.select("site", F.explode("lines").alias("line")).groupBy("line")
+    return found.agg(F.countDistinct("site").alias("n")).where(F.col("n") >= min_sites).select("line")
 
 
 def widespread_lines(
@@ -81,8 +107,9 @@ def widespread_lines(
 ) -> DataFrame:
     """``line`` (hash), ``n_sites`` and ``n_docs`` of the boilerplate of ``docs``.
 
-    Such a line is found on at least ``min_sites`` sites and beside at least as
-    many different contexts, so more copies of a document never hide it.
+    Such a line is found on at least ``min_sites`` sites, and either beside at
+    least as many different contexts or in menus of as many sites, so more copies of
+    a document never hide it.
     ``n_sites`` is exact near the limit and estimated above.  A null site counts
     as one site of its own.
     """
@@ -102,8 +129,9 @@ def widespread_lines(
         .where(F.col("n_sites") >= min_sites)
     )
     spread = cut_lineage(spread.where(sure).unionByName(exact), "widespread_lines")
-    varied = _line_contexts(lines, spread).groupBy("line").agg(estimate("context").alias("contexts"))
-    return spread.join(varied.where(F.round("contexts") >= min_sites), "line").drop("contexts")
+    pages = cut_lineage(_sharing_pages(lines, spread), "sharing_pages")
+    boilerplate = _in_many_contexts(pages, min_sites).union(_in_menus(pages, min_sites))
+    return spread.join(boilerplate.distinct(), "line")
 
 
 def remove_widespread_lines(
@@ -137,7 +165,7 @@ def remove_widespread_lines(
     kept = F.filter(
         lines, lambda x: ~F.coalesce(F.array_contains("found", _line_hash(x)), F.lit(False))
     )
-    ours = F.col("found").isNotNull() & F.exists(kept, lambda x: F.trim(x) != "")
+    ours = F.col("found").isNotNull() & F.exists(kept, lambda x: _line_hash(x).isNotNull())
     return (
         docs.select(key.alias("key"), F.struct("*").alias("doc"), F.col(text_col).alias("text"))
         .join(found, "key", "left")

@@ -1,5 +1,6 @@
 """Decontamination, personal data, language, quality, mixing, pages and URLs on small rows."""
 
+import hashlib
 import re
 
 import pytest
@@ -100,6 +101,51 @@ def test_loose_forms_are_found_in_any_text(spark, text, spans):
     assert {r.spans for r in personal_data.personal_data_report(docs).collect()} == {spans}
 
 
+def test_rare_finds_are_not_outvoted_by_common_phrases(spark):
+    # Made-up personal data for the test.
+    places = ["New York", "Great Britain", "Central Park", "North Sea"]
+    texts = [f"The {places[i % 4]} and {places[i % 3]} are large. Number {i}." for i in range(1000)]
+    texts += ["My name is John Smith."] * 10 + ["Mi nombre es José García."] * 10
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in personal_data.personal_data_report(docs).where("spans != ''").collect()}
+    assert found == {i: "name:11:21" if i < 1010 else "name:13:24" for i in range(1000, 1020)}
+
+
+def _plain_base_spans(text):
+    """Well-formed finds by the plain patterns."""
+    kinds = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+",
+        "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+    spans = []
+    for order, (kind, pattern) in enumerate(kinds.items()):
+        for match in re.finditer(pattern, text):
+            digits = [int(d) for d in re.sub("[^0-9]", "", match[0])]
+            doubled = [d * 2 - 9 * (d > 4) for d in digits[-2::-2]]
+            good = {
+                "email": True,
+                "ip": kind == "ip" and all(int(part) <= 255 for part in match[0].split(".")),
+                "card": 14 <= len(digits) <= 19 and (sum(digits[-1::-2]) + sum(doubled)) % 10 == 0,
+                "phone": 10 <= len(digits) <= 15,
+            }[kind]
+            if good:
+                spans.append((match.start(), order, f"{kind}:{match.start()}:{match.end()}"))
+    return ",".join(s for *_, s in sorted(spans))
+
+
+def test_base_digest_equals_plain_patterns(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text")
+    # Made-up personal data for the test; over a hundred finds in one text.
+    many = " ".join(f"u{i}@mail{i}.org +1 202 555 01{i % 90 + 10} 10.0.{i}.1 4111 1111 1111 1111," for i in range(150))
+    docs = docs.unionByName(spark.createDataFrame([(-1, many), (-2, None)], docs.schema))
+    digests = {r.doc_id: r.base_sha256 for r in personal_data.personal_data_report(docs).collect()}
+    for row in docs.collect():
+        want = hashlib.sha256(_plain_base_spans(row.text or "").encode()).hexdigest()
+        assert digests[row.doc_id] == want
+
+
 ENGLISH = "This is a plain text about the weather and what people think of it in the north."
 GERMAN = "Dies ist ein einfacher Text über das Wetter und was die Menschen im Norden denken."
 

@@ -6,8 +6,8 @@ national phone numbers, identity and bank account numbers, names.  Labelers vote
 on every proposal: is its form valid (regex), does it hold a known word or code
 (gazetteer), do the words before it announce it or speak against it (context).
 Expectation-maximisation estimates from the votes alone how reliable each
-labeler is and how likely each span is personal; a logistic regression trained
-on that decides.  Votes are counted over all spans of the corpus, so the
+labeler is on each kind of data and how likely each span is personal; a logistic
+regression trained on that decides.  Votes are counted over all spans of the corpus, so the
 estimates rest on a few hundred grouped rows at any size.
 
 Only built-in Spark expressions and Spark's own model training are used.
@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,14 +37,17 @@ PATTERNS = {
 }
 # Without this text there is no match of the pattern.
 NEEDED = {"email": "@", "phone": "+"}
+# Latin letters with and without accents.
+_CAPITALISED = "[A-Z\u00c0-\u00d6\u00d8-\u00de][a-z\u00df-\u00f6\u00f8-\u00ff]++"
+ACCENTS = "áàâäéèêëíïóôöúüñç", "aaaaeeeeiiooouunc"
 # Looser proposals, by kind.
 PROPOSALS = {
-    "email": r"[A-Za-z0-9._%+-]{1,64} ?[(\[]at[)\]] ?[A-Za-z0-9-]{1,64} ?[(\[]dot[)\]] ?[A-Za-z]{2,9}",
+    "email": rf"(?<!{_MAIL}){_MAIL}++ ?[(\[]at[)\]](?: ?[A-Za-z0-9-]++ ?[(\[]dot[)\]])++ ?[A-Za-z]++",
     "phone": r"\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}",
     "identity": r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
     "account": r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?",
     # The second word is looked at but not used up, as it may begin the name itself.
-    "name": r"[A-Z][a-z]{1,14}(?=( [A-Z][a-z]{1,19})(?![A-Za-z0-9-]))",
+    "name": f"{_CAPITALISED}(?=( {_CAPITALISED})(?![A-Za-z0-9-]))",
 }
 KINDS = ("email", "ip", "card", "phone", "identity", "account", "name")
 FIRST_NAMES = (
@@ -107,12 +110,30 @@ def _matches(text: Column, pattern: str, kind: str, needed: str = "") -> Column:
         )
 
     none = F.array().cast(f"array<{SPAN}>")
-    pairs = F.arrays_zip(*pairs)
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), none.alias("spans"))
-    found = F.aggregate(pairs, start, place, lambda seen: seen["spans"])
+    state = lambda at, before, spans: F.struct(at.alias("at"), before.alias("before"), spans.alias("spans"))
+
+    def place_slice(seen: Column, part: Column) -> Column:
+        # One more array is added for the slice, not one for each of its matches.
+        return F.aggregate(
+            part,
+            state(seen["at"], seen["before"], none),
+            place,
+            lambda p: state(p["at"], p["before"], F.concat(seen["spans"], F.array(p["spans"]))),
+        )
+
+    def sliced(whole: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(whole), F.lit(1)), F.lit(SLICE))
+        return F.transform(starts, lambda at: F.slice(whole, at, SLICE))
+
+    # Through an array of one, so that the text is searched once and not for every slice.
+    slices = F.transform(F.array(F.arrays_zip(*pairs)), sliced)[0]
+    nothing = state(F.lit(0), F.lit(""), F.array().cast(f"array<array<{SPAN}>>"))
+    found = F.flatten(F.aggregate(slices, nothing, place_slice, lambda seen: seen["spans"]))
     return F.when(text.contains(needed), found).otherwise(none)
 
 
+# Matches placed before their spans are added to the others; keeps long texts nearly linear.
+SLICE = 100
 SPAN = "struct<start:int,kind:int,end:int,value:string,before:string>"
 
 
@@ -154,7 +175,7 @@ def _votes(span: Column, kind: str, formed: Column) -> list[Column]:
         "phone": value.rlike(r"^(\+|\(?[2-9])"),
         "identity": ~value.rlike("^(000|666|9)"),
         "account": F.substring(value, 1, 2).isin(*ACCOUNT_COUNTRIES),
-        "name": F.substring_index(value, " ", 1).isin(*FIRST_NAMES),
+        "name": F.translate(F.substring_index(value, " ", 1), *ACCENTS).isin(*FIRST_NAMES),
     }[kind]
     return [formed, known, before.rlike(ANNOUNCES), ~before.rlike(SPEAKS_AGAINST)]
 
@@ -179,7 +200,7 @@ def _rated(spans: Column, kind: str, base: bool) -> Column:
 
 def proposed_spans(text: Column) -> Column:
     """All matches of a text with their votes, by start and kind."""
-    edge = r"(?<![A-Za-z0-9+-])(?:{})(?![A-Za-z0-9-])"
+    edge = r"(?<![A-Za-zÀ-ÿ0-9+-])(?:{})(?![A-Za-z0-9-])"
     found = [_rated(_matches(text, p, k, NEEDED.get(k, "")), k, True) for k, p in PATTERNS.items()]
     found += [_rated(_matches(text, edge.format(p), k), k, False) for k, p in PROPOSALS.items()]
     return F.array_sort(F.concat(*found))
@@ -221,11 +242,10 @@ def estimate_votes(counts: dict[int, int]) -> VoteModel:
     return model
 
 
-def _features(kind: Column, votes: Column) -> Column:
-    """Kind and votes as numbers for the span classifier."""
-    flags = [F.when(kind == k, 1.0).otherwise(0.0) for k in range(len(KINDS))]
-    bits = [F.when(votes.bitwiseAND(F.lit(1 << i)) > 0, 1.0).otherwise(0.0) for i in range(len(LABELERS))]
-    return F.array(*flags, *bits)
+def _features(kind: int, votes: int) -> list[float]:
+    """A span's kind, and each vote on that kind, as numbers for the span classifier."""
+    said = [1.0, *(float(votes >> i & 1) for i in range(len(LABELERS)))]
+    return [v if k == kind else 0.0 for k in range(len(KINDS)) for v in said]
 
 
 def train_span_classifier(spans: DataFrame) -> dict[tuple[int, int], float]:
@@ -234,33 +254,24 @@ def train_span_classifier(spans: DataFrame) -> dict[tuple[int, int], float]:
     ``spans`` has one row per proposed span.  They are counted by kind and
     votes: at most 7 x 16 rows, whatever the corpus.
     """
-    groups = spans.groupBy("kind", "votes").agg(F.count("*").alias("n"))
-    counted = [tuple(r) for r in groups.collect()]
-    if not counted:
+    counts: dict[int, dict[int, int]] = {}
+    for kind, votes, n in spans.groupBy("kind", "votes").count().collect():
+        counts.setdefault(kind, {})[votes] = n
+    if not counts:
         return {}
-    votes: dict[int, int] = {}
-    for _, v, n in counted:
-        votes[v] = votes.get(v, 0) + n
-    model = estimate_votes(votes)
-    chance = F.lit(0.0)
-    for v in votes:
-        chance = F.when(F.col("votes") == v, model.posterior(v)).otherwise(chance)
-    sides = F.array(
-        F.struct(F.lit(1.0).alias("label"), chance.alias("share")),
-        F.struct(F.lit(0.0).alias("label"), (1 - chance).alias("share")),
-    )
-    features = array_to_vector(_features(F.col("kind"), F.col("votes"))).alias("features")
-    groups = cut_lineage(groups, "span_votes")
-    train = groups.select("kind", "votes", "n", features, F.inline(sides)).withColumn(
-        "weight", F.col("n") * F.col("share")
-    )
-    fitted = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=50).fit(train)
-    weights, bias = list(fitted.coefficients), fitted.intercept
+    sides = []
+    for kind, found in counts.items():
+        model = estimate_votes(found)
+        for votes, n in found.items():
+            chance, features = model.posterior(votes), Vectors.dense(_features(kind, votes))
+            sides += [(1.0, n * chance, features), (0.0, n * (1 - chance), features)]
+    train = spans.sparkSession.createDataFrame(sides, ["label", "weight", "features"])
+    fitted = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=100).fit(train)
     chances = {}
-    for kind, v, _ in counted:
-        odds = bias + weights[kind]
-        odds += sum(w for i, w in enumerate(weights[len(KINDS) :]) if v >> i & 1)
-        chances[kind, v] = 1 / (1 + math.exp(-odds))
+    for kind, found in counts.items():
+        for votes in found:
+            odds = fitted.intercept + fitted.coefficients.dot(_features(kind, votes))
+            chances[kind, votes] = 1 / (1 + math.exp(-odds))
     return chances
 
 

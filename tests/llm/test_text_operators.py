@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -225,6 +226,38 @@ def test_main_text_of_pages(spark):
     assert all(r.n_chars == len(r.text) for r in found)
 
 
+STORY = "<p>The mill was built in 1820, and it burnt down twice.</p><p>It stands again, says the town.</p>"
+STORY_TEXT = "The mill was built in 1820, and it burnt down twice.\nIt stands again, says the town."
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        (f"<body><form id='aspnetForm'><div class='nav'>Home</div>{STORY}</form></body>", STORY_TEXT),
+        (f"<p>Read this.</p><article class='post tag-social'>{STORY}</article>", STORY_TEXT),
+        (
+            f"<article><p>An introduction, and more.</p><section class='social-history'>{STORY}</section></article>",
+            f"An introduction, and more.\n{STORY_TEXT}",
+        ),
+        (f"<article>{STORY}<div class='social-links'><p>Share it, now.</p></div></article>", STORY_TEXT),
+        (f"<article>{STORY}</article><form><p>Write to us, please.</p><input></form>", STORY_TEXT),
+        (f"<article>{STORY}</article><article class='comment'><p>I was there, too.</p></article>", STORY_TEXT),
+        (f"<article>{STORY}<div class='comment-list'>{STORY * 3}</div></article>", STORY_TEXT),
+    ],
+)
+def test_names_and_forms_do_not_hide_the_article(page, text):
+    assert html_content.main_text(page) == text
+
+
+def test_deeply_nested_pages_take_seconds():
+    depth = 100_000
+    pages = ["<div>" * depth, "<div class='ad'>x" * depth, "<div>x" * depth + "</p>" * depth, "<ul><li>x" * depth]
+    begun = time.monotonic()
+    for page in pages:
+        html_content.main_text(f"{page}<p>The end, at last.</p>")
+    assert time.monotonic() - begun < 60
+
+
 @pytest.mark.parametrize("frame", ["layout with-sidebar", "layout sidebar-right", "page comments-open"])
 @pytest.mark.parametrize("tag", ["div", "article"])
 def test_a_frame_named_after_what_it_holds_is_not_hidden(frame, tag):

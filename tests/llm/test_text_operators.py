@@ -188,6 +188,38 @@ def test_raking_meets_its_targets(spark):
         assert all(r.w == pytest.approx(times * r[0], abs=1e-6) for r in sums)
 
 
+def test_mixture_reaches_its_targets(spark):
+    sizes = {"big": 50_000, "mid": 9_000, "small": 900, "tiny": 40}
+    rows = [
+        (source, language, topic, int(size * share * (1 + 3 * (topic == "a" and language == "en"))))
+        for source, size in sizes.items()
+        for language, share in {"en": 0.6, "es": 0.3, "fi": 0.01}.items()
+        for topic in "ab"
+    ]
+    cells = spark.createDataFrame(rows, "source string, language string, topic string, tokens long")
+    rates = mixing.cell_rates(cells)
+    assert rates.where("rate < 0 OR rate > 1").count() == 0 and rates.count() == len(rows)
+    shares = mixing.reached_shares(rates).collect()
+    assert len(shares) == 9
+    assert all(abs(r.target_share - r.reached_share) < 0.01 for r in shares)
+    drawn = rates.agg(F.sum(F.col("tokens") * F.col("rate"))).first()[0]
+    assert drawn == pytest.approx(mixing.KEPT_SHARE * sum(r[-1] for r in rows), rel=0.01)
+    # Sources too small for their flattened share are kept whole.
+    tiny = rates.where("source = 'tiny'").agg(F.min("source_target"), F.sum("tokens")).first()
+    assert tiny[0] == tiny[1]
+
+
+def test_own_targets_replace_the_flattened_shares(spark):
+    cells = spark.createDataFrame(
+        [(s, "en", t, 1000) for s in "abc" for t in "xy"], "source string, language string, topic string, tokens long"
+    )
+    own = spark.createDataFrame(
+        [("source", "a", 0.0), ("source", "b", 1.0), ("source", "c", 3.0)], "dimension string, value string, share double"
+    )
+    reached = mixing.reached_shares(mixing.cell_rates(cells, kept_share=0.4, targets=own)).where("dimension = 'source'")
+    assert {r.value: round(r.reached_share, 3) for r in reached.collect()} == {"a": 0.0, "b": 0.25, "c": 0.75}
+
+
 def test_mixture_draws_hot_sources_less(spark):
     rows = [(i, "some words of text " * 20, "en", "hot" if i % 4 else f"s{i % 5}") for i in range(2000)]
     rows += [(2000, None, None, None), (2001, "", "en", "hot")]

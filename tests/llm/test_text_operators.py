@@ -102,6 +102,12 @@ def test_loose_forms_are_found_in_any_text(spark, text, spans):
     assert {r.spans for r in personal_data.personal_data_report(docs).collect()} == {spans}
 
 
+def test_short_benchmark_items_drop_no_documents(spark):
+    docs = spark.createDataFrame([(1, "we eat well"), (2, "a cat sat on the mat today")], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "eat"), (2, "cat sat on the mat"), (3, None)], "item_id int, text string")
+    assert [r.doc_id for r in decontamination.drop_contaminated(docs, bench).collect()] == [1]
+
+
 def test_rare_finds_are_not_outvoted_by_common_phrases(spark):
     # Made-up personal data for the test.
     places = ["New York", "Great Britain", "Central Park", "North Sea"]

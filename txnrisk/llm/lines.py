@@ -146,7 +146,8 @@ def remove_widespread_lines(
     ``text`` is the document's text without its boilerplate lines (see
     :func:`widespread_lines`); the other lines stay as they are and in order.
     ``n_removed`` counts removed lines.  A document with no other line keeps
-    them all.  A null text stays null.
+    them all: it may be the text that others quote, and near-duplicate removal leaves
+    one of its copies.  A null text stays null.
     """
     spread = cut_lineage(
         widespread_lines(docs, site_col, text_col, min_sites), "boilerplate_lines"

@@ -67,17 +67,19 @@ def _logit(p: Column) -> Column:
     return F.log(bounded / (1 - bounded))
 
 
-def prior_rows(groups: DataFrame, mean: float) -> float:
+def prior_rows(groups: DataFrame, mean: Column) -> float:
     """How many documents a parent's rate is worth, from how far its groups' rates spread.
 
-    ``groups`` has ``n`` and ``good`` (sum of document probabilities).
+    ``groups`` has ``n`` and ``good`` (sum of document probabilities), and
+    ``mean`` is the rate of the parent of each.
     """
     rate, n = F.col("good") / F.col("n"), F.col("n")
-    spread, noise, count = (
+    spread, noise, within, count = (
         groups.where("n > 1")
         .agg(
             F.sum(n * (rate - mean) ** 2) / F.sum("n"),
             F.sum(n * rate * (1 - rate) / n) / F.sum("n"),
+            F.sum(n * mean * (1 - mean)) / F.sum("n"),
             F.count("*"),
         )
         .first()
@@ -85,7 +87,7 @@ def prior_rows(groups: DataFrame, mean: float) -> float:
     between = (spread or 0.0) - (noise or 0.0)
     if count < 2 or between <= 0:
         return MOST_PRIOR_ROWS
-    return float(min(MOST_PRIOR_ROWS, max(1.0, mean * (1 - mean) / between - 1)))
+    return float(min(MOST_PRIOR_ROWS, max(1.0, within / between - 1)))
 
 
 def classify_quality(
@@ -137,12 +139,14 @@ def classify_quality(
     sites = sections.groupBy("site").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     n, total_good = sites.agg(F.sum("n"), F.sum("good")).first()
     mean = total_good / n if n else 0.5
-    site_trust, section_trust = prior_rows(sites, mean), prior_rows(sections, mean)
+    site_trust = prior_rows(sites, F.lit(mean))
     site_rates = sites.select(
         "site", ((F.col("good") + site_trust * mean) / (F.col("n") + site_trust)).alias("site_rate")
     )
+    sections = sections.join(site_rates, "site")
+    section_trust = prior_rows(sections, F.col("site_rate"))
     rate = (F.col("good") + section_trust * F.col("site_rate")) / (F.col("n") + section_trust)
-    rates = sections.join(site_rates, "site").select(
+    rates = sections.select(
         "site", "section", "n", "site_rate", rate.alias("section_rate")
     )
     joined = join_per_key(scored, rates, ["site", "section"], "n", spread_by="id")

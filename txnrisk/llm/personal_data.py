@@ -35,8 +35,14 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-# Without this text there is no match of the pattern.
-NEEDED = {"email": "@", "phone": "+"}
+# Without a match of these, which are quickly searched, there is none of the pattern.
+NEEDED = {"email": "@", "phone": r"\+[0-9]", "ip": r"[0-9]\.[0-9]+\.[0-9]+\.[0-9]"}
+NEEDED_BY_PROPOSALS = {
+    "email": r"[(\[]at[)\]]",
+    "phone": "[0-9]{3}[ .-][0-9]{4}",
+    "identity": "[0-9]-[0-9]{2}-[0-9]",
+    "account": "[A-Z]{2}[0-9]{2}",
+}
 # Latin letters with and without accents.
 _CAPITALISED = "[A-Z\u00c0-\u00d6\u00d8-\u00de][a-z\u00df-\u00f6\u00f8-\u00ff]++"
 ACCENTS = "áàâäéèêëíïóôöúüñç", "aaaaeeeeiiooouunc"
@@ -79,7 +85,7 @@ PRIOR_PERSONAL = 0.2
 def _matches(text: Column, pattern: str, kind: str, needed: str = "") -> Column:
     """``start``, ``kind`` (place in KINDS), ``end``, ``value`` and ``before`` of each match.
 
-    A text without ``needed`` is not searched.  Names may overlap.
+    A text without a match of ``needed`` is not searched.  Names may overlap.
     """
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.slice(F.split(text, pattern, -1), 1, F.size(values))
@@ -129,7 +135,7 @@ def _matches(text: Column, pattern: str, kind: str, needed: str = "") -> Column:
     slices = F.transform(F.array(F.arrays_zip(*pairs)), sliced)[0]
     nothing = state(F.lit(0), F.lit(""), F.array().cast(f"array<array<{SPAN}>>"))
     found = F.flatten(F.aggregate(slices, nothing, place_slice, lambda seen: seen["spans"]))
-    return F.when(text.contains(needed), found).otherwise(none)
+    return F.when(text.rlike(needed), found).otherwise(none)
 
 
 # Matches placed before their spans are added to the others; keeps long texts nearly linear.
@@ -202,7 +208,7 @@ def proposed_spans(text: Column) -> Column:
     """All matches of a text with their votes, by start and kind."""
     edge = r"(?<![A-Za-zÀ-ÿ0-9+-])(?:{})(?![A-Za-z0-9-])"
     found = [_rated(_matches(text, p, k, NEEDED.get(k, "")), k, True) for k, p in PATTERNS.items()]
-    found += [_rated(_matches(text, edge.format(p), k), k, False) for k, p in PROPOSALS.items()]
+    found += [_rated(_matches(text, edge.format(p), k, NEEDED_BY_PROPOSALS.get(k, "")), k, False) for k, p in PROPOSALS.items()]
     return F.array_sort(F.concat(*found))
 
 

@@ -1,12 +1,15 @@
-"""Reports from stored layers, and layers brought up to date month by month."""
+"""Reports from stored layers, and layers brought up to date without a whole build."""
 
+import os
+
+import pytest
 from compare import diff, duck_views
 from rows import raw_frame
 from txnrisk.operators import features, reports
 from txnrisk.operators.cleaning import clean_transactions
 from txnrisk.operators.monitoring import arrival_report
-from txnrisk.plans import analysis, refresh, stored
-from txnrisk.sources import layers, snapshots, tables
+from txnrisk.plans import analysis, masters, refresh, stored
+from txnrisk.sources import layers, snapshots, storage, tables
 
 
 def test_monthly_refresh_equals_a_whole_build(spark, small_dir, scratch_dir):
@@ -55,3 +58,39 @@ def test_rows_without_an_arrival_time_are_applied_last(spark, scratch_dir):
         ("2024-03-15", 1, 1),
         ("None", 2, 1),
     ]
+
+
+def test_new_merchant_master_equals_a_whole_build(spark, small_dir, scratch_dir, monkeypatch):
+    bronze, root = f"{scratch_dir}/bronze", f"{scratch_dir}/layers"
+    merchants = tables.read_merchants(spark, small_dir)
+    stored.bronze_ingest(spark, tables.read_landed(spark, small_dir), bronze)
+    # An older master made up for the test: no high risks, ids missing, and one registered twice.
+    older = merchants.replace("high", "low", "merchant_risk_level").where("merchant_country is not null")
+    older = older.where("merchant_id != 'MER_00000002'").unionByName(merchants.where("merchant_id = 'MER_00000001'"))
+    before = masters.build_with_master(spark, bronze, older, root).collect()
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(masters.snapshots, "publish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            masters.merchant_master_refresh(spark, merchants, root)
+    assert masters.current_gold(spark, root).collect() == before
+
+    gold = masters.merchant_master_refresh(spark, merchants, root)
+    views = duck_views(small_dir)
+    assert diff(gold, views, reports.FRAUD_SUMMARY_SQL) is None
+    assert diff(masters.current_silver(spark, root), views, features.SILVER_SQL) is None
+    masters.merchant_master_refresh(spark, merchants.repartition(3), root)
+    assert snapshots.versions(spark, f"{root}/gold") == [0, 1]
+
+
+def test_only_intermediates_of_the_block_are_released(spark):
+    folder = f"{storage.shared_root(spark)}/txnrisk"
+    earlier = storage.cut_lineage(spark.range(3), "kept")
+    names = set(os.listdir(folder))
+    with storage.release_intermediates(spark):
+        assert storage.cut_lineage(spark.range(5), "released").count() == 5
+        assert len(set(os.listdir(folder)) - names) == 1
+    assert set(os.listdir(folder)) == names and earlier.count() == 3

@@ -10,10 +10,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Intermediates stored within the innermost block of release_intermediates.
+_intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for stored layers and lineage checkpoints."""
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -44,12 +51,33 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     """
     spark = df.sparkSession
     path = new_run_dir(spark, name)
+    made = _intermediates.get()
+    if made is not None:
+        made.append(path)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
 
 
+@contextmanager
+def release_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end what :func:`cut_lineage` stored within the block.
+
+    Store or collect results inside it: a DataFrame that still reads an
+    intermediate fails afterwards.  Nothing else is removed.
+    """
+    made: list[str] = []
+    outer = _intermediates.set(made)
+    try:
+        yield
+    finally:
+        _intermediates.reset(outer)
+        for path in made:
+            fs, hpath = _fs_and_path(spark, path)
+            fs.delete(hpath, True)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job``; never reused, never removed."""
+    """A fresh folder for one run of ``job``; never reused."""
     return f"{shared_root(spark)}/txnrisk/{job}-{uuid.uuid4().hex[:12]}"
 
 

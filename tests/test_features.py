@@ -159,3 +159,27 @@ def test_equal_amounts_have_rolling_deviation_zero(spark):
     ]
     out = features.rolling_account_stats(_clean(spark, rows)).select("account_id", "rolling_std_amount")
     assert sorted(map(tuple, out.distinct().collect())) == [("C", 0.01), ("E", 0.0)]
+
+
+def test_calm_and_busy_accounts_get_the_same_statistics(spark, small_dir, monkeypatch):
+    from txnrisk.sources import tables
+    from txnrisk.sources.storage import cut_lineage
+
+    clean = cut_lineage(cleaning.clean_transactions(tables.read_txn_raw(spark, small_dir)))
+    columns = ["transaction_id", *features.ROLLING_COLUMNS, "amount_zscore"]
+    found = []
+    for rows in (0, 50, 10**9):  # all accounts busy, some, none
+        monkeypatch.setattr(features, "CALM_ROWS", rows)
+        found.append({r[0]: tuple(r)[1:] for r in features.with_account_features(clean).select(columns).collect()})
+    assert len(found[0]) == clean.count()
+    assert found[0] == found[1] == found[2]
+
+
+def test_silver_computes_no_statistics_twice(spark, small_dir):
+    from txnrisk.plans import layers
+    from txnrisk.sources import tables
+
+    raw, merchants = tables.read_txn_raw(spark, small_dir), tables.read_merchants(spark, small_dir)
+    plan = layers.silver_rows(raw, merchants)._jdf.queryExecution().optimizedPlan().toString()
+    # Each stored intermediate is read once or twice; computing a join's input again doubles that.
+    assert plan.count("Relation [") <= 14

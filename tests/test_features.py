@@ -183,3 +183,17 @@ def test_silver_computes_no_statistics_twice(spark, small_dir):
     plan = layers.silver_rows(raw, merchants)._jdf.queryExecution().optimizedPlan().toString()
     # Each stored intermediate is read once or twice; computing a join's input again doubles that.
     assert plan.count("Relation [") <= 14
+
+
+def test_history_at_arrival_is_the_same_for_calm_and_busy_accounts(spark, small_dir, monkeypatch):
+    from txnrisk.operators import arrival
+    from txnrisk.sources import tables
+    from txnrisk.sources.storage import cut_lineage
+
+    clean = cut_lineage(cleaning.clean_transactions(tables.read_txn_raw(spark, small_dir)))
+    found = []
+    for rows in (0, 10**9):
+        monkeypatch.setattr(features, "CALM_ROWS", rows)
+        history = arrival.features_at_arrival(clean).collect()
+        found.append({r["transaction_id"]: r for r in history})
+    assert found[0] == found[1] and len(found[0]) == clean.count()

@@ -394,7 +394,7 @@ def features_at_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction beside what was known of its account when it arrived."""
     from txnrisk.operators import arrival
 
-    return arrival.features_at_arrival(_clean(spark, data_dir))
+    return arrival.features_at_arrival(_stored_clean(spark, data_dir))
 
 
 # ---------------------------------------------------------------- sketches

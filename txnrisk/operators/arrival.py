@@ -4,9 +4,10 @@ Training data for fraud models must not hold facts from after the moment of
 decision, so a transaction's history is every row of the account that arrived
 strictly before it, whatever their event times.
 
-An account may hold a large share of all rows.  Running totals are therefore
-taken within one minute of arrivals, and the totals of the minutes before are
-added from a table with one row per account and minute.
+The rows of an account of ordinary size are gathered once, and windows over them
+give its whole history.  A busy account may hold a large share of all rows: its
+running totals are taken within one minute of arrivals, and the totals of the
+minutes before are added from a table with one row per account and minute.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.calendar import ntz_epoch_micros
 from txnrisk.functions.rounding import exact_decimal
 from txnrisk.operators.cleaning import CLEAN_TRANSACTIONS_SQL
-from txnrisk.operators.features import millionths, sample_deviation
+from txnrisk.operators.features import by_activity, millionths, sample_deviation
 from txnrisk.operators.joins import join_per_key
 from txnrisk.sources.storage import cut_lineage
 
@@ -66,6 +67,32 @@ def _with_first_seen(rows: DataFrame, column: str, order: str) -> DataFrame:
     return joined.withColumn(f"new_{column}", new).drop("_first")
 
 
+def _busy_history(rows: DataFrame, sums: Mapping[str, Column]) -> DataFrame:
+    rows = cut_lineage(_with_earlier_sums(rows, ["account_id"], "_at", sums), "account_history")
+    dated = _with_earlier_sums(rows, ["account_id", "transaction_date"], "_at", {"same_day": F.lit(1)})
+    dated = _with_first_seen(dated, "merchant_id", "_at")
+    return _with_first_seen(dated, "country", "_at")
+
+
+def _calm_history(rows: DataFrame, sums: Mapping[str, Column]) -> DataFrame:
+    """The columns of :func:`_busy_history`, from one shuffle by account."""
+
+    def earlier(value: Column, *keys: str) -> Column:
+        before = Window.partitionBy("account_id", *keys).orderBy("_at")
+        return F.coalesce(F.sum(value).over(before.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    def new(column: str) -> Column:
+        first = F.min("_at").over(Window.partitionBy("account_id", column))
+        return F.when(F.col(column).isNotNull() & (first == F.col("_at")), 1).otherwise(0)
+
+    return rows.select(
+        "*",
+        *[earlier(value).alias(name) for name, value in sums.items()],
+        earlier(F.lit(1), "transaction_date").alias("same_day"),
+        *[new(column).alias(f"new_{column}") for column in ("merchant_id", "country")],
+    )
+
+
 def features_at_arrival(clean: DataFrame) -> DataFrame:
     """Each clean transaction beside its account's history at its arrival.
 
@@ -87,10 +114,8 @@ def features_at_arrival(clean: DataFrame) -> DataFrame:
     )
     units = millionths(exact_decimal("amount"), 13)
     sums = {"n": F.lit(1), "s": exact_decimal("amount"), "q": units * units}
-    rows = cut_lineage(_with_earlier_sums(rows, ["account_id"], "_at", sums), "account_history")
-    dated = _with_earlier_sums(rows, ["account_id", "transaction_date"], "_at", {"same_day": F.lit(1)})
-    dated = _with_first_seen(dated, "merchant_id", "_at")
-    dated = _with_first_seen(dated, "country", "_at")
+    calm, busy = by_activity(rows)
+    dated = _calm_history(calm, sums).unionByName(_busy_history(busy, sums))
     n, mean, deviation = F.col("n"), F.col("prior_avg_amount"), F.col("prior_std_amount")
     described = dated.withColumns(
         {

@@ -229,3 +229,13 @@ def test_changes_between_versions(spark, scratch_dir):
         (2, "b", "removed", 0, None),
         (2, "c", "added", None, 5),
     }
+
+
+def test_csv_files_hold_a_bounded_number_of_rows(spark, scratch_dir):
+    import glob
+
+    rows = raw_frame(spark, [{"transaction_id": f"T{i}", "country": "two\nlines"} for i in range(25)])
+    files.csv_sink(rows.coalesce(1), f"{scratch_dir}/csv", rows_per_file=10)
+    assert len(glob.glob(f"{scratch_dir}/csv/*.csv")) == 3
+    assert files.read_raw_csv(spark, f"{scratch_dir}/csv").exceptAll(rows).isEmpty()
+    assert files.read_raw_csv(spark, f"{scratch_dir}/csv").count() == 25

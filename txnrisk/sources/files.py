@@ -19,6 +19,8 @@ NTZ_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # Reading: a field never equal to this text, so only truly empty
 # (unquoted) fields become NULL while "" stays the empty string.
 _NO_NULL_TEXT = "\u0000"
+# A quoted field may hold line breaks, so one task reads a CSV file whole.
+ROWS_PER_CSV_FILE = 500_000
 
 
 def parquet_sink(df: DataFrame, path: str, compression: str = "zstd") -> None:
@@ -26,10 +28,14 @@ def parquet_sink(df: DataFrame, path: str, compression: str = "zstd") -> None:
     df.write.mode("overwrite").option("compression", compression).parquet(path)
 
 
-def csv_sink(df: DataFrame, path: str) -> None:
-    """Replace the folder's contents with ``df`` as CSV text with a header."""
+def csv_sink(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_CSV_FILE) -> None:
+    """Replace the folder's contents with ``df`` as CSV text with a header.
+
+    No file has more than ``rows_per_file`` rows, whatever the size of the table.
+    """
     (
         df.write.mode("overwrite")
+        .option("maxRecordsPerFile", rows_per_file)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')

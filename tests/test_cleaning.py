@@ -112,3 +112,14 @@ def test_rejected_rows_reconcile_with_input(spark):
     assert reasons == ["bad_amount", "duplicate", "duplicate", "null_account_id", "null_transaction_id"]
     rec = cleaning.cleaning_reconciliation(df, cleaning.clean_transactions(df)).first()
     assert (rec["input_rows"], rec["kept_rows"], rec["removed_rows"]) == (7, 2, 5)
+
+
+def test_cleaning_before_and_after_a_cutoff_on_arrival_agree(spark, small_dir):
+    import datetime as dt
+
+    from txnrisk.sources import tables
+
+    raw = tables.read_txn_raw(spark, small_dir)
+    early = F.col("received_at") < F.lit(dt.datetime(2024, 3, 1)).cast("timestamp_ntz")
+    first, last = cleaning.clean_transactions(raw.where(early)), cleaning.clean_transactions(raw).where(early)
+    assert first.exceptAll(last).isEmpty() and last.exceptAll(first).isEmpty() and not first.isEmpty()

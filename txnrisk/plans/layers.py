@@ -80,7 +80,11 @@ def merchant_rows(raw: DataFrame, merchants: DataFrame) -> DataFrame:
 
 def scoring_rows(raw: DataFrame, merchants: DataFrame) -> DataFrame:
     """Silver without its rolling statistics: what the fraud rules read."""
-    clean = clean_rows(raw)
+    return scoring_features(clean_rows(raw), merchants)
+
+
+def scoring_features(clean: DataFrame, merchants: DataFrame) -> DataFrame:
+    """What the fraud rules read, from stored clean rows."""
     return merchant_enrich(with_amount_zscore(clean), merchants, counted=clean)
 
 

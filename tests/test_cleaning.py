@@ -123,3 +123,18 @@ def test_cleaning_before_and_after_a_cutoff_on_arrival_agree(spark, small_dir):
     early = F.col("received_at") < F.lit(dt.datetime(2024, 3, 1)).cast("timestamp_ntz")
     first, last = cleaning.clean_transactions(raw.where(early)), cleaning.clean_transactions(raw).where(early)
     assert first.exceptAll(last).isEmpty() and last.exceptAll(first).isEmpty() and not first.isEmpty()
+
+
+def test_clean_rows_are_stored_once_with_their_rejection_reasons(spark, monkeypatch):
+    stored = []
+    cut = cleaning.cut_lineage
+    monkeypatch.setattr("txnrisk.operators.joins.ROWS_PER_TASK", 2)
+    monkeypatch.setattr(cleaning, "cut_lineage", lambda df, name: stored.append(df.columns) or cut(df, name))
+    # made-up rows for the test: one id with many copies, the earliest of them invalid
+    rows = [{"transaction_id": "A", "amount": "0", "received_at": T0 - dt.timedelta(days=1)}]
+    rows += [{"transaction_id": "A"}] * 7 + [{"transaction_id": "B"}]
+    raw = raw_frame(spark, rows).withColumn("row", F.monotonically_increasing_id()).localCheckpoint()
+    clean, rejected = cleaning.sort_out(raw, "row")
+    assert sorted(r["reason"] for r in rejected.collect()) == ["bad_amount"] + ["duplicate"] * 7
+    assert [r["transaction_id"] for r in clean.collect()] == ["B"]
+    assert len(stored) == 1 and set(CLEAN_COLUMNS) < set(stored[0])

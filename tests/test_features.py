@@ -197,3 +197,13 @@ def test_history_at_arrival_is_the_same_for_calm_and_busy_accounts(spark, small_
         history = arrival.features_at_arrival(clean).collect()
         found.append({r["transaction_id"]: r for r in history})
     assert found[0] == found[1] and len(found[0]) == clean.count()
+
+
+def test_a_small_merchant_master_moves_no_transactions(spark, small_dir):
+    from txnrisk.sources import tables
+
+    clean = cleaning.clean_transactions(tables.read_txn_raw(spark, small_dir)).localCheckpoint()
+    enriched = features.merchant_enrich(clean, tables.read_merchants(spark, small_dir))
+    plan = enriched._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "Exchange hashpartitioning" not in plan
+    assert enriched.count() >= clean.count()

@@ -3,10 +3,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from rows import raw_frame
+from rows import DEFAULTS, raw_frame
 from txnrisk.plans import incremental, layers, stored
 from txnrisk.sources import files, snapshots, tables
 from txnrisk.sources import layers as stored_layers
+from txnrisk.sources.ledger import BatchLedger
 from txnrisk.sources.schemas import RAW_COLUMNS, RAW_TEXT_COLUMNS, SILVER_COLUMNS
 
 
@@ -117,6 +118,28 @@ def test_incremental_load_resumes_and_replays_safely(spark, scratch_dir):
     assert [entries[k]["null_id_rows"] for k in sorted(entries)] == [0, 0, 1]
 
 
+def test_incremental_load_runs_no_job_per_date(spark, scratch_dir):
+    # made-up rows for the test: each id arrives on two following dates, and one date brings nothing new
+    day = dt.timedelta(days=1)
+    rows = [
+        {"transaction_id": f"T{i}", "amount": str(k + 1), "received_at": DEFAULTS["received_at"] + (i + k) * day}
+        for i in range(30)
+        for k in (0, 1)
+    ]
+
+    def jobs_for(days: int) -> int:
+        group = f"load-{days}"
+        spark.sparkContext.setJobGroup(group, group)
+        part = raw_frame(spark, rows[: 2 * days])
+        got = incremental.bronze_upsert_incremental(spark, part, f"{scratch_dir}/{days}").collect()
+        assert sorted((r["transaction_id"], r["amount"]) for r in got) == sorted((f"T{i}", "1") for i in range(days))
+        assert len(BatchLedger(spark, f"{scratch_dir}/{days}").entries()) == days + 1
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    few = jobs_for(3)
+    assert jobs_for(30) <= few + 3
+
+
 def test_bucketed_silver_records_its_layout(spark, scratch_dir, small_dir):
     raw = tables.read_txn_raw(spark, small_dir)
     silver = layers.silver_rows(raw, tables.read_merchants(spark, small_dir))

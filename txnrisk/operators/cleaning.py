@@ -161,7 +161,14 @@ def clean_transactions(
     columns: the typed raw columns, ``year``/``month`` of the event time,
     ``hour``, ``day_of_week``, ``is_weekend`` and ``is_night``.
     """
-    return _dated(valid_transactions(normalize_types(dedup_transactions(raw)), lower, upper))
+    return clean_first_arrivals(dedup_transactions(raw), lower, upper)
+
+
+def clean_first_arrivals(
+    rows: DataFrame, lower: float = DEFAULT_MIN_AMOUNT, upper: float = DEFAULT_MAX_AMOUNT
+) -> DataFrame:
+    """:func:`clean_transactions` for raw rows that hold each ``transaction_id`` only once."""
+    return _dated(valid_transactions(normalize_types(rows), lower, upper))
 
 
 def _dated(typed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -25,7 +25,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.operators.cleaning import clean_transactions
+from txnrisk.operators.cleaning import clean_first_arrivals
 from txnrisk.operators.features import merchant_enrich
 from txnrisk.operators.rules import (
     DEFAULT_AMOUNT_THRESHOLD,
@@ -188,7 +188,7 @@ SUMMARY_SCHEMA = (
 
 
 def _summary_partial(new_rows: DataFrame) -> DataFrame:
-    clean = clean_transactions(new_rows.select(*RAW_COLUMNS))
+    clean = clean_first_arrivals(new_rows.select(*RAW_COLUMNS))
     return clean.groupBy("merchant_category", "year", "month").agg(
         F.count(F.lit(1)).alias("total_transactions"),
         F.count_if(F.col("is_fraud") == 1).alias("total_fraud"),
@@ -273,7 +273,7 @@ def stream_rule_alerts(
     rows = FirstArrivalSink(spark, f"{root}/bronze")
 
     def enriched(new_rows: DataFrame) -> DataFrame:
-        clean = clean_transactions(new_rows.select(*RAW_COLUMNS))
+        clean = clean_first_arrivals(new_rows.select(*RAW_COLUMNS))
         return merchant_enrich(clean, merchants)
 
     def candidates(new_rows: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Reports from stored layers, and layers brought up to date without a whole build."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -60,6 +61,23 @@ def test_rows_without_an_arrival_time_are_applied_last(spark, scratch_dir):
     ]
 
 
+def test_waiting_months_read_the_landed_rows_once(spark, scratch_dir, monkeypatch):
+    # made-up rows for the test: "a" lands first with a bad amount, so its valid copy never counts
+    months = {"a": (1, "0"), "b": (2, "5"), "c": (4, "7")}
+    rows = [{"transaction_id": i, "amount": v, "received_at": dt.datetime(2024, m, 3)} for i, (m, v) in months.items()]
+    rows.append({"transaction_id": "a", "amount": "9", "received_at": dt.datetime(2024, 3, 3)})
+    merchants = spark.createDataFrame(
+        [], "merchant_id string, merchant_name string, merchant_country string, merchant_risk_level string"
+    )
+    cleaned = []
+    clean = refresh.clean_transactions
+    monkeypatch.setattr(refresh, "clean_transactions", lambda df: cleaned.append(df) or clean(df))
+    gold = refresh.arrival_month_refresh(spark, raw_frame(spark, rows), merchants, f"{scratch_dir}/layers")
+    assert [r.total_transactions for r in gold.collect()] == [2] and len(cleaned) == 1
+    applied = refresh.applied_months(spark, f"{scratch_dir}/layers")
+    assert [m.month for m in applied] == ["2024-01", "2024-02", "2024-03", "2024-04"]
+
+
 def test_new_merchant_master_equals_a_whole_build(spark, small_dir, scratch_dir, monkeypatch):
     bronze, root = f"{scratch_dir}/bronze", f"{scratch_dir}/layers"
     merchants = tables.read_merchants(spark, small_dir)

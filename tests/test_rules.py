@@ -138,3 +138,13 @@ def test_dealt_daily_counts_equal_plain_join(spark, small_dir, monkeypatch):
     a, b = every_key_hot.select(*cols), plain.select(*cols)
     assert every_key_hot.count() == silver.count()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_scoring_joins_only_account_days_beyond_the_limit(spark, monkeypatch):
+    days = []
+    join = rules.join_per_key
+    monkeypatch.setattr(rules, "join_per_key", lambda df, counts, *a, **k: days.append(counts) or join(df, counts, *a, **k))
+    scored = rules.score_transactions(spark.createDataFrame(ROWS + ROWS[:1], SCHEMA), max_daily_txns=2)
+    flags = {(r["account_id"], r["flag_high_frequency"]) for r in scored.collect()}
+    assert flags == {("ACC_001", 1), ("ACC_002", 0)}
+    assert [r["account_id"] for r in days[0].collect()] == ["ACC_001"]

@@ -109,13 +109,14 @@ def apply_rules(df: DataFrame, rules: Sequence[Rule], score_column: str = "fraud
 
 
 def with_daily_counts(
-    df: DataFrame, keys: Sequence[str] = ("account_id", "transaction_date")
+    df: DataFrame, keys: Sequence[str] = ("account_id", "transaction_date"), above: int = 0
 ) -> DataFrame:
     """Add ``daily_txn_count``: rows sharing the account and calendar date.
 
-    Rows with a NULL key get a NULL count.
+    Rows with a NULL key get a NULL count, and so do account-days of at most ``above``
+    rows: a daily limit needs only the few account-days beyond it.
     """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > F.lit(above))
     known = F.col(keys[0]).isNotNull() & F.col(keys[1]).isNotNull()
     counts = counts.withColumn("daily_txn_count", F.when(known, F.col("_rows")))
     counts = cut_lineage(counts, "daily_counts")
@@ -144,7 +145,8 @@ def score_transactions(
     The daily count runs over the rows given, so merchant-join copies count.
     """
     rules = default_rules(amount_threshold, zscore_threshold, max_daily_txns) + list(extra_rules)
-    return apply_rules(with_daily_counts(silver), rules).drop("daily_txn_count")
+    counted = with_daily_counts(silver, above=max_daily_txns)
+    return apply_rules(counted, rules).drop("daily_txn_count")
 
 
 # --------------------------------------------------------------------------

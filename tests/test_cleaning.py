@@ -3,7 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from rows import raw_frame
-from txnrisk.operators import cleaning
+from txnrisk.operators import cleaning, joins
 from txnrisk.sources.schemas import CLEAN_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
 
 T0 = dt.datetime(2024, 3, 15, 10, 31, 0)
@@ -138,3 +138,15 @@ def test_clean_rows_are_stored_once_with_their_rejection_reasons(spark, monkeypa
     assert sorted(r["reason"] for r in rejected.collect()) == ["bad_amount"] + ["duplicate"] * 7
     assert [r["transaction_id"] for r in clean.collect()] == ["B"]
     assert len(stored) == 1 and set(CLEAN_COLUMNS) < set(stored[0])
+
+
+def test_only_rows_that_share_an_id_are_grouped(spark, monkeypatch):
+    ids = ["A", "B", "B", None, None, "C"]
+    raw = raw_frame(spark, [{"transaction_id": i, "amount": str(n)} for n, i in enumerate(ids)])
+    once, repeated = joins.by_repetition(raw, "transaction_id")
+    assert sorted(r["amount"] for r in once.collect()) == ["0", "5"]
+    assert sorted(r["amount"] for r in repeated.collect()) == ["1", "2", "3", "4"]
+    kept = {r["amount"] for r in cleaning.dedup_transactions(raw).collect()}
+    monkeypatch.setattr(joins, "MAX_REPEATED_KEYS", 1)
+    assert joins.by_repetition(raw, "transaction_id")[0].isEmpty()
+    assert kept == {r["amount"] for r in cleaning.dedup_transactions(raw).collect()} == {"0", "1", "3", "5"}

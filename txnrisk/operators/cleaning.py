@@ -4,11 +4,12 @@ Order matters and follows the business rule: deduplicate first (the earliest
 arrival of a transaction wins, even if it later proves invalid), then type
 the text, then drop invalid rows, then add calendar and time features.
 
-Deduplication is an aggregation, not a window: ``min`` over a struct that
-orders rows by arrival time and then by every other column.  Spark
-pre-aggregates it on the map side, so a transaction id that repeats very
-often (or the NULL id, which counts as one value) never lands whole on one
-task.
+Most transactions arrive once, so only the ids are compared over all rows, as
+8-byte hashes; whole rows move only where an id repeats.  These are deduplicated
+by an aggregation, not a window: ``min`` over a struct that orders rows by
+arrival time and then by every other column.  Spark pre-aggregates it on the map
+side, so a transaction id that repeats very often (or the NULL id, which counts
+as one value) never lands whole on one task.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from txnrisk.functions.parsing import (
     parse_label_text,
     parse_timestamp_text,
 )
-from txnrisk.operators.joins import join_per_key
+from txnrisk.operators.joins import by_repetition, join_per_key
 from txnrisk.sources.schemas import CLEAN_COLUMNS, RAW_COLUMNS, RAW_TEXT_COLUMNS
 from txnrisk.sources.storage import cut_lineage
 
@@ -67,13 +68,9 @@ def dedup_transactions(raw: DataFrame) -> DataFrame:
     The survivor is the earliest arrival; ties are broken by the remaining
     columns compared as text, NULL last.  Survivors are returned unchanged.
     """
-    best = raw.groupBy("transaction_id").agg(F.min(_survivor_order()).alias("best"))
-    return best.select(
-        *[
-            F.col("transaction_id") if c == "transaction_id" else F.col(f"best.{c}").alias(c)
-            for c in RAW_COLUMNS
-        ]
-    )
+    once, repeated = by_repetition(raw, "transaction_id")
+    best = repeated.groupBy("transaction_id").agg(F.min(_survivor_order()).alias("best"))
+    return once.select(*RAW_COLUMNS).unionByName(best.select("transaction_id", "best.*").select(*RAW_COLUMNS))
 
 
 def normalize_types(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -168,12 +165,13 @@ def clean_first_arrivals(
     rows: DataFrame, lower: float = DEFAULT_MIN_AMOUNT, upper: float = DEFAULT_MAX_AMOUNT
 ) -> DataFrame:
     """:func:`clean_transactions` for raw rows that hold each ``transaction_id`` only once."""
-    return _dated(valid_transactions(normalize_types(rows), lower, upper))
+    return dated(valid_transactions(normalize_types(rows), lower, upper)).select(*CLEAN_COLUMNS)
 
 
-def _dated(typed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def dated(typed: DataFrame) -> DataFrame:
+    """Add ``year`` and ``month`` of the event time and the time features."""
     parts = {"year": utc_year("transaction_timestamp"), "month": utc_month("transaction_timestamp")}
-    return time_features(typed.withColumns(parts)).select(*CLEAN_COLUMNS, *keep)
+    return time_features(typed.withColumns(parts))
 
 
 def sort_out(
@@ -189,37 +187,43 @@ def sort_out(
     rejected rows equal the input rows, which are deduplicated once for both.
 
     ``row_id`` names a column that tells identical copies apart and stays the
-    same whenever ``raw`` is read; without one, a numbered copy is stored.  The
-    survivor of each transaction id comes from one pre-aggregated ``min``.  Only ids
-    with a row to reject are matched with the landed rows, and one with very many
-    copies is dealt over several tasks.
+    same whenever ``raw`` is read; without one, a numbered copy is stored.  Only rows
+    that share their id are matched with its survivor, which comes from one
+    pre-aggregated ``min``; an id with very many copies is dealt over several tasks.
     """
     if row_id is None:
         row_id = "_row_id"
         raw = cut_lineage(raw.withColumn(row_id, F.monotonically_increasing_id()), "numbered")
+    once, repeated = by_repetition(raw, "transaction_id")
     best = (
-        raw.where(F.col("transaction_id").isNotNull())
+        repeated.where(F.col("transaction_id").isNotNull())
         .groupBy("transaction_id")
         .agg(F.min(_survivor_order(row_id)).alias("best"), F.count(F.lit(1)).alias("_copies"))
         .select("transaction_id", "best.*", "_copies")
         .withColumnRenamed(row_id, "_survivor")
     )
-    reason = F.when(F.col("account_id").isNull(), "null_account_id").when(
-        ~valid_amount(F.col("amount"), lower, upper), "bad_amount"
-    )
     notes = ["_survivor", "_copies"]
-    survivors = _dated(normalize_types(best, notes), notes).withColumn("_reason", reason)
-    survivors = cut_lineage(survivors, "survivors")
+    first = once.where(F.col("transaction_id").isNotNull()).select(*RAW_COLUMNS)
+    first = first.unionByName(best.select(*RAW_COLUMNS, *notes), allowMissingColumns=True)
+
+    def invalid(amount: Column) -> Column:
+        bad_amount = F.when(~valid_amount(amount, lower, upper), "bad_amount")
+        return F.when(F.col("account_id").isNull(), "null_account_id").otherwise(bad_amount)
+
+    survivors = dated(normalize_types(first, notes)).withColumn("_reason", invalid(F.col("amount")))
+    survivors = cut_lineage(survivors.select(*CLEAN_COLUMNS, *notes, "_reason"), "survivors")
     clean = survivors.where("_reason IS NULL").select(*CLEAN_COLUMNS)
 
-    known = survivors.where("_copies > 1 OR _reason IS NOT NULL").select("transaction_id", *notes, "_reason")
-    landed = raw.select("transaction_id", "account_id", "amount", "received_at", row_id)
-    matched = join_per_key(landed, known, ["transaction_id"], "_copies", spread_by=row_id)
-    survives = F.col(row_id) == F.col("_survivor")
-    lost = F.when(F.col("transaction_id").isNull(), "null_transaction_id").when(~survives, "duplicate")
-    return clean, matched.select(
-        "transaction_id", "account_id", "amount", "received_at", F.coalesce(lost, "_reason").alias("reason")
-    ).where("reason IS NOT NULL")
+    landed = ["transaction_id", "account_id", "amount", "received_at"]
+    no_id = F.when(F.col("transaction_id").isNull(), "null_transaction_id")
+    single = once.select(*landed, F.coalesce(no_id, invalid(parse_amount_text("amount"))).alias("reason"))
+    known = survivors.where("_copies IS NOT NULL").select("transaction_id", *notes, "_reason")
+    matched = join_per_key(
+        repeated.select(*landed, row_id), known, ["transaction_id"], "_copies", spread_by=row_id
+    )
+    lost = no_id.when(F.col(row_id) != F.col("_survivor"), "duplicate")
+    copies = matched.select(*landed, F.coalesce(lost, "_reason").alias("reason"))
+    return clean, single.unionByName(copies).where("reason IS NOT NULL")
 
 
 def rejected_rows(

@@ -17,6 +17,25 @@ from txnrisk.sources.storage import cut_lineage
 # Rows of one key that a single task may read.  At most
 # (all rows / ROWS_PER_TASK) keys lie above it, so their list stays small.
 ROWS_PER_TASK = 200_000
+# Repeated keys that every executor may hold as a list.
+MAX_REPEATED_KEYS = 4_000_000
+
+
+def by_repetition(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` no other row has, and all others; null counts as one value.
+
+    Only 8-byte hashes of the keys are shuffled.  Through them a few single rows may
+    stand among the others, but never a repeated one among the single.  Where more than
+    ``MAX_REPEATED_KEYS`` keys repeat, all rows are among the others.
+    """
+    keyed = rows.withColumn("_hash", F.xxhash64(key))
+    counts = keyed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n"))
+    repeated = cut_lineage(counts.where("_n > 1").select("_hash"), "repeated_keys")
+    if repeated.count() > MAX_REPEATED_KEYS:
+        return rows.where(F.lit(False)), rows
+    repeated = F.broadcast(repeated)
+    once, others = keyed.join(repeated, "_hash", "left_anti"), keyed.join(repeated, "_hash", "left_semi")
+    return once.drop("_hash"), others.drop("_hash")
 
 
 def _parts(count: Column, rows_per_task: int) -> Column:

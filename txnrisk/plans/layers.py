@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.calendar import utc_day_of_week, utc_hour, utc_month, utc_year
 from txnrisk.functions.parsing import parse_timestamp_text
-from txnrisk.operators.cleaning import clean_transactions
+from txnrisk.operators.cleaning import clean_transactions, dated
 from txnrisk.operators.features import (
     DEFAULT_WINDOW_DAYS,
     merchant_enrich,
@@ -27,7 +27,7 @@ from txnrisk.operators.rules import (
     DEFAULT_ZSCORE_THRESHOLD,
     score_transactions,
 )
-from txnrisk.sources.schemas import BRONZE_COLUMNS, GOLD_COLUMNS, SILVER_COLUMNS
+from txnrisk.sources.schemas import BRONZE_COLUMNS, GOLD_COLUMNS, RAW_COLUMNS, SILVER_COLUMNS
 from txnrisk.sources.storage import cut_lineage
 
 
@@ -68,8 +68,11 @@ def silver_rows(
 def featured_rows(
     clean: DataFrame, merchants: DataFrame, window_days: int = DEFAULT_WINDOW_DAYS
 ) -> DataFrame:
-    """Silver rows from stored clean rows, which several steps read."""
-    featured = with_account_features(clean, window_days)
+    """Silver rows from stored clean rows, which several steps read.
+
+    What follows from the event time is derived again after the rows have moved.
+    """
+    featured = dated(with_account_features(clean.select(*RAW_COLUMNS), window_days))
     return merchant_enrich(featured, merchants, counted=clean).select(*SILVER_COLUMNS)
 
 

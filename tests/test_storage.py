@@ -1,11 +1,13 @@
 import datetime as dt
+import time
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from rows import DEFAULTS, raw_frame
 from txnrisk.plans import incremental, layers, stored
-from txnrisk.sources import files, snapshots, tables
+from txnrisk.sources import files, snapshots, storage, tables
 from txnrisk.sources import layers as stored_layers
 from txnrisk.sources.ledger import BatchLedger
 from txnrisk.sources.schemas import RAW_COLUMNS, RAW_TEXT_COLUMNS, SILVER_COLUMNS
@@ -262,3 +264,16 @@ def test_csv_files_hold_a_bounded_number_of_rows(spark, scratch_dir):
     assert len(glob.glob(f"{scratch_dir}/csv/*.csv")) == 3
     assert files.read_raw_csv(spark, f"{scratch_dir}/csv").exceptAll(rows).isEmpty()
     assert files.read_raw_csv(spark, f"{scratch_dir}/csv").count() == 25
+
+
+def test_shuffle_files_go_when_a_write_ends(spark):
+    local = Path(spark.sparkContext.getConf().get("spark.local.dir"))
+    before = set(local.rglob("shuffle_*.data"))
+    numbers = storage.cut_lineage(spark.range(1000).repartition(3, "id"), "numbers")
+    for _ in range(50):
+        left = set(local.rglob("shuffle_*.data")) - before
+        if not left:
+            break
+        time.sleep(0.2)
+    assert not left and numbers.count() == 1000
+    assert spark.conf.get(storage.SHUFFLE_CLEANUP) == "false"

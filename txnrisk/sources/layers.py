@@ -24,7 +24,7 @@ from txnrisk.sources.schemas import (
     SILVER_SCHEMA,
 )
 from txnrisk.sources.snapshots import versions
-from txnrisk.sources.storage import rename_path
+from txnrisk.sources.storage import release_shuffles, rename_path
 
 DEFAULT_MAX_RECORDS_PER_FILE = 2_000_000
 DEFAULT_ROWS_PER_CLUSTER_FILE = 1_000_000
@@ -38,14 +38,15 @@ def write_partitioned(
     compression: str = "zstd",
 ) -> None:
     """Replace ``path`` with ``df`` partitioned by ``partition_columns``."""
-    (
-        df.hint("rebalance", *partition_columns)
-        .write.mode("overwrite")
-        .option("compression", compression)
-        .option("maxRecordsPerFile", max_records_per_file)
-        .partitionBy(*partition_columns)
-        .parquet(path)
-    )
+    with release_shuffles(df.sparkSession):
+        (
+            df.hint("rebalance", *partition_columns)
+            .write.mode("overwrite")
+            .option("compression", compression)
+            .option("maxRecordsPerFile", max_records_per_file)
+            .partitionBy(*partition_columns)
+            .parquet(path)
+        )
 
 
 def bronze_write(
@@ -109,13 +110,14 @@ def cluster_by_account(
     keys = SILVER_PARTITION_COLUMNS + ["account_id", "transaction_id"]
     files = max(1, -(-silver.count() // rows_per_file))
     staged = f"{table_path}/_staging/{uuid.uuid4().hex}"
-    (
-        silver.repartitionByRange(files, *keys)
-        .sortWithinPartitions(*keys)
-        .write.option("compression", "zstd")
-        .partitionBy(*SILVER_PARTITION_COLUMNS)
-        .parquet(staged)
-    )
+    with release_shuffles(spark):
+        (
+            silver.repartitionByRange(files, *keys)
+            .sortWithinPartitions(*keys)
+            .write.option("compression", "zstd")
+            .partitionBy(*SILVER_PARTITION_COLUMNS)
+            .parquet(staged)
+        )
     rename_path(spark, staged, f"{table_path}/version={versions(spark, table_path)[-1] + 1}")
     return latest_layer(spark, table_path)
 
@@ -133,16 +135,17 @@ def bucket_by_account(
     The bucket layout is recorded with the table, so joins and aggregations
     on ``account_id`` between tables bucketed the same way need no shuffle.
     """
-    (
-        silver.select(*SILVER_COLUMNS)
-        # One task per bucket, so that each bucket is one file.
-        .repartition(buckets, "account_id")
-        .write.mode("overwrite")
-        .option("path", path)
-        .bucketBy(buckets, "account_id")
-        .sortBy("account_id")
-        .saveAsTable(table)
-    )
+    with release_shuffles(spark):
+        (
+            silver.select(*SILVER_COLUMNS)
+            # One task per bucket, so that each bucket is one file.
+            .repartition(buckets, "account_id")
+            .write.mode("overwrite")
+            .option("path", path)
+            .bucketBy(buckets, "account_id")
+            .sortBy("account_id")
+            .saveAsTable(table)
+        )
     return spark.table(table).select(*SILVER_COLUMNS)
 
 

@@ -16,6 +16,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Intermediates stored within the innermost block of release_intermediates.
 _intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
@@ -40,6 +41,24 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+@contextmanager
+def release_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark remove the shuffle files of each query in the block when the query ends.
+
+    Otherwise they stay on the executors' disks until the session's garbage collection.
+    For writes only: a DataFrame that is executed again would have to shuffle again.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` once as Parquet into the shared folder and continue from it.
 
@@ -54,7 +73,8 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     made = _intermediates.get()
     if made is not None:
         made.append(path)
-    df.write.option("compression", "zstd").parquet(path)
+    with release_shuffles(spark):
+        df.write.option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -277,3 +277,17 @@ def test_shuffle_files_go_when_a_write_ends(spark):
         time.sleep(0.2)
     assert not left and numbers.count() == 1000
     assert spark.conf.get(storage.SHUFFLE_CLEANUP) == "false"
+
+
+def test_silver_written_in_parts_is_whole(spark, scratch_dir, small_dir, monkeypatch):
+    clean = layers.clean_rows(tables.read_txn_raw(spark, small_dir))
+    silver = layers.featured_rows(clean, tables.read_merchants(spark, small_dir))
+    rows = clean.count()
+    monkeypatch.setattr(stored_layers, "ROWS_PER_PART", rows // 2)
+    parts = list(stored_layers.account_parts(silver, rows))
+    assert len(parts) > 1
+    # A part shuffles its own accounts alone: they are chosen before the account windows.
+    plan = parts[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("pmod(xxhash64(account_id") > plan.rindex("Window [")
+    stored_layers.silver_write(silver, f"{scratch_dir}/s", rows)
+    assert _same(stored_layers.layer_scan(spark, f"{scratch_dir}/s"), silver)

@@ -499,12 +499,20 @@ def bronze_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.bronze_scan(spark, out)
 
 
-def _stored_silver(spark: SparkSession, data_dir: str, job: str) -> str:
+def _store_silver(spark: SparkSession, data_dir: str, out: str) -> None:
     from txnrisk.sources import layers as stored, storage
 
-    out = storage.new_run_dir(spark, job)
     with storage.release_intermediates(spark):
-        stored.silver_write(_silver(spark, data_dir), out)
+        clean = _stored_clean(spark, data_dir)
+        silver = layers.featured_rows(clean, tables.read_merchants(spark, data_dir))
+        stored.silver_write(silver, out, clean.count())
+
+
+def _stored_silver(spark: SparkSession, data_dir: str, job: str) -> str:
+    from txnrisk.sources import storage
+
+    out = storage.new_run_dir(spark, job)
+    _store_silver(spark, data_dir, out)
     return out
 
 
@@ -558,8 +566,7 @@ def cluster_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
     from txnrisk.sources import layers as stored, storage
 
     table = storage.new_run_dir(spark, "silver_versions")
-    with storage.release_intermediates(spark):
-        stored.silver_write(_silver(spark, data_dir), f"{table}/version=0")
+    _store_silver(spark, data_dir, f"{table}/version=0")
     return stored.cluster_by_account(spark, table)
 
 

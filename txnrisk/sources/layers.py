@@ -11,8 +11,9 @@ instead of one task writing it alone.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.sources.schemas import (
@@ -28,6 +29,23 @@ from txnrisk.sources.storage import release_shuffles, rename_path
 
 DEFAULT_MAX_RECORDS_PER_FILE = 2_000_000
 DEFAULT_ROWS_PER_CLUSTER_FILE = 1_000_000
+# Silver is built account by account, so a large table is written in parts: the shuffle files
+# of one part are gone before the next begins.  Each part reads the clean rows again, so
+# there are at most MAX_PARTS, a divisor of the usual numbers of buckets.
+ROWS_PER_PART = 1_000_000
+MAX_PARTS = 8
+
+
+def account_parts(df: DataFrame, rows: int, hashed: Callable[..., Column] = F.xxhash64) -> Iterator[DataFrame]:
+    """Split a table of about ``rows`` rows into parts that each hold whole accounts.
+
+    Spark computes only the part's accounts where the plan below keeps accounts apart.
+    """
+    parts = 1
+    while parts < MAX_PARTS and parts * ROWS_PER_PART < rows:
+        parts *= 2
+    for k in range(parts):
+        yield df if parts == 1 else df.where(F.pmod(hashed("account_id"), F.lit(parts)) == k)
 
 
 def write_partitioned(
@@ -36,12 +54,13 @@ def write_partitioned(
     partition_columns: list[str],
     max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE,
     compression: str = "zstd",
+    mode: str = "overwrite",
 ) -> None:
-    """Replace ``path`` with ``df`` partitioned by ``partition_columns``."""
+    """Replace ``path`` with ``df`` partitioned by ``partition_columns``, or add to it."""
     with release_shuffles(df.sparkSession):
         (
             df.hint("rebalance", *partition_columns)
-            .write.mode("overwrite")
+            .write.mode(mode)
             .option("compression", compression)
             .option("maxRecordsPerFile", max_records_per_file)
             .partitionBy(*partition_columns)
@@ -67,9 +86,14 @@ def bronze_scan(spark: SparkSession, path: str, row_id: str | None = None) -> Da
     return spark.read.schema(BRONZE_SCHEMA).parquet(path).select(*BRONZE_SCHEMA.fieldNames(), *extra)
 
 
-def silver_write(df: DataFrame, path: str) -> None:
-    """Store Silver rows partitioned by ``year``, ``month`` and ``is_fraud``."""
-    write_partitioned(df.select(*SILVER_COLUMNS), path, SILVER_PARTITION_COLUMNS)
+def silver_write(df: DataFrame, path: str, rows: int = 0) -> None:
+    """Store Silver rows partitioned by ``year``, ``month`` and ``is_fraud``.
+
+    With their approximate number in ``rows``, many rows are written in parts
+    (see :func:`account_parts`).
+    """
+    for k, part in enumerate(account_parts(df.select(*SILVER_COLUMNS), rows)):
+        write_partitioned(part, path, SILVER_PARTITION_COLUMNS, mode="append" if k else "overwrite")
 
 
 def layer_scan(

@@ -291,3 +291,6 @@ def test_silver_written_in_parts_is_whole(spark, scratch_dir, small_dir, monkeyp
     assert plan.rindex("pmod(xxhash64(account_id") > plan.rindex("Window [")
     stored_layers.silver_write(silver, f"{scratch_dir}/s", rows)
     assert _same(stored_layers.layer_scan(spark, f"{scratch_dir}/s"), silver)
+    bucketed = stored_layers.bucket_by_account(spark, silver, "parts_test", f"{scratch_dir}/b", 8, rows)
+    assert _same(bucketed, silver)
+    assert len(bucketed.inputFiles()) <= 8

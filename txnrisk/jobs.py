@@ -558,7 +558,9 @@ def silver_bucket_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
     out = storage.new_run_dir(spark, "silver_bucketed")
     name = f"silver_by_account_{uuid.uuid4().hex[:8]}"
     with storage.release_intermediates(spark):
-        return stored.bucket_by_account(spark, _silver(spark, data_dir), name, out)
+        clean = _stored_clean(spark, data_dir)
+        silver = layers.featured_rows(clean, tables.read_merchants(spark, data_dir))
+        return stored.bucket_by_account(spark, silver, name, out, rows=clean.count())
 
 
 def cluster_by_account(spark: SparkSession, data_dir: str) -> DataFrame:

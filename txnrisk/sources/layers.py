@@ -152,24 +152,26 @@ def latest_layer(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def bucket_by_account(
-    spark: SparkSession, silver: DataFrame, table: str, path: str, buckets: int = 64
+    spark: SparkSession, silver: DataFrame, table: str, path: str, buckets: int = 64, rows: int = 0
 ) -> DataFrame:
     """Store Silver as a catalog table in ``buckets`` buckets by ``account_id``.
 
     The bucket layout is recorded with the table, so joins and aggregations
     on ``account_id`` between tables bucketed the same way need no shuffle.
+    ``rows`` is as in :func:`silver_write`.
     """
-    with release_shuffles(spark):
-        (
-            silver.select(*SILVER_COLUMNS)
-            # One task per bucket, so that each bucket is one file.
-            .repartition(buckets, "account_id")
-            .write.mode("overwrite")
-            .option("path", path)
-            .bucketBy(buckets, "account_id")
-            .sortBy("account_id")
-            .saveAsTable(table)
-        )
+    # Buckets go by the same hash, so each lies in one part if their number is a multiple of the parts'.
+    for k, part in enumerate(account_parts(silver.select(*SILVER_COLUMNS), rows, F.hash)):
+        with release_shuffles(spark):
+            (
+                # One task per bucket, so that each bucket is one file.
+                part.repartition(buckets, "account_id")
+                .write.mode("append" if k else "overwrite")
+                .option("path", path)
+                .bucketBy(buckets, "account_id")
+                .sortBy("account_id")
+                .saveAsTable(table)
+            )
     return spark.table(table).select(*SILVER_COLUMNS)
 
 

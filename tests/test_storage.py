@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rows import DEFAULTS, raw_frame
-from txnrisk.plans import incremental, layers, stored
+from txnrisk.plans import history, incremental, layers, stored
 from txnrisk.sources import files, snapshots, storage, tables
 from txnrisk.sources import layers as stored_layers
 from txnrisk.sources.ledger import BatchLedger
@@ -294,3 +294,28 @@ def test_silver_written_in_parts_is_whole(spark, scratch_dir, small_dir, monkeyp
     bucketed = stored_layers.bucket_by_account(spark, silver, "parts_test", f"{scratch_dir}/b", 8, rows)
     assert _same(bucketed, silver)
     assert len(bucketed.inputFiles()) <= 8
+
+
+def test_gold_at_past_times_equals_gold_of_the_rows_until_then(spark):
+    merchants = spark.createDataFrame(
+        [("MER_00000001", "A", "US", "high"), ("MER_00000001", "B", "US", "low"), ("m2", "C", None, "high")],
+        "merchant_id string, merchant_name string, merchant_country string, merchant_risk_level string",
+    )
+    rows = [
+        {
+            "transaction_id": f"t{i}",
+            "account_id": f"a{i % 3 % 2}",
+            "merchant_id": ["MER_00000001", "m2", "m3", None][i % 4],
+            "amount": "9000" if i % 29 == 0 else str(10 + i % 7),
+            "transaction_date": None if i % 31 == 0 else "2024-03-15",
+            "received_at": dt.datetime(2024, 3, 15 + i // 10),
+        }
+        for i in range(90)
+    ]
+    clean = layers.clean_rows(raw_frame(spark, rows))
+    times = [dt.datetime(2024, 3, d) for d in (16, 18, 21, 30)]
+    found = history.gold_at(clean, merchants, times)
+    for k, time in enumerate(times):
+        until = clean.where(clean["received_at"] < time)
+        expected = layers.gold_rows(layers.scoring_features(until, merchants))
+        assert _same(found.where(f"version = {k}").drop("version"), expected)

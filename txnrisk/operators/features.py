@@ -57,16 +57,18 @@ def by_activity(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
 # --------------------------------------------------------------------------
 
 
-def account_amount_stats(clean: DataFrame) -> DataFrame:
-    """Mean, sample standard deviation and row count of amount per account.
-
-    The deviation is exactly 0 when all amounts are equal, and NULL for one row.
-    """
+def deviation(amount: Column) -> Column:
+    """Sample deviation as an aggregate: exactly 0 when all amounts are equal, NULL for one row."""
     # Merged partial variances of equal amounts can end a hair above zero.
-    equal = (F.count("amount") > 1) & (F.min("amount") == F.max("amount"))
+    equal = (F.count(amount) > 1) & (F.min(amount) == F.max(amount))
+    return F.when(equal, 0.0).otherwise(F.stddev_samp(amount))
+
+
+def account_amount_stats(clean: DataFrame) -> DataFrame:
+    """Mean, sample standard deviation (see :func:`deviation`) and row count of amount per account."""
     return clean.groupBy("account_id").agg(
         F.avg("amount").alias("account_avg_amount"),
-        F.when(equal, 0.0).otherwise(F.stddev_samp("amount")).alias("account_std_amount"),
+        deviation(F.col("amount")).alias("account_std_amount"),
         F.count(F.lit(1)).alias("txn_count"),
     )
 

@@ -26,13 +26,16 @@ def _fraud_amount_sum():
     return F.sum(F.when(F.col("is_fraud") == 1, exact_decimal("amount")))
 
 
-def fraud_summary(scored: DataFrame, high_risk_score: float = HIGH_RISK_SCORE) -> DataFrame:
+def fraud_summary(
+    scored: DataFrame, high_risk_score: float = HIGH_RISK_SCORE, by: Sequence[str] = ()
+) -> DataFrame:
     """Gold: volumes, labelled fraud, score and fraud amount per category and month.
 
     Fraud counts, amounts and rates use the label ``is_fraud``; only
-    ``avg_fraud_score`` and ``high_risk_count`` use the rule score.
+    ``avg_fraud_score`` and ``high_risk_count`` use the rule score.  ``by`` names
+    further columns, each value of which gets a summary of its own.
     """
-    grouped = scored.groupBy(*GOLD_KEYS).agg(
+    grouped = scored.groupBy(*by, *GOLD_KEYS).agg(
         F.count(F.lit(1)).alias("total_transactions"),
         F.sum("is_fraud").cast("long").alias("total_fraud"),
         F.sum(exact_decimal("amount")).alias("_amount_sum"),
@@ -43,6 +46,7 @@ def fraud_summary(scored: DataFrame, high_risk_score: float = HIGH_RISK_SCORE) -
         _fraud_amount_sum().alias("_fraud_amount"),
     )
     return grouped.select(
+        *by,
         *GOLD_KEYS,
         "total_transactions",
         "total_fraud",
@@ -53,7 +57,7 @@ def fraud_summary(scored: DataFrame, high_risk_score: float = HIGH_RISK_SCORE) -
             "fraud_amount"
         ),
         half_up_ratio("total_fraud", "total_transactions", 6).alias("fraud_rate"),
-    ).orderBy("year", "month", "merchant_category")
+    ).orderBy(*by, "year", "month", "merchant_category")
 
 
 # --------------------------------------------------------------------------

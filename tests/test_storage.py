@@ -319,3 +319,20 @@ def test_gold_at_past_times_equals_gold_of_the_rows_until_then(spark):
         until = clean.where(clean["received_at"] < time)
         expected = layers.gold_rows(layers.scoring_features(until, merchants))
         assert _same(found.where(f"version = {k}").drop("version"), expected)
+
+
+def test_gold_at_joins_only_merchants_that_change_a_figure(spark):
+    levels = [("m1", "high"), ("m2", "low"), ("m3", "low"), ("m3", "low"), ("m4", None), ("m5", "High"), (None, "low")]
+    merchants = spark.createDataFrame(
+        [(m, "A", "US", level) for m, level in levels],
+        "merchant_id string, merchant_name string, merchant_country string, merchant_risk_level string",
+    )
+    assert sorted(r.merchant_id for r in history.relevant_merchants(merchants).collect()) == ["m1", "m3", "m3"]
+    rows = [
+        {"transaction_id": f"t{i}", "account_id": f"a{i % 2}", "merchant_id": ["m1", "m2", "m3", "m4", "m5", None][i % 6]}
+        for i in range(66)
+    ]
+    clean = layers.clean_rows(raw_frame(spark, rows))
+    found = history.gold_at(clean, merchants, [dt.datetime(2024, 4, 1)]).drop("version")
+    assert _same(found, layers.gold_rows(layers.scoring_features(clean, merchants)))
+    assert found.first().total_transactions == 77

@@ -15,13 +15,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.operators.features import deviation, merchant_enrich, zscore_expr
-from txnrisk.operators.joins import join_per_key
+from txnrisk.operators.joins import by_repetition, join_per_key
 from txnrisk.operators.reports import fraud_summary
-from txnrisk.operators.rules import DEFAULT_MAX_DAILY_TXNS, apply_rules, default_rules
+from txnrisk.operators.rules import DEFAULT_MAX_DAILY_TXNS, apply_rules, default_rules, risky_merchant_rule
 from txnrisk.sources.schemas import GOLD_COLUMNS
 from txnrisk.sources.storage import cut_lineage
 
 
+def relevant_merchants(merchants: DataFrame) -> DataFrame:
+    """The merchants that change a figure of Gold: risky ones, and all entries of a repeated id.
+
+    A repeated id multiplies its transactions.  The other merchants change no figure, and
+    without them Spark can more often broadcast the table instead of shuffling the transactions.
+    """
+    once, repeated = by_repetition(merchants, "merchant_id")
+    return once.where(risky_merchant_rule().condition).unionByName(repeated)
+
+
 def gold_at(clean: DataFrame, merchants: DataFrame, times: Sequence[dt.datetime]) -> DataFrame:
     """Gold of the transactions received before each of ``times``.
 
@@ -37,7 +47,7 @@ def gold_at(clean: DataFrame, merchants: DataFrame, times: Sequence[dt.datetime]
     )
     stats = cut_lineage(stats, "account_stats")
 
-    rows = merchant_enrich(clean, merchants, counted=clean)
+    rows = merchant_enrich(clean, relevant_merchants(merchants), counted=clean)
     day = ["account_id", "transaction_date"]
     counts = rows.where(F.col("transaction_date").isNotNull()).groupBy(*day)
     counts = counts.agg(

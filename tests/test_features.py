@@ -175,6 +175,21 @@ def test_calm_and_busy_accounts_get_the_same_statistics(spark, small_dir, monkey
     assert found[0] == found[1] == found[2]
 
 
+def test_busy_accounts_are_searched_for_only_once(spark, small_dir, monkeypatch):
+    from txnrisk.sources import tables
+    from txnrisk.sources.storage import cut_lineage
+
+    monkeypatch.setattr(features, "CALM_ROWS", 50)
+    clean = cut_lineage(cleaning.clean_transactions(tables.read_txn_raw(spark, small_dir)), "clean")
+    featured = features.with_account_features(clean)
+    leaves = featured._jdf.queryExecution().optimizedPlan().collectLeaves()
+    read = [leaves.apply(i).relation().location().rootPaths().mkString() for i in range(leaves.size())]
+    # Only the calm accounts still come from all rows; the busy ones have been stored apart.
+    assert sum("/clean-" in path for path in read) == 1
+    assert sum("/busy_rows-" in path for path in read) == 1
+    assert featured.count() == clean.count()
+
+
 def test_silver_computes_no_statistics_twice(spark, small_dir):
     from txnrisk.plans import layers
     from txnrisk.sources import tables

@@ -86,8 +86,9 @@ def _calm_zscore(clean: DataFrame) -> DataFrame:
     return clean.withColumn("amount_zscore", score)
 
 
-def _busy_zscore(clean: DataFrame) -> DataFrame:
-    stats = cut_lineage(account_amount_stats(clean), "account_stats")
+def _busy_zscore(clean: DataFrame, measured: DataFrame | None = None) -> DataFrame:
+    """``measured`` names stored rows with the same accounts and amounts, if ``clean`` is costly to compute."""
+    stats = cut_lineage(account_amount_stats(clean if measured is None else measured), "account_stats")
     joined = join_per_key(clean, stats, ["account_id"], "txn_count", spread_by="transaction_id")
     score = zscore_expr(
         F.col("amount"), F.col("account_avg_amount"), F.col("account_std_amount")
@@ -296,7 +297,9 @@ def with_account_features(clean: DataFrame, window_days: int = DEFAULT_WINDOW_DA
     _check_window(window_days)
     calm, busy = by_activity(clean)
     calm = _calm_zscore(_calm_rolling(calm, window_days))
-    return calm.unionByName(_busy_zscore(_busy_rolling(busy, window_days)))
+    # Stored, as each of the statistics and every part of a write would search all rows for them.
+    busy = cut_lineage(busy, "busy_rows")
+    return calm.unionByName(_busy_zscore(_busy_rolling(busy, window_days), measured=busy))
 
 
 def rolling_account_stats(clean: DataFrame, window_days: int = DEFAULT_WINDOW_DAYS) -> DataFrame:
